@@ -70,13 +70,18 @@ class Warehouse:
 
     # ------------------------------------------------------------ reads
 
+    def exists(self, path: str) -> bool:
+        """Whether a table folder exists, asked of the cluster's file system."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(conf).exists(p))
+
     def _read(self, path: str, schema: str | StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:  # a table that was never written reads as empty
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        """A table, or an empty one with ``schema`` if it was never written."""
+        if not self.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read_table(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         if schema is None:
