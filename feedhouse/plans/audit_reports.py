@@ -68,3 +68,57 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "table_name", "file", "logged_at", "n_rows", "file_id", expected.cast("bigint").alias("expected")
     ).withColumn("matches", F.col("n_rows") == F.col("expected"))
+
+
+# DuckDB statements of what the reports return, used to check them.
+FAILED_LOAD_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM load_audit WHERE status = 'failed'),
+r AS (SELECT *, regexp_extract(message, '^[^\\r\\n]*') AS reason FROM a)
+SELECT table_name, count(*) AS n_failures, count(DISTINCT file) AS n_files, max(logged_at) AS last_failed_at,
+       arg_min(reason, (-epoch_us(logged_at), reason)) AS last_reason
+FROM r GROUP BY table_name
+"""
+
+LAST_SUCCESSFUL_LOAD_SQL = """
+WITH t AS (SELECT DISTINCT table_name FROM load_audit),
+s AS (SELECT DISTINCT * FROM load_audit WHERE status = 'success'),
+p AS (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY logged_at DESC, file ASC NULLS FIRST, n_rows DESC NULLS LAST) AS rk,
+             count(*) OVER (PARTITION BY table_name) AS n FROM s)
+SELECT t.table_name, p.logged_at AS last_success_at, p.file, p.n_rows, coalesce(p.n, 0)::BIGINT AS n_success
+FROM t LEFT JOIN (SELECT * FROM p WHERE rk = 1) p USING (table_name)
+"""
+
+AUDIT_DAILY_STATUS_SQL = """
+SELECT CAST(logged_at AT TIME ZONE 'UTC' AS DATE) AS day, status, count(*) AS n_attempts,
+       coalesce(sum(n_rows), 0)::BIGINT AS n_rows_loaded, count(DISTINCT table_name) AS n_tables
+FROM load_audit GROUP BY 1, 2
+"""
+
+STALE_FEEDS_SQL = """
+WITH f AS (SELECT DISTINCT feed FROM feed_files),
+s AS (SELECT table_name AS feed, max(logged_at) AS last_ok,
+             max(CASE WHEN logged_at >= TIMESTAMPTZ '2025-01-08 00:00:00+00' - INTERVAL 14 DAY THEN 1 ELSE 0 END) AS recent
+      FROM load_audit WHERE status = 'success' AND logged_at <= TIMESTAMPTZ '2025-01-08 00:00:00+00' GROUP BY 1)
+SELECT f.feed, s.last_ok AS last_success_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2025-01-08 00:00:00+00') - epoch_us(s.last_ok)) / 86400000000) AS INTEGER) AS days_since
+FROM f LEFT JOIN s USING (feed) WHERE coalesce(s.recent, 0) = 0
+"""
+
+LOAD_RECONCILIATION_SQL = """
+WITH a AS (SELECT DISTINCT table_name, file, logged_at, n_rows FROM load_audit WHERE status = 'success' AND file IS NOT NULL),
+m AS (SELECT a.*, f.file_id, f.feed,
+             row_number() OVER (PARTITION BY a.table_name, a.file, a.logged_at, a.n_rows
+                                ORDER BY f.landed_at DESC NULLS LAST, f.file_id DESC NULLS LAST) AS rk
+      FROM a LEFT JOIN feed_files f ON f.path = a.file AND f.landed_at <= a.logged_at),
+fx AS (SELECT file_id, count(*) AS n FROM fixed_lines GROUP BY 1),
+dl AS (SELECT file_id, count(*) AS n FROM delimited_lines WHERE line_no > 1 GROUP BY 1)
+SELECT m.table_name, m.file, m.logged_at, m.n_rows, m.file_id,
+       CASE WHEN m.file_id IS NULL THEN NULL
+            WHEN m.feed IN (SELECT feed FROM column_mappings) THEN coalesce(dl.n, 0)
+            ELSE coalesce(fx.n, 0) END::BIGINT AS expected,
+       m.n_rows = (CASE WHEN m.file_id IS NULL THEN NULL
+            WHEN m.feed IN (SELECT feed FROM column_mappings) THEN coalesce(dl.n, 0)
+            ELSE coalesce(fx.n, 0) END) AS matches
+FROM m LEFT JOIN fx ON fx.file_id = m.file_id LEFT JOIN dl ON dl.file_id = m.file_id
+WHERE m.rk = 1
+"""

@@ -124,3 +124,118 @@ def feed_volume_anomalies(
         F.col("baseline").cast("bigint").alias("baseline"),
         ratio.cast("double").alias("ratio"),
     ).withColumn("anomaly", F.coalesce((F.col("ratio") < low) | (F.col("ratio") > high), F.lit(False)))
+
+
+# DuckDB statements of what the reports return, used to check them.  The
+# delimited feed is the feed named in column_mappings; a path segment below
+# landing/{feed}/ that starts with '_' or '.' hides a file.
+ELIGIBLE_FILES_SQL = """
+WITH d AS (SELECT DISTINCT feed FROM column_mappings),
+f AS (
+  SELECT f.*, f.feed IN (SELECT feed FROM d) AS is_delim,
+         regexp_extract(f.path, '[^/]*$') AS name,
+         CASE WHEN starts_with(f.path, 'landing/' || f.feed || '/')
+              THEN substr(f.path, length('landing/' || f.feed || '/') + 1) ELSE f.path END AS rel
+  FROM feed_files f)
+SELECT file_id, feed, path, size_bytes, landed_at,
+       CASE WHEN is_delim THEN 'delimited' ELSE 'fixed' END AS kind
+FROM f
+WHERE archived_at IS NULL AND size_bytes > 0
+  AND NOT regexp_matches(rel, '(^|/)[_.]')
+  AND CASE WHEN is_delim THEN ends_with(name, '.K5520D00') ELSE ends_with(lower(name), '.txt') END
+"""
+
+LANDING_MANIFEST_SQL = ELIGIBLE_FILES_SQL
+
+FEED_READINESS_SQL = f"""
+WITH e AS ({ELIGIBLE_FILES_SQL}),
+c AS (SELECT feed, count(*) AS n, min(path) AS path FROM e GROUP BY feed)
+SELECT f.feed, coalesce(c.n, 0)::BIGINT AS n_files, c.path, coalesce(c.n, 0) = 1 AS ready
+FROM (SELECT DISTINCT feed FROM feed_files) f LEFT JOIN c USING (feed)
+"""
+
+IGNORED_LANDING_FILES_SQL = """
+WITH d AS (SELECT DISTINCT feed FROM column_mappings),
+f AS (
+  SELECT f.*, f.feed IN (SELECT feed FROM d) AS is_delim,
+         regexp_extract(f.path, '[^/]*$') AS name,
+         CASE WHEN starts_with(f.path, 'landing/' || f.feed || '/')
+              THEN substr(f.path, length('landing/' || f.feed || '/') + 1) ELSE f.path END AS rel
+  FROM feed_files f WHERE archived_at IS NULL),
+g AS (
+  SELECT *, CASE WHEN is_delim THEN ends_with(name, '.K5520D00') ELSE ends_with(lower(name), '.txt') END AS sfx,
+            CASE WHEN is_delim THEN ends_with(lower(name), lower('.K5520D00')) ELSE ends_with(lower(name), '.txt') END AS sfx_ci
+  FROM f)
+SELECT file_id, feed, path,
+       CASE WHEN size_bytes = 0 THEN 'empty'
+            WHEN regexp_matches(rel, '(^|/)[_.]') THEN 'hidden'
+            WHEN sfx_ci THEN 'suffix_case' ELSE 'suffix' END AS reason
+FROM g
+WHERE NOT (size_bytes > 0 AND NOT regexp_matches(rel, '(^|/)[_.]') AND sfx)
+"""
+
+LANDING_LISTING_AT_SQL = """
+SELECT file_id, feed, path, size_bytes, landed_at FROM feed_files
+WHERE landed_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+  AND (archived_at IS NULL OR archived_at > TIMESTAMPTZ '2024-07-01 00:00:00+00')
+"""
+
+REUSED_FILE_PATHS_SQL = """
+SELECT path, count(*) AS n_files, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       min(size_bytes) = max(size_bytes) AS same_size
+FROM feed_files GROUP BY path HAVING count(*) >= 2
+"""
+
+ALL_LINES_SQL = """
+SELECT file_id, line_no, value AS text FROM fixed_lines
+UNION ALL SELECT file_id, line_no, line AS text FROM delimited_lines
+"""
+
+DUPLICATE_FILE_CONTENT_SQL = f"""
+WITH l AS ({ALL_LINES_SQL}),
+c AS (SELECT file_id, count(*) AS n,
+             string_agg(line_no::VARCHAR || ':' || length(text)::VARCHAR || ':' || text, chr(10) ORDER BY line_no) AS body
+      FROM l GROUP BY file_id),
+g AS (SELECT file_id, min(file_id) OVER (PARTITION BY n, body) AS first_id,
+             count(*) OVER (PARTITION BY n, body) AS k FROM c)
+SELECT g.file_id, f.path, g.first_id AS group_first_file_id, g.k AS n_identical
+FROM g JOIN feed_files f USING (file_id) WHERE g.k >= 2
+"""
+
+MANIFEST_SIZE_CHECK_SQL = f"""
+WITH l AS ({ALL_LINES_SQL}),
+s AS (SELECT file_id, count(*) AS n, sum(octet_length(encode(text)) + 1) AS b FROM l GROUP BY file_id)
+SELECT f.file_id, f.path, f.size_bytes, coalesce(s.n, 0)::BIGINT AS n_lines, coalesce(s.b, 0)::BIGINT AS content_bytes,
+       coalesce(s.b, 0) = f.size_bytes AS matches
+FROM feed_files f LEFT JOIN s USING (file_id)
+"""
+
+PENDING_FILES_SQL = f"""
+WITH e AS ({ELIGIBLE_FILES_SQL}),
+a AS (SELECT DISTINCT * FROM load_audit),
+h AS (SELECT e.file_id,
+             max(CASE WHEN a.status = 'success' THEN 1 ELSE 0 END) AS ok,
+             sum(CASE WHEN a.status = 'failed' THEN 1 ELSE 0 END) AS nf,
+             max(CASE WHEN a.status = 'failed' THEN a.logged_at END) AS lf
+      FROM e JOIN a ON a.file = e.path AND a.logged_at >= e.landed_at GROUP BY e.file_id)
+SELECT e.file_id, e.feed, e.path, e.landed_at, coalesce(h.nf, 0)::BIGINT AS n_failures, h.lf AS last_failure_at
+FROM e LEFT JOIN h USING (file_id) WHERE coalesce(h.ok, 0) = 0
+"""
+
+FEED_VOLUME_ANOMALIES_SQL = f"""
+WITH l AS ({ALL_LINES_SQL}),
+n AS (SELECT file_id, count(*) AS n FROM l GROUP BY file_id),
+f AS (SELECT f.file_id, f.feed, f.path, f.landed_at, coalesce(n.n, 0)::BIGINT AS n_lines
+      FROM feed_files f LEFT JOIN n USING (file_id) WHERE f.size_bytes > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY feed ORDER BY landed_at, path, file_id) AS rk FROM f),
+h AS (SELECT a.file_id, a.feed, a.n_lines, b.n_lines AS prev,
+             row_number() OVER (PARTITION BY a.file_id ORDER BY b.n_lines) AS pos,
+             count(*) OVER (PARTITION BY a.file_id) AS k
+      FROM r a JOIN r b ON a.feed = b.feed AND b.rk < a.rk AND b.rk >= a.rk - 8),
+m AS (SELECT file_id, feed, n_lines, max(k) AS k, max(CASE WHEN pos = (k + 1) // 2 THEN prev END) AS baseline
+      FROM h GROUP BY file_id, feed, n_lines)
+SELECT file_id, feed, n_lines, baseline::BIGINT AS baseline,
+       CASE WHEN baseline = 0 THEN NULL ELSE n_lines / baseline END AS ratio,
+       coalesce(CASE WHEN baseline = 0 THEN NULL ELSE (n_lines / baseline < 0.5 OR n_lines / baseline > 2) END, false) AS anomaly
+FROM m WHERE k >= 3
+"""

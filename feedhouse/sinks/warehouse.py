@@ -144,7 +144,7 @@ class Warehouse:
         """Replace every stored month that ``staged`` holds and append its rows, in
         one dynamic partition overwrite.  Months absent from ``staged`` keep their
         files; rows without a date land in a new no-date partition."""
-        tag = NO_DATE + (load_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
+        tag = NO_DATE + (load_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
         out = staged.withColumn(PERIOD, F.coalesce(month_key(date_col), F.lit(tag)))
         (
             out.hint("rebalance", PERIOD)
