@@ -155,8 +155,14 @@ def field_fill_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def wide_history(ctx: FeedContext, feed: str, fields: list[str] | None = None) -> DataFrame:
     """``file_id, line_no`` and the named layout columns (all by default) for every
-    loadable file of one feed, parsed straight from the lines (no pivot)."""
-    cols = feed_columns(ctx, feed)
+    loadable file of one feed, parsed straight from the lines (no pivot).  A
+    feed whose layout is invalid has no loadable files, so it gives no rows."""
+    try:
+        cols = feed_columns(ctx, feed)
+    except ValueError:
+        names = fields or []
+        empty = ctx.tables.fixed_lines.filter(F.lit(False))
+        return empty.select("file_id", "line_no", *[F.lit("").alias(n) for n in names])
     if fields is not None:
         cols = [c for c in cols if c[0] in fields]
     files = ctx.loadable_fixed().filter(F.col("feed") == feed).select("file_id")
@@ -182,3 +188,127 @@ def calls_by_club_day(spark: SparkSession, root: str, feed: str = "roadside_call
     good = rows.filter(ts.rlike(r"^\d{14}$") & F.col("call_id").rlike(r"^\d{12}$")).withColumn("day", day)
     good = good.filter(F.col("day").isNotNull() & time_ok)
     return good.groupBy("dispatch_club", "day").agg(F.count_distinct("call_id").alias("n_calls"))
+
+
+# DuckDB statements of what the jobs return, used to check them.
+LAYOUT_COLUMNS_SQL = """
+WITH r AS (SELECT feed, trim(Field_Name, ' ') AS name, Start AS s, "End" AS e FROM layout_fields),
+bad AS (SELECT feed FROM r GROUP BY feed HAVING bool_or(s IS NULL OR e IS NULL OR s < 1 OR e < s)),
+v AS (SELECT * FROM r WHERE feed NOT IN (SELECT feed FROM bad)),
+o AS (SELECT *, lower(name) AS k,
+             row_number() OVER (PARTITION BY feed, lower(name) ORDER BY s, e, name NULLS FIRST) AS rn,
+             count(*) OVER (PARTITION BY feed, lower(name)) AS cnt FROM v),
+m AS (SELECT f.feed, f.name, f.s AS fs, f.e AS fe, l.s AS start_pos, l.e AS end_pos
+      FROM o f JOIN o l ON f.feed = l.feed AND f.k IS NOT DISTINCT FROM l.k AND f.rn = 1 AND l.rn = l.cnt)
+SELECT feed, CAST(row_number() OVER (PARTITION BY feed ORDER BY fs, fe, name NULLS FIRST) AS INTEGER) AS ordinal,
+       name, start_pos, end_pos
+FROM m
+"""
+
+LAYOUT_VALIDATION_SQL = """
+WITH d AS (SELECT DISTINCT feed FROM column_mappings),
+feeds AS (SELECT feed FROM layout_fields UNION SELECT feed FROM feed_files),
+ff AS (SELECT feed FROM feeds WHERE feed NOT IN (SELECT feed FROM d)),
+r AS (SELECT feed, lower(trim(Field_Name, ' ')) AS k, Start AS s, "End" AS e FROM layout_fields),
+st AS (SELECT feed, count(*) AS n, bool_or(s IS NULL OR e IS NULL) AS hn, bool_or(s < 1) AS hb, bool_or(e < s) AS he
+       FROM r GROUP BY feed),
+ov AS (SELECT feed, count(*) AS n FROM (
+         SELECT DISTINCT a.feed, a.k AS k1, b.k AS k2 FROM r a JOIN r b
+         ON a.feed = b.feed AND a.k < b.k AND a.s <= b.e AND b.s <= a.e) GROUP BY feed),
+p AS (SELECT ff.feed, coalesce(st.n, 0) AS n_fields,
+             CASE WHEN coalesce(st.n, 0) = 0 THEN 'empty' WHEN st.hn THEN 'null_position'
+                  WHEN st.hb THEN 'start_below_one' WHEN st.he THEN 'end_before_start' END AS problem,
+             ov.n AS ovn
+      FROM ff LEFT JOIN st USING (feed) LEFT JOIN ov USING (feed))
+SELECT feed, n_fields::BIGINT AS n_fields, problem IS NULL AS valid, problem,
+       CASE WHEN problem IS NULL THEN coalesce(ovn, 0) END::BIGINT AS overlaps
+FROM p
+"""
+
+LOADABLE_FIXED_FILES_SQL = f"""
+SELECT file_id, feed, path, landed_at FROM feed_files
+WHERE size_bytes > 0 AND NOT regexp_matches(path, '(^|/)[_.]')
+  AND ends_with(lower(regexp_extract(path, '[^/]*$')), '.txt')
+  AND feed NOT IN (SELECT feed FROM column_mappings)
+  AND feed IN (SELECT feed FROM ({LAYOUT_COLUMNS_SQL}))
+"""
+
+REPARSE_FIXED_WIDTH_HISTORY_SQL = f"""
+WITH lc AS ({LAYOUT_COLUMNS_SQL}), lf AS ({LOADABLE_FIXED_FILES_SQL})
+SELECT l.file_id, l.line_no, c.ordinal, c.name AS field_name,
+       trim(substring(l.value, c.start_pos, c.end_pos - c.start_pos + 1), ' ') AS value
+FROM fixed_lines l JOIN lf USING (file_id) JOIN lc c ON c.feed = lf.feed
+"""
+
+
+def _wide_sql(feed: str, names: list[str]) -> str:
+    cols = ", ".join(f"max(CASE WHEN field_name = '{n}' THEN value END) AS \"{n}\"" for n in names)
+    return f"""
+WITH h AS ({REPARSE_FIXED_WIDTH_HISTORY_SQL}),
+pick AS (SELECT file_id FROM ({LOADABLE_FIXED_FILES_SQL}) WHERE feed = '{feed}'
+         ORDER BY landed_at DESC, path DESC, file_id DESC LIMIT 1)
+SELECT {cols} FROM h WHERE file_id = (SELECT file_id FROM pick) GROUP BY line_no
+"""
+
+
+FIXED_WIDTH_FULL_REFRESH_SQL = _wide_sql(
+    "member_roster",
+    ["member_no", "last_name", "first_name", "club_no", "join_date", "status", "FILLER", "plan_code", "email", "phone"],
+)
+PARSE_AGENT_ROSTER_SQL = _wide_sql("agent_roster", ["agent_id", "office_no", "agent_name", "role", "hire_date", "Value"])
+PARSE_OFFICE_DIRECTORY_SQL = _wide_sql(
+    "office_directory", ["office_no", "office_name", "region", "city", "zip3", "zip5", "phone"]
+)
+
+LINE_LENGTH_ANOMALIES_SQL = f"""
+WITH lc AS ({LAYOUT_COLUMNS_SQL}),
+w AS (SELECT feed, max(end_pos) AS width FROM lc GROUP BY feed),
+e AS (SELECT file_id, feed FROM feed_files
+      WHERE archived_at IS NULL AND size_bytes > 0
+        AND NOT regexp_matches(CASE WHEN starts_with(path, 'landing/' || feed || '/')
+                               THEN substr(path, length('landing/' || feed || '/') + 1) ELSE path END, '(^|/)[_.]')
+        AND ends_with(lower(regexp_extract(path, '[^/]*$')), '.txt')
+        AND feed NOT IN (SELECT feed FROM column_mappings)),
+f AS (SELECT e.file_id, e.feed, w.width FROM e JOIN w USING (feed))
+SELECT f.file_id, f.feed, f.width::INTEGER AS width, count(l.line_no)::BIGINT AS n_lines,
+       coalesce(sum(CASE WHEN length(l.value) = 0 THEN 1 ELSE 0 END), 0)::BIGINT AS n_blank,
+       coalesce(sum(CASE WHEN length(l.value) > 0 AND length(l.value) < f.width THEN 1 ELSE 0 END), 0)::BIGINT AS n_short,
+       coalesce(sum(CASE WHEN length(l.value) = f.width THEN 1 ELSE 0 END), 0)::BIGINT AS n_exact,
+       coalesce(sum(CASE WHEN length(l.value) > f.width THEN 1 ELSE 0 END), 0)::BIGINT AS n_long
+FROM f LEFT JOIN fixed_lines l USING (file_id) GROUP BY f.file_id, f.feed, f.width
+"""
+
+SUSPECT_CHARACTERS_SQL = """
+WITH e AS (SELECT file_id, feed FROM feed_files
+      WHERE archived_at IS NULL AND size_bytes > 0
+        AND NOT regexp_matches(CASE WHEN starts_with(path, 'landing/' || feed || '/')
+                               THEN substr(path, length('landing/' || feed || '/') + 1) ELSE path END, '(^|/)[_.]')
+        AND ends_with(lower(regexp_extract(path, '[^/]*$')), '.txt')
+        AND feed NOT IN (SELECT feed FROM column_mappings)),
+l AS (SELECT e.feed, regexp_matches(value, '[^\\x00-\\x7f]') AS na, contains(value, chr(9)) AS tb
+      FROM fixed_lines JOIN e USING (file_id))
+SELECT feed, count(*) AS n_lines, sum(na::INT)::BIGINT AS n_non_ascii, sum(tb::INT)::BIGINT AS n_tab,
+       sum((na AND tb)::INT)::BIGINT AS n_both
+FROM l GROUP BY feed
+"""
+
+FIELD_FILL_PROFILE_SQL = f"""
+WITH h AS ({REPARSE_FIXED_WIDTH_HISTORY_SQL}), lf AS ({LOADABLE_FIXED_FILES_SQL})
+SELECT lf.feed, h.ordinal, h.field_name, count(*) AS n_values,
+       sum(CASE WHEN h.value = '' THEN 1 ELSE 0 END)::BIGINT AS n_empty,
+       max(length(h.value))::INTEGER AS max_length, count(DISTINCT h.value) AS n_distinct
+FROM h JOIN lf USING (file_id) GROUP BY lf.feed, h.ordinal, h.field_name
+"""
+
+CALLS_BY_CLUB_DAY_SQL = f"""
+WITH h AS ({REPARSE_FIXED_WIDTH_HISTORY_SQL}), lf AS ({LOADABLE_FIXED_FILES_SQL}),
+w AS (SELECT h.file_id, h.line_no,
+             max(CASE WHEN field_name = 'call_id' THEN value END) AS call_id,
+             max(CASE WHEN field_name = 'call_ts' THEN value END) AS call_ts,
+             max(CASE WHEN field_name = 'dispatch_club' THEN value END) AS dispatch_club
+      FROM h JOIN lf USING (file_id) WHERE lf.feed = 'roadside_calls' GROUP BY h.file_id, h.line_no),
+g AS (SELECT *, try_strptime(call_ts, '%Y%m%d%H%M%S') AS ts FROM w
+      WHERE regexp_full_match(call_ts, '[0-9]{{14}}') AND regexp_full_match(call_id, '[0-9]{{12}}'))
+SELECT dispatch_club, CAST(ts AS DATE) AS day, count(DISTINCT call_id) AS n_calls
+FROM g WHERE ts IS NOT NULL AND strftime(ts, '%Y%m%d%H%M%S') = call_ts GROUP BY 1, 2
+"""
