@@ -245,3 +245,201 @@ def stage_incoming_feed(
     fid = first_waiting_file(ctx) if file_id is None else file_id
     staged, _ = stage_incoming(ctx, wh, target, fid)
     return staged
+
+
+# DuckDB statements of what the jobs return, used to check them.
+def _clean_cell_sql(c: str) -> str:
+    t = f"trim({c}, ' ')"
+    return (
+        f"nullif(CASE WHEN length({t}) >= 2 AND starts_with({t}, '\"') AND ends_with({t}, '\"') "
+        f"THEN substr({t}, 2, length({t}) - 2) ELSE {t} END, '')"
+    )
+
+
+def _cells_sql(line: str) -> str:
+    return f"list_transform(regexp_extract_all(',' || {line}, ',( *\"[^\"]*\" *|[^,]*)', 1), lambda c: {_clean_cell_sql('c')})"
+
+
+def lenient_date_sql(d: str) -> str:
+    """SQL for the lenient date rule."""
+    y = f"substr({d}, 1, 4)"
+    m = f"regexp_extract({d}, '^[0-9]{{4}}-([0-9]{{1,2}})', 1)"
+    dd = f"regexp_extract({d}, '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1)"
+    return (
+        f"CASE WHEN regexp_full_match({d}, '[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T].*)?)?)?') "
+        f"THEN try_cast({y} || '-' || lpad(coalesce(nullif({m}, ''), '1'), 2, '0') || '-' || "
+        f"lpad(coalesce(nullif({dd}, ''), '1'), 2, '0') AS DATE) END"
+    )
+
+
+def lenient_fee_sql(f: str) -> str:
+    """SQL for the lenient decimal(18,2) rule: mantissa times a power of ten,
+    rounded half away from zero."""
+    mant = f"regexp_extract({f}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)', 0)"
+    exp = f"coalesce(try_cast(regexp_extract({f}, '[eE]([+-]?[0-9]+)$', 1) AS INTEGER), 0)"
+    val = f"try_cast({mant} AS DECIMAL(38,12)) * CAST(power(10, {exp}) AS DECIMAL(38,12))"
+    return (
+        f"CASE WHEN regexp_full_match({f}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN "
+        f"CASE WHEN try_cast({mant} AS DECIMAL(38,12)) = 0 THEN CAST(0 AS DECIMAL(18,2)) "
+        f"WHEN {exp} > 20 OR {exp} < -12 THEN NULL "
+        f"ELSE try_cast(round({val}, 2) AS DECIMAL(18,2)) END END"
+    )
+
+
+_TARGETS = [
+    ("CLUB NAME", "ClubName"), ("CLUB NO", "ClubNo"), ("CLUB REGION", "RegionNo"), ("GROUP", "GroupCode"),
+    ("SUB GROUP", "SubGroupCode"), ("AGENT", "AgentType"), ("CAMPAIGN", "CampaignCode"),
+    ("CAMPAIGN TYPE", "CampaignType"), ("TRAN DATE", "TransactionDate"), ("ADMIN FEE", "AdminFee"),
+    ("PRIMARY", "PrimaryIndicator"), ("ADULT", "AdultIndicator"), ("DEPENDENT", "DependantIndicator"),
+    ("IND PLUS", "PlusProductIndicator"), ("FAM PLUS", "FamilyPlusIndicator"), ("IND-PREMIER", "PremierProductIndicator"),
+    ("FAM PREMIER", "FamilyPremierIndicator"), ("RV/CYL", "RVCyIIndicator"), ("A/R", "ARIndicator"),
+    ("MEMBER #", "MemberNo"), ("SALES REGION", "SalesRegion"), ("DO", "OfficeNo"), ("DO NAME", "OfficeName"),
+    ("EMPLOYEE #", "EmployeeNo"), ("AGENT ID", "AgentID"), ("JOB", "JobCode"), ("ROLE", "Rolecode"),
+    ("TRANS", "TransType"),
+]
+BASE_COLUMNS_SQL = ", ".join(f'"{t}"' for _, t in _TARGETS) + ', "Extract_T"'
+
+LOADABLE_DELIMITED_SQL = """
+SELECT file_id, feed, path, landed_at, archived_at FROM feed_files
+WHERE feed IN (SELECT feed FROM column_mappings) AND size_bytes > 0
+  AND NOT regexp_matches(path, '(^|/)[_.]') AND ends_with(regexp_extract(path, '[^/]*$'), '.K5520D00')
+"""
+
+DELIMITED_HEADER_CHECK_SQL = f"""
+WITH lf AS ({LOADABLE_DELIMITED_SQL}),
+h AS (SELECT file_id, list_transform({_cells_sql('line')}, lambda c: coalesce(c, '')) AS names
+      FROM delimited_lines WHERE line_no = 1),
+src AS (SELECT list(source_header ORDER BY position) AS srcs, count(*) AS n
+        FROM column_mappings WHERE source_header IS NOT NULL),
+x AS (SELECT lf.file_id, coalesce(h.names, []::VARCHAR[]) AS names FROM lf LEFT JOIN h USING (file_id)),
+y AS (SELECT x.file_id, x.names, len(x.names) AS nc, src.srcs, src.n,
+             CASE WHEN len(x.names) = src.n + 1 THEN x.names[1:len(x.names) - 1] ELSE x.names END AS kept
+      FROM x, src)
+SELECT file_id, nc::INTEGER AS n_columns, CASE WHEN nc = n + 1 THEN names[nc] END AS dropped,
+       list_filter(srcs, lambda s: NOT list_contains(kept, s)) AS missing,
+       nc IN (n, n + 1) AND len(list_filter(srcs, lambda s: NOT list_contains(kept, s))) = 0 AS ok
+FROM y
+"""
+
+
+def _raw_cells_sql(files_sql: str) -> str:
+    picks = ", ".join(f"cells[list_position(kept, '{s}')] AS \"{t}\"" for s, t in _TARGETS)
+    return f"""
+hc AS (SELECT c.*, CASE WHEN c.n_columns = (SELECT count(*) FROM column_mappings WHERE source_header IS NOT NULL) + 1
+                   THEN h.names[1:len(h.names) - 1] ELSE h.names END AS kept
+       FROM ({DELIMITED_HEADER_CHECK_SQL}) c
+       JOIN (SELECT file_id, list_transform({_cells_sql('line')}, lambda c: coalesce(c, '')) AS names
+             FROM delimited_lines WHERE line_no = 1) h USING (file_id)
+       WHERE c.ok AND c.file_id IN (SELECT file_id FROM ({files_sql}))),
+rc AS (SELECT l.file_id, l.line_no, {_cells_sql('l.line')} AS cells, hc.kept
+       FROM delimited_lines l JOIN hc USING (file_id) WHERE l.line_no > 1 AND trim(l.line, ' ') <> ''),
+raw AS (SELECT file_id, line_no, {picks} FROM rc)"""
+
+
+def _typed_sql(files_sql: str) -> str:
+    cols = ", ".join(
+        lenient_date_sql(f'"{t}"') + f' AS "{t}"' if t == "TransactionDate"
+        else lenient_fee_sql(f'"{t}"') + f' AS "{t}"' if t == "AdminFee" else f'"{t}"'
+        for _, t in _TARGETS
+    )
+    return _raw_cells_sql(files_sql) + f""",
+typed AS (SELECT file_id, line_no, {cols}, CAST(NULL AS TIMESTAMPTZ) AS "Extract_T" FROM raw)"""
+
+
+MAP_DELIMITED_FEED_SQL = f"WITH {_typed_sql(LOADABLE_DELIMITED_SQL)} SELECT * FROM typed"
+
+PARSE_TRAN_DATES_SQL = f"""
+WITH {_raw_cells_sql(LOADABLE_DELIMITED_SQL)}
+SELECT "TransactionDate" AS raw, {lenient_date_sql('"TransactionDate"')} AS parsed, count(*) AS n
+FROM raw WHERE "TransactionDate" IS NOT NULL GROUP BY 1
+"""
+
+PARSE_ADMIN_FEES_SQL = f"""
+WITH {_raw_cells_sql(LOADABLE_DELIMITED_SQL)}
+SELECT "AdminFee" AS raw, {lenient_fee_sql('"AdminFee"')} AS parsed, count(*) AS n
+FROM raw WHERE "AdminFee" IS NOT NULL GROUP BY 1
+"""
+
+DATE_FORMAT_PROFILE_SQL = f"""
+WITH {_raw_cells_sql(LOADABLE_DELIMITED_SQL)},
+s AS (SELECT file_id,
+             CASE WHEN d IS NULL THEN 'blank'
+                  WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'iso'
+                  WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN 'iso_loose'
+                  WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T].*') THEN 'iso_time'
+                  WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}') THEN 'year_month'
+                  WHEN regexp_full_match(d, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN 'slash'
+                  WHEN regexp_full_match(d, '[0-9]{{8}}') THEN 'compact'
+                  ELSE 'other' END AS shape,
+             {lenient_date_sql('d')} AS parsed
+      FROM (SELECT file_id, "TransactionDate" AS d FROM raw))
+SELECT file_id, shape, count(*) AS n, sum(CASE WHEN parsed IS NULL THEN 1 ELSE 0 END)::BIGINT AS n_null
+FROM s GROUP BY 1, 2
+"""
+
+STRICT_CAST_VIOLATIONS_SQL = f"""
+WITH {_raw_cells_sql(LOADABLE_DELIMITED_SQL)}
+SELECT file_id, line_no, 'TransactionDate' AS "column", "TransactionDate" AS raw FROM raw
+WHERE "TransactionDate" IS NOT NULL AND {lenient_date_sql('"TransactionDate"')} IS NULL
+UNION ALL
+SELECT file_id, line_no, 'AdminFee', "AdminFee" FROM raw
+WHERE "AdminFee" IS NOT NULL AND {lenient_fee_sql('"AdminFee"')} IS NULL
+"""
+
+REPEATED_FEED_ROWS_SQL = f"""
+WITH {_typed_sql(LOADABLE_DELIMITED_SQL)}
+SELECT file_id, min(line_no) AS first_line, count(*) AS copies, "MemberNo", "TransactionDate", "AdminFee"
+FROM typed GROUP BY file_id, {BASE_COLUMNS_SQL} HAVING count(*) >= 2
+"""
+
+DISTINCT_PERIODS_SQL = f"""
+WITH {_typed_sql(LOADABLE_DELIMITED_SQL)}
+SELECT file_id, strftime("TransactionDate", '%Y%m') AS period, count(*) AS n_rows FROM typed GROUP BY 1, 2
+"""
+
+FEED_MONTH_GAPS_SQL = f"""
+WITH {_typed_sql(LOADABLE_DELIMITED_SQL)},
+p AS (SELECT DISTINCT file_id, year("TransactionDate") * 12 + month("TransactionDate") - 1 AS idx
+      FROM typed WHERE "TransactionDate" IS NOT NULL),
+s AS (SELECT file_id, min(idx) AS lo, max(idx) AS hi FROM p GROUP BY 1),
+g AS (SELECT file_id, unnest(generate_series(lo + 1, hi - 1)) AS idx FROM s WHERE hi - lo >= 2)
+SELECT g.file_id, printf('%04d%02d', g.idx // 12, g.idx % 12 + 1) AS gap_period
+FROM g ANTI JOIN p ON p.file_id = g.file_id AND p.idx = g.idx
+"""
+
+LATE_CORRECTIONS_SQL = f"""
+WITH {_typed_sql(LOADABLE_DELIMITED_SQL)},
+p AS (SELECT file_id, strftime("TransactionDate", '%Y%m') AS period,
+             year("TransactionDate") * 12 + month("TransactionDate") - 1 AS idx, count(*) AS n_rows
+      FROM typed WHERE "TransactionDate" IS NOT NULL GROUP BY 1, 2, 3),
+f AS (SELECT file_id, year(landed_at AT TIME ZONE 'UTC') * 12 + month(landed_at AT TIME ZONE 'UTC') - 1 AS li FROM feed_files)
+SELECT p.file_id, p.period, CAST(f.li - p.idx AS INTEGER) AS months_late, p.n_rows
+FROM p JOIN f USING (file_id) WHERE f.li - p.idx >= 2
+"""
+
+WAITING_DELIMITED_SQL = f"""
+SELECT file_id, feed, path, landed_at FROM ({LOADABLE_DELIMITED_SQL})
+WHERE archived_at IS NULL AND NOT regexp_matches(substr(path, length('landing/' || feed || '/') + 1), '(^|/)[_.]')
+  AND file_id IN (SELECT file_id FROM ({DELIMITED_HEADER_CHECK_SQL}) WHERE ok)
+"""
+
+MONTH_CONFLICTS_SQL = f"""
+WITH {_typed_sql(WAITING_DELIMITED_SQL)},
+w AS ({WAITING_DELIMITED_SQL}),
+p AS (SELECT file_id, strftime("TransactionDate", '%Y%m') AS period, count(*) AS n_rows
+      FROM typed WHERE "TransactionDate" IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT p.*, row_number() OVER (PARTITION BY period ORDER BY w.landed_at DESC, w.path DESC, w.file_id DESC) AS rk,
+             count(*) OVER (PARTITION BY period) AS n_files
+      FROM p JOIN w USING (file_id))
+SELECT period, max(n_files) AS n_files, max(CASE WHEN rk = 1 THEN file_id END) AS winner_file_id,
+       sum(CASE WHEN rk > 1 THEN n_rows ELSE 0 END)::BIGINT AS loser_rows
+FROM r GROUP BY period HAVING max(n_files) >= 2
+"""
+
+FIRST_WAITING_SQL = f"""
+SELECT file_id FROM ({WAITING_DELIMITED_SQL}) ORDER BY landed_at, path, file_id LIMIT 1
+"""
+
+STAGE_INCOMING_FEED_SQL = f"""
+WITH {_typed_sql(FIRST_WAITING_SQL)} SELECT {BASE_COLUMNS_SQL} FROM typed
+"""
