@@ -86,3 +86,29 @@ def club_heavy_hitters(spark: SparkSession, root: str, min_share: float = 0.05)
     """Clubs holding a large share of all stored rows (the keys that skew every
     per-club job)."""
     return heavy_hitters(_base(spark, root), "ClubNo", min_share)
+
+
+# DuckDB statements of what the reports return, used to check them.
+CLUB_MONTH_FEES_SQL = """
+SELECT "ClubNo", strftime("TransactionDate", '%Y%m') AS period, count(*) AS n_rows,
+       sum("AdminFee")::DECIMAL(28,2) AS fee_total, count(DISTINCT "MemberNo") AS n_members,
+       count(CASE WHEN "TransType" = 'NEW' THEN 1 END) AS n_new,
+       count(CASE WHEN "TransType" = 'CANCEL' THEN 1 END) AS n_cancel
+FROM base_transactions WHERE "TransactionDate" IS NOT NULL GROUP BY 1, 2
+"""
+
+BASE_MONTH_COUNTS_SQL = """
+SELECT strftime("TransactionDate", '%Y%m') AS period, count(*) AS n_rows,
+       sum("AdminFee")::DECIMAL(28,2) AS fee_total, count(DISTINCT "MemberNo") AS n_members
+FROM base_transactions GROUP BY 1
+"""
+
+MEMBER_FEE_TOTALS_SQL = """
+SELECT "MemberNo", count(*) AS n_rows, min("TransactionDate") AS first_date, max("TransactionDate") AS last_date,
+       sum("AdminFee")::DECIMAL(28,2) AS fee_total, count(DISTINCT "ClubNo") AS n_clubs
+FROM base_transactions WHERE "MemberNo" IS NOT NULL GROUP BY 1
+"""
+
+BASE_EXACT_DUPLICATES_SQL = """
+SELECT *, count(*) AS copies FROM base_transactions GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -62,3 +62,20 @@ def current_fixed_width_tables(ctx: FeedContext, wh: Warehouse) -> DataFrame:
     ).filter(F.col("rk") == F.col("n")).select("file_id", "feed")
     parsed = parse_long(ctx.tables.fixed_lines, latest, ctx.layout_columns())
     return parsed.join(latest, "file_id").select("feed", "file_id", "line_no", "ordinal", "field_name", "value")
+
+
+def _fixed_stream_sql() -> str:
+    from feedhouse.plans.fixed_width_jobs import LAYOUT_COLUMNS_SQL, REPARSE_FIXED_WIDTH_HISTORY_SQL
+    from feedhouse.plans.landing_reports import ELIGIBLE_FILES_SQL
+
+    return f"""
+WITH e AS (SELECT * FROM ({ELIGIBLE_FILES_SQL}) WHERE kind = 'fixed'
+           AND feed IN (SELECT feed FROM ({LAYOUT_COLUMNS_SQL}))),
+last AS (SELECT feed, arg_max(file_id, (landed_at, path, file_id)) AS file_id FROM e GROUP BY feed),
+h AS ({REPARSE_FIXED_WIDTH_HISTORY_SQL})
+SELECT last.feed, h.file_id, h.line_no, h.ordinal, h.field_name, h.value FROM h JOIN last USING (file_id)
+"""
+
+
+# DuckDB statement of the stream's final result, used to check it.
+INGEST_FIXED_WIDTH_STREAM_SQL = _fixed_stream_sql()

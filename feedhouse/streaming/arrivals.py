@@ -47,3 +47,13 @@ def landing_arrivals(spark: SparkSession, source_dir: str, state_dir: str) -> Da
     sink, ckpt = f"{state_dir.rstrip('/')}/arrivals", f"{state_dir.rstrip('/')}/checkpoints/arrivals"
     arrivals_stream(spark, source_dir, sink, ckpt)
     return arrivals_by_day(spark.read.schema(LISTING_SCHEMA).parquet(sink))
+
+
+# DuckDB statement of the final per-day counts over the whole listing, used to
+# check the stream.
+LANDING_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT file_id, feed, size_bytes, landed_at FROM feed_files)
+SELECT feed, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT file_id) AS n_files,
+       sum(size_bytes)::BIGINT AS total_bytes
+FROM d GROUP BY 1, 2
+"""
