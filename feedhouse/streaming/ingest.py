@@ -30,6 +30,7 @@ from feedhouse.operators.landing import ARRIVAL_ORDER
 from feedhouse.sinks.warehouse import Warehouse
 
 NOTICE_SCHEMA = "file_id bigint, feed string, path string, size_bytes bigint, landed_at timestamp"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def ingest_notices(
@@ -104,6 +105,7 @@ def ingest_files_once(
     """
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", 1)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", path_glob)
