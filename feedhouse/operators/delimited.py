@@ -44,9 +44,14 @@ class Mapping:
         """Collect one feed's mapping rows.  The mapping table holds one row per
         target column and does not grow with the data."""
         df = column_mappings if feed is None else column_mappings.filter(F.col("feed") == feed)
-        rows = df.select("position", "source_header", "target_column", "target_type").distinct().collect()
+        return Mapping.from_rows(df.select("position", "source_header", "target_column", "target_type").distinct().collect())
+
+    @staticmethod
+    def from_rows(rows) -> "Mapping":
+        """From collected rows with position, source_header, target_column, target_type."""
         cols = sorted(
-            (MappingColumn(int(r[0]), r[1], r[2], r[3]) for r in rows), key=lambda m: m.position
+            (MappingColumn(int(r["position"]), r["source_header"], r["target_column"], r["target_type"]) for r in rows),
+            key=lambda m: m.position,
         )
         return Mapping(tuple(cols))
 

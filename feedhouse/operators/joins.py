@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 # Largest side, in rows, that is ever broadcast.  Metadata sides (files, layout
 # columns, the months of one feed file) sit far below it; past it the join
 # shuffles instead and adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df``
+    itself (the join then shuffles).
 
-    The check runs a bounded count (it stops reading after ``max_rows + 1`` rows),
-    so checking a large side costs little more than checking a small one.
+    The check reads at most ``max_rows + 1`` rows.  When the side is small those
+    rows are kept and broadcast as they are, so the side is computed once - the
+    same trip through the driver that a broadcast makes anyway.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -5,14 +5,17 @@ A restatement from a batch of incoming rows removes every stored row whose month
 appends the whole batch by position.  Rows with a NULL date never match a
 month, so they are never removed and a reload repeats them.
 
-The months of one batch are few, so the membership tests below are semi and
-anti joins against a broadcast list of months: the stored table is scanned once
-and never shuffled.
+The months of one batch are few, so the membership tests below are date-range
+predicates on the stored table: they reach the Parquet scan, the table is read
+once and never shuffled.  A batch with thousands of months falls back to a
+semi or anti join against the broadcast months.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.periods import month_key
@@ -25,6 +28,41 @@ def distinct_periods(df: DataFrame, date_col: str = "TransactionDate") -> DataFr
     return df.select(month_key(date_col).alias("period")).distinct()
 
 
+# Past this many months the membership test is a broadcast join instead of a
+# literal predicate; one feed file holds a handful.
+MAX_LITERAL_MONTHS = 2_000
+
+
+def batch_months(incoming: DataFrame, date_col: str = "TransactionDate") -> list[str] | None:
+    """The batch's non-NULL months as a sorted list, or None when there are too
+    many to inline."""
+    rows = (
+        distinct_periods(incoming, date_col)
+        .filter(F.col("period").isNotNull())
+        .limit(MAX_LITERAL_MONTHS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_LITERAL_MONTHS:
+        return None
+    return sorted(r[0] for r in rows)
+
+
+def in_months(date_col: str, months: list[str]) -> Column:
+    """``date_col`` falls in one of the months, as date ranges: the predicate
+    reaches the Parquet scan, so row groups outside those months are skipped."""
+    if not months:
+        return F.lit(False)
+    c = F.col(date_col)
+    cond = None
+    for m in months:
+        y, mo = int(m[:4]), int(m[4:6])
+        start = date(y, mo, 1)
+        end = date(y + (mo == 12), mo % 12 + 1, 1)
+        term = (c >= F.lit(start)) & (c < F.lit(end))
+        cond = term if cond is None else cond | term
+    return cond
+
+
 def _months(incoming: DataFrame, date_col: str) -> DataFrame:
     months = distinct_periods(incoming, date_col).filter(F.col("period").isNotNull())
     return broadcast_if_small(months.withColumnRenamed("period", "__period"))
@@ -32,15 +70,20 @@ def _months(incoming: DataFrame, date_col: str) -> DataFrame:
 
 def rows_in_periods(base: DataFrame, incoming: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
     """Stored rows a restatement deletes: those in a month of the batch."""
-    months = _months(incoming, date_col)
-    return base.join(months, month_key(F.col(date_col)) == F.col("__period"), "left_semi")
+    months = batch_months(incoming, date_col)
+    if months is not None:
+        return base.filter(in_months(date_col, months))
+    return base.join(_months(incoming, date_col), month_key(F.col(date_col)) == F.col("__period"), "left_semi")
 
 
 def rows_outside_periods(base: DataFrame, incoming: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
     """Stored rows that survive: NULL dates and months the batch does not hold.
-    The join is on an expression, so the columns keep their order."""
-    months = _months(incoming, date_col)
-    return base.join(months, month_key(F.col(date_col)) == F.col("__period"), "left_anti")
+    The stored table is filtered in place (no join, no shuffle), and its columns
+    keep their order."""
+    months = batch_months(incoming, date_col)
+    if months is not None:
+        return base.filter(F.col(date_col).isNull() | ~in_months(date_col, months))
+    return base.join(_months(incoming, date_col), month_key(F.col(date_col)) == F.col("__period"), "left_anti")
 
 
 def align_by_position(incoming: DataFrame, like: DataFrame) -> DataFrame:

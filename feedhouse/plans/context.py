@@ -24,9 +24,16 @@ class FeedContext:
     def tables(self) -> LandingTables:
         return LandingTables(self.spark, self.root)
 
+    @cached_property
+    def mapping_rows(self) -> list:
+        """The mapping table, read once: a few dozen rows that do not grow."""
+        return self.tables.column_mappings.select(
+            "feed", "position", "source_header", "target_column", "target_type"
+        ).distinct().collect()
+
     @cached_property
     def rules(self) -> ld.FeedRules:
-        return ld.FeedRules.from_mappings(self.tables.column_mappings)
+        return ld.FeedRules(delimited_feeds=tuple(sorted({r["feed"] for r in self.mapping_rows})))
 
     @property
     def delimited_feed(self) -> str:
@@ -36,7 +43,7 @@ class FeedContext:
 
     @cached_property
     def mapping(self) -> dl.Mapping:
-        return dl.Mapping.from_table(self.tables.column_mappings, self.delimited_feed)
+        return dl.Mapping.from_rows([r for r in self.mapping_rows if r["feed"] == self.delimited_feed])
 
     # -------------------------------------------------------------- files
 
