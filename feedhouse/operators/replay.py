@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.periods import month_key
 from feedhouse.operators.joins import broadcast_if_small
+from feedhouse.operators.periods import MAX_LITERAL_MONTHS, in_months
 
 
 def month_winners(records: DataFrame, files: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
@@ -31,16 +32,24 @@ def replay_restatements(
     base: DataFrame | None, records: DataFrame, files: DataFrame, columns: list[str], date_col: str = "TransactionDate"
 ) -> DataFrame:
     """The table after applying every file of ``records`` in arrival order to
-    ``base`` (None for an empty table).  Returns ``columns`` in order."""
+    ``base`` (None for an empty table).  Returns ``columns`` in order.
+
+    The records are read twice: once for the small table of winning files, once
+    to keep the winners' rows and every no-date row (a broadcast left join and a
+    filter).  The stored rows of months no file holds are a date-range filter."""
     winners = broadcast_if_small(month_winners(records, files, date_col))
     period = month_key(date_col)
     recs = records.withColumn("__period", period)
-    from_files = recs.join(
-        winners.withColumnRenamed("period", "__period"), ["__period", "file_id"], "left_semi"
-    ).select(*columns)
-    no_date = recs.filter(F.col("__period").isNull()).select(*columns)
-    out = from_files.unionByName(no_date)
+    win = winners.select(F.col("period").alias("__period"), F.col("file_id").alias("__winner"))
+    kept = recs.join(win, "__period", "left").filter(
+        F.col("__period").isNull() | (F.col("file_id") == F.col("__winner"))
+    )
+    out = kept.select(*columns)
     if base is not None:
-        kept = base.join(winners.select(F.col("period").alias("__p")), period == F.col("__p"), "left_anti")
-        out = kept.select(*columns).unionByName(out)
+        months = sorted(r[0] for r in winners.select("period").collect())
+        if len(months) <= MAX_LITERAL_MONTHS:
+            survivors = base.filter(F.col(date_col).isNull() | ~in_months(date_col, months))
+        else:
+            survivors = base.join(winners.select(F.col("period").alias("__p")), period == F.col("__p"), "left_anti")
+        out = survivors.select(*columns).unionByName(out)
     return out

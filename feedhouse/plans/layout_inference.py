@@ -7,8 +7,10 @@ characters inside the scan stage and folded by a partial aggregate, so only
 one small row per (task, feed, position) is shuffled.
 
 A field starts where a mostly blank position is followed by a filled one, or
-where the character class flips between mostly digits and mostly letters; it
-ends before the next start or at the last position that is ever filled.
+where a position that is mostly digits is followed by one that is mostly
+letters (a number run straight into a name); it ends before the next start or
+at the last position that is ever filled.  Letter-then-digit runs such as
+'A00123' stay one field.
 """
 
 from __future__ import annotations
@@ -42,12 +44,10 @@ def propose_layout(profile: DataFrame, blank_ratio: float = 0.05, class_ratio: f
     w = Window.partitionBy("feed").orderBy("pos")
     prev_fill = F.lag("fill").over(w)
     prev_dig = F.lag("dig").over(w)
-    prev_alp = F.lag("alp").over(w)
     starts = (
         prev_fill.isNull()
         | ((prev_fill <= blank_ratio) & (F.col("fill") > blank_ratio))
-        | ((prev_dig >= class_ratio) & (F.col("alp") >= class_ratio))
-        | ((prev_alp >= class_ratio) & (F.col("dig") >= class_ratio))
+        | ((prev_dig >= class_ratio) & (F.col("alp") >= class_ratio) & (prev_fill >= 0.5) & (F.col("fill") >= 0.5))
     )
     marked = p.withColumn("is_start", starts.cast("int")).withColumn(
         "field_no", F.sum("is_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
