@@ -41,18 +41,16 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return _changes(tagged.withColumn("__pair", F.lit(0)), key, cols, ["__pair"]).drop("__pair")
 
 
-def consecutive_diffs(extracts: DataFrame, key: str, cols: list[str], seq: str = "seq") -> DataFrame:
+def consecutive_diffs(extracts: DataFrame, key: str, cols: list[str], last_seq: int, seq: str = "seq") -> DataFrame:
     """Diffs of every extract against the one before it, all at once.
 
-    ``extracts`` holds a sequence number ``seq`` (1, 2, ...) and the row columns.
+    ``extracts`` holds a sequence number ``seq`` (1 .. ``last_seq``) and the row
+    columns.
     Each row takes part twice, as NEW in pair ``seq`` and as OLD in pair
     ``seq + 1``; returns ``pair, key, change`` where pair is NEW's seq."""
     as_new = extracts.select(F.col(seq).alias("pair"), *cols, F.lit(0).alias("__old"), F.lit(1).alias("__new"))
     as_old = extracts.select((F.col(seq) + 1).alias("pair"), *cols, F.lit(1).alias("__old"), F.lit(0).alias("__new"))
-    last = extracts.agg(F.max(seq).alias("m"))
-    tagged = as_new.filter(F.col("pair") > 1).unionByName(
-        as_old.join(F.broadcast(last), F.col("pair") <= F.col("m")).drop("m")
-    )
+    tagged = as_new.filter(F.col("pair") > 1).unionByName(as_old.filter(F.col("pair") <= F.lit(last_seq)))
     return _changes(tagged, key, cols, ["pair"])
 
 

@@ -66,7 +66,8 @@ def roster_churn_history(spark: SparkSession, root: str, feed: str = ROSTER) ->
         )
     files = roster_files(ctx, feed)
     parsed = wide_history(ctx, feed).join(F.broadcast(files.select("file_id", "seq")), "file_id")
-    diffs = consecutive_diffs(parsed.select("seq", *cols), KEY, cols)
+    last_seq = files.agg(F.max("seq")).first()[0] or 0
+    diffs = consecutive_diffs(parsed.select("seq", *cols), KEY, cols, last_seq)
     counts = diffs.groupBy("pair").agg(
         *[F.count(F.when(F.col("change") == c, 1)).alias(f"n_{c}") for c in ("added", "removed", "changed")]
     )
