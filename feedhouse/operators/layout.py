@@ -99,7 +99,6 @@ def layout_columns(layout: DataFrame) -> DataFrame:
     order = Window.partitionBy("feed", "name_key").orderBy("start_pos", "end_pos", "name")
     merged = (
         rows.withColumn("rn", F.row_number().over(order))
-        .withColumn("n_same", F.count(F.lit(1)).over(Window.partitionBy("feed", "name_key")))
         .groupBy("feed", "name_key")
         .agg(
             F.min(F.struct("rn", "start_pos", "end_pos", "name")).alias("first"),

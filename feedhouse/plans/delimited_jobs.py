@@ -8,9 +8,10 @@ import random
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedhouse.functions.casts import lenient_date, lenient_decimal
+from feedhouse.functions.casts import lenient_cast, lenient_date, lenient_decimal
 from feedhouse.functions.periods import index_key, key_index, month_index, month_key
 from feedhouse.functions.text import utc_month_start
+from feedhouse.operators import delimited as dl
 from feedhouse.operators import landing as ld
 from feedhouse.operators.joins import broadcast_if_small
 from feedhouse.plans.context import FeedContext
@@ -82,8 +83,6 @@ def strict_cast_violations(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
     typed_targets = [m for m in ctx.mapping.columns if m.source_header is not None and m.target_type != "string"]
     cells = ctx.raw_cells()
-    from feedhouse.functions.casts import lenient_cast
-
     entries = [
         F.struct(F.lit(m.target_column).alias("column"), F.col(m.target_column).alias("raw"),
                  lenient_cast(F.col(m.target_column), m.target_type).isNull().alias("bad"))
@@ -217,8 +216,6 @@ def incoming_records(ctx: FeedContext, file_id: int) -> DataFrame:
     """One file's typed records, ``file_id, line_no`` and the target columns."""
     files = ctx.loadable_delimited().filter(F.col("file_id") == F.lit(file_id))
     lines_of_file = ctx.tables.delimited_lines.filter(F.col("file_id") == F.lit(file_id))
-    from feedhouse.operators import delimited as dl
-
     headers = dl.header_check(lines_of_file, files, ctx.mapping)
     bad = headers.filter(~F.col("ok")).select("n_columns", "missing").first()
     if bad is not None:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from feedhouse.operators import landing as ld
 from feedhouse.operators.fixed_width import parse_long
 from feedhouse.plans.context import FeedContext
-from feedhouse.plans.fixed_width_jobs import full_refresh
+from feedhouse.plans.fixed_width_jobs import LAYOUT_COLUMNS_SQL, REPARSE_FIXED_WIDTH_HISTORY_SQL, full_refresh
+from feedhouse.plans.landing_reports import ELIGIBLE_FILES_SQL
 from feedhouse.plans.restatement_jobs import BASE_TABLE, restate_from_file
 from feedhouse.session import new_run_dir
 from feedhouse.sinks.warehouse import Warehouse
@@ -65,9 +66,6 @@ def current_fixed_width_tables(ctx: FeedContext, wh: Warehouse) -> DataFrame:
 
 
 def _fixed_stream_sql() -> str:
-    from feedhouse.plans.fixed_width_jobs import LAYOUT_COLUMNS_SQL, REPARSE_FIXED_WIDTH_HISTORY_SQL
-    from feedhouse.plans.landing_reports import ELIGIBLE_FILES_SQL
-
     return f"""
 WITH e AS (SELECT * FROM ({ELIGIBLE_FILES_SQL}) WHERE kind = 'fixed'
            AND feed IN (SELECT feed FROM ({LAYOUT_COLUMNS_SQL}))),

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from feedhouse.operators import landing as ld
 from feedhouse.operators.snapshots import consecutive_diffs, snapshot_diff, version_history
 from feedhouse.plans.context import FeedContext
-from feedhouse.plans.fixed_width_jobs import feed_columns, wide_history
+from feedhouse.plans.fixed_width_jobs import (
+    LOADABLE_FIXED_FILES_SQL,
+    REPARSE_FIXED_WIDTH_HISTORY_SQL,
+    feed_columns,
+    wide_history,
+)
 
 ROSTER = "member_roster"
 KEY = "member_no"
@@ -107,8 +112,6 @@ def roster_history_scd2(spark: SparkSession, root: str, feed: str = ROSTER) -> D
 
 # DuckDB statements of what the reports return, used to check them.
 def _roster_sql_prefix() -> str:
-    from feedhouse.plans.fixed_width_jobs import LOADABLE_FIXED_FILES_SQL, REPARSE_FIXED_WIDTH_HISTORY_SQL
-
     pivot = ", ".join(f"max(CASE WHEN field_name = '{c}' THEN value END) AS \"{c}\"" for c in _ROSTER_COLS)
     return f"""
 WITH h AS ({REPARSE_FIXED_WIDTH_HISTORY_SQL}),
