@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from feedhouse.functions.periods import month_key
 from feedhouse.operators.audit import AUDIT_SCHEMA
+from feedhouse.operators.periods import align_by_position
 
 ARCHIVE_SCHEMA = "file_id bigint, feed string, path string, archived_at timestamp"
 PERIOD = "period"
@@ -111,6 +112,17 @@ class Warehouse:
         staged.write.mode("overwrite").parquet(self.table(name))
         return n
 
+    def append_by_position(self, df: DataFrame, name: str) -> int:
+        """Append ``df`` to an unpartitioned table, matching columns by position
+        after checking arity and types against the stored schema (a new table
+        takes ``df``'s schema).  Returns the rows appended."""
+        path = self.table(name)
+        if self.exists(path):
+            df = align_by_position(df, self.spark.read.parquet(path))
+        obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+        return int(obs.get["n"])
+
     def append_audit(self, rows: list[tuple]) -> None:
         """Append audit rows ``(table_name, file, status, message, n_rows)``, logged now."""
         now = datetime.now(timezone.utc)

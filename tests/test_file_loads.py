@@ -107,3 +107,28 @@ def test_ingest_files_once_survives_restart(spark, workdir):
     assert [os.path.basename(p) for p in seen] == ["a.txt", "b.txt", "c.txt"]
     ingest_files_once(spark, landing, ckpt, seen.append, archive_dir=archive)
     assert len(seen) == 3
+
+
+def test_scan_text_with_encoding(spark, workdir):
+    p = os.path.join(workdir, "latin1.txt")
+    with open(p, "wb") as fh:
+        fh.write("0001Zoé   C3\n0002Bo    B2\n".encode("latin-1"))
+    from feedhouse.operators.fixed_width import parse_fixed_width
+    from feedhouse.sources.files import scan_text
+
+    lines = scan_text(spark, p, encoding="ISO-8859-1").filter(F.length("value") > 0)
+    out = parse_fixed_width(lines, [("id", 1, 4), ("name", 5, 10), ("code", 11, 12)]).orderBy("id").collect()
+    assert [tuple(r) for r in out] == [("0001", "Zoé", "C3"), ("0002", "Bo", "B2")]
+
+
+def test_append_by_position(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    a = spark.createDataFrame([(1, "x")], "id int, s string")
+    assert wh.append_by_position(a, "t") == 1
+    b = spark.createDataFrame([(2, "y")], "other int, name string")
+    assert wh.append_by_position(b, "t") == 1
+    assert sorted(tuple(r) for r in wh.read_table("t").collect()) == [(1, "x"), (2, "y")]
+    with pytest.raises(ValueError, match="Column count"):
+        wh.append_by_position(spark.createDataFrame([(3,)], "id int"), "t")
+    with pytest.raises(ValueError, match="Type differs"):
+        wh.append_by_position(spark.createDataFrame([("3", "z")], "id string, s string"), "t")
