@@ -94,8 +94,12 @@ def layout_columns(layout: DataFrame) -> DataFrame:
     """Ordered output columns of each valid layout:
     ``feed, ordinal, name, start_pos, end_pos``."""
     rows = _rows(layout)
-    valid = validate_layouts(layout).filter("valid").select("feed")
-    rows = rows.join(valid, "feed", "left_semi")
+    bad = (
+        F.col("start_pos").isNull() | F.col("end_pos").isNull() | (F.col("start_pos") < 1)
+        | (F.col("end_pos") < F.col("start_pos"))
+    )
+    valid = rows.groupBy("feed").agg(F.max(F.when(bad, 1).otherwise(0)).alias("bad")).filter("bad = 0")
+    rows = rows.join(valid.select("feed"), "feed", "left_semi")
     order = Window.partitionBy("feed", "name_key").orderBy("start_pos", "end_pos", "name")
     merged = (
         rows.withColumn("rn", F.row_number().over(order))

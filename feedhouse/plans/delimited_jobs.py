@@ -175,33 +175,42 @@ def qa_sample_per_file(spark: SparkSession, root: str, k: int = 20, seed: int |
     """A uniform random sample of ``min(k, records)`` typed records per file,
     without replacement.
 
-    Each record gets a seeded hash as its random key, and the sample is the ``k``
-    smallest keys of the file.  Records whose key is above a per-file threshold
-    are dropped before the ranking window, so a very large file never ranks all
-    its rows in one task; a file that would keep fewer than ``k`` is re-ranked in
-    full, so the sample is always exact.
+    The choice works on record keys only (``file_id, line_no``): each key gets a
+    seeded hash as its random number and a file's sample is its ``k`` smallest.
+    Keys above a per-file threshold are dropped before the ranking window, so a
+    very large file never ranks all its rows in one task; a file that would keep
+    fewer than ``k`` is re-ranked in full, so the sample is always exact.  Only
+    the chosen keys are then parsed into typed records.
     """
     ctx = FeedContext(spark, root)
     seed = random.randrange(1 << 30) if seed is None else seed
-    recs = ctx.records().withColumn(
-        "__u", (F.abs(F.xxhash64(F.col("file_id"), F.col("line_no"), F.lit(seed))) % F.lit(1 << 53)) / F.lit(float(1 << 53))
+    ok = broadcast_if_small(ctx.header_checks().filter("ok").select("file_id"))
+    lines = ctx.tables.delimited_lines
+    keys = (
+        lines.filter((F.col("line_no") > 1) & (F.trim(F.col("line"), F.lit(" ")) != ""))
+        .select("file_id", "line_no")
+        .join(ok, "file_id")
+        .withColumn(
+            "__u",
+            (F.abs(F.xxhash64(F.col("file_id"), F.col("line_no"), F.lit(seed))) % F.lit(1 << 53)) / F.lit(float(1 << 53)),
+        )
     )
-    sizes = recs.groupBy("file_id").agg(F.count(F.lit(1)).alias("__n"))
-    slack = 4.0 * (k ** 0.5) + 16
-    sizes = sizes.withColumn("__p", F.least(F.lit(1.0), (F.lit(k + slack)) / F.col("__n")))
-    sizes = broadcast_if_small(sizes)
-    kept = recs.join(sizes, "file_id").filter(F.col("__u") < F.col("__p"))
-    short = (
-        kept.groupBy("file_id", "__n").agg(F.count(F.lit(1)).alias("__kept"))
+    slack = 4.0 * (k**0.5) + 16
+    sizes = keys.groupBy("file_id").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = broadcast_if_small(sizes.withColumn("__p", F.least(F.lit(1.0), F.lit(k + slack) / F.col("__n"))))
+    kept = keys.join(sizes, "file_id").filter(F.col("__u") < F.col("__p"))
+    short = broadcast_if_small(
+        kept.groupBy("file_id", "__n")
+        .agg(F.count(F.lit(1)).alias("__kept"))
         .filter(F.col("__kept") < F.least(F.lit(k), F.col("__n")))
         .select("file_id")
     )
-    short = broadcast_if_small(short)
-    candidates = kept.drop("__n", "__p").join(short, "file_id", "left_anti").unionByName(
-        recs.join(short, "file_id", "left_semi")
+    candidates = kept.select("file_id", "line_no", "__u").join(short, "file_id", "left_anti").unionByName(
+        keys.join(short, "file_id", "left_semi")
     )
     w = Window.partitionBy("file_id").orderBy("__u", "line_no")
-    return candidates.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k).drop("__u", "__r")
+    chosen = candidates.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k).select("file_id", "line_no")
+    return ctx.records().join(broadcast_if_small(chosen), ["file_id", "line_no"], "left_semi")
 
 
 def first_waiting_file(ctx: FeedContext) -> int:
