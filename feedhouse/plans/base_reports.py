@@ -112,3 +112,25 @@ FROM base_transactions WHERE "MemberNo" IS NOT NULL GROUP BY 1
 BASE_EXACT_DUPLICATES_SQL = """
 SELECT *, count(*) AS copies FROM base_transactions GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def member_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per member and month of the stored table: transactions, fee total, and
+    NEW and CANCEL transactions, the input of churn dashboards.  Rows without a
+    member or a date are left out."""
+    base = _base(spark, root).filter(F.col("MemberNo").isNotNull() & F.col(DATE).isNotNull())
+    return base.groupBy("MemberNo", month_key(DATE).alias("period")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        _fee_total(),
+        F.count(F.when(F.col("TransType") == "NEW", 1)).alias("n_new"),
+        F.count(F.when(F.col("TransType") == "CANCEL", 1)).alias("n_cancel"),
+    )
+
+
+MEMBER_ACTIVITY_BY_MONTH_SQL = """
+SELECT "MemberNo", strftime("TransactionDate", '%Y%m') AS period, count(*) AS n_rows,
+       sum("AdminFee")::DECIMAL(28,2) AS fee_total,
+       count(CASE WHEN "TransType" = 'NEW' THEN 1 END) AS n_new,
+       count(CASE WHEN "TransType" = 'CANCEL' THEN 1 END) AS n_cancel
+FROM base_transactions WHERE "MemberNo" IS NOT NULL AND "TransactionDate" IS NOT NULL GROUP BY 1, 2
+"""

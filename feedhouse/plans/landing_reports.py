@@ -239,3 +239,51 @@ SELECT file_id, feed, n_lines, baseline::BIGINT AS baseline,
        coalesce(CASE WHEN baseline = 0 THEN NULL ELSE (n_lines / baseline < 0.5 OR n_lines / baseline > 2) END, false) AS anomaly
 FROM m WHERE k >= 3
 """
+
+
+def feed_arrival_gaps(spark: SparkSession, root: str, factor: float = 3.0) -> DataFrame:
+    """Per feed: how regularly files land.  For the gaps between consecutive
+    arrivals (in hours): count, median (lower), longest, the gap from the last
+    arrival to the feed's latest listing time, and ``overdue`` when that open gap
+    exceeds ``factor`` times the median.  Feeds with fewer than two files give
+    NULL gaps."""
+    files = FeedContext(spark, root).files.select("feed", "file_id", "path", "landed_at")
+    w = Window.partitionBy("feed").orderBy(*ld.ARRIVAL_ORDER)
+    hours = (F.unix_micros("landed_at") - F.unix_micros(F.lag("landed_at").over(w))) / F.lit(3_600_000_000.0)
+    gaps = files.withColumn("gap_h", hours)
+    now = files.agg(F.max("landed_at")).first()[0]
+    per = gaps.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count("gap_h").alias("n_gaps"),
+        F.percentile_approx("gap_h", 0.5, 1_000_000).alias("median_gap_h"),
+        F.max("gap_h").alias("max_gap_h"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    open_gap = (F.unix_micros(F.lit(now)) - F.unix_micros("last_landed_at")) / F.lit(3_600_000_000.0)
+    return per.select(
+        "feed",
+        "n_files",
+        "n_gaps",
+        "median_gap_h",
+        "max_gap_h",
+        "last_landed_at",
+        open_gap.alias("open_gap_h"),
+        F.coalesce(open_gap > F.lit(factor) * F.col("median_gap_h"), F.lit(False)).alias("overdue"),
+    )
+
+
+FEED_ARRIVAL_GAPS_SQL = """
+WITH f AS (SELECT feed, file_id, path, landed_at,
+                  (epoch_us(landed_at) - epoch_us(lag(landed_at) OVER (PARTITION BY feed ORDER BY landed_at, path, file_id))) / 3600000000.0 AS gap_h
+           FROM feed_files),
+n AS (SELECT max(landed_at) AS now FROM feed_files),
+g AS (SELECT feed, gap_h, row_number() OVER (PARTITION BY feed ORDER BY gap_h) AS rk,
+             count(gap_h) OVER (PARTITION BY feed) AS k FROM f WHERE gap_h IS NOT NULL),
+med AS (SELECT feed, max(CASE WHEN rk = greatest(1, CAST(ceil(0.5 * k) AS BIGINT)) THEN gap_h END) AS m FROM g GROUP BY feed),
+p AS (SELECT feed, count(*) AS n_files, count(gap_h) AS n_gaps, max(gap_h) AS max_gap_h, max(landed_at) AS last_landed_at
+      FROM f GROUP BY feed)
+SELECT p.feed, p.n_files, p.n_gaps, med.m AS median_gap_h, p.max_gap_h, p.last_landed_at,
+       (epoch_us(n.now) - epoch_us(p.last_landed_at)) / 3600000000.0 AS open_gap_h,
+       coalesce((epoch_us(n.now) - epoch_us(p.last_landed_at)) / 3600000000.0 > 3.0 * med.m, false) AS overdue
+FROM p LEFT JOIN med USING (feed), n
+"""

@@ -69,6 +69,8 @@ CASES = {
     "base_month_counts": (br.base_month_counts, br.BASE_MONTH_COUNTS_SQL),
     "member_fee_totals": (br.member_fee_totals, br.MEMBER_FEE_TOTALS_SQL),
     "base_exact_duplicates": (br.base_exact_duplicates, br.BASE_EXACT_DUPLICATES_SQL),
+    "member_activity_by_month": (br.member_activity_by_month, br.MEMBER_ACTIVITY_BY_MONTH_SQL),
+    "feed_arrival_gaps": (lr.feed_arrival_gaps, lr.FEED_ARRIVAL_GAPS_SQL),
 }
 
 
