@@ -100,11 +100,13 @@ def line_length_anomalies(spark: SparkSession, root: str) -> DataFrame:
     long lines against the layout's width (its largest End)."""
     ctx = FeedContext(spark, root)
     widths = ctx.layout_columns().groupBy("feed").agg(F.max("end_pos").alias("width"))
-    files = ctx.eligible().filter(F.col("kind") == "fixed").join(widths, "feed").select("file_id", "feed", "width")
+    files = broadcast_if_small(
+        ctx.eligible().filter(F.col("kind") == "fixed").join(widths, "feed").select("file_id", "feed", "width")
+    )
     n = F.length("value")
     width = F.col("width")
     agg = (
-        ctx.tables.fixed_lines.join(broadcast_if_small(files), "file_id")
+        ctx.tables.fixed_lines.join(files, "file_id")
         .groupBy("file_id")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),

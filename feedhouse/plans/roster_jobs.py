@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.operators import landing as ld
+from feedhouse.operators.joins import broadcast_if_small
 from feedhouse.operators.snapshots import consecutive_diffs, snapshot_diff, version_history
 from feedhouse.plans.context import FeedContext
 from feedhouse.plans.fixed_width_jobs import (
@@ -33,9 +34,10 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def roster_files(ctx: FeedContext, feed: str = ROSTER) -> DataFrame:
-    """Loadable roster files with their arrival sequence number ``seq``."""
+    """Loadable roster files with their arrival sequence number ``seq`` (one row
+    per file, computed once and broadcast when small)."""
     files = ctx.loadable_fixed().filter(F.col("feed") == feed).select("file_id", "feed", "path", "landed_at")
-    return files.withColumn("seq", ld.arrival_rank("feed")).drop("feed")
+    return broadcast_if_small(files.withColumn("seq", ld.arrival_rank("feed")).drop("feed"))
 
 
 def snapshot_changes(
@@ -70,7 +72,7 @@ def roster_churn_history(spark: SparkSession, root: str, feed: str = ROSTER) ->
             "file_id bigint, landed_at timestamp, n_members bigint, n_added bigint, n_removed bigint, n_changed bigint",
         )
     files = roster_files(ctx, feed)
-    parsed = wide_history(ctx, feed).join(F.broadcast(files.select("file_id", "seq")), "file_id")
+    parsed = wide_history(ctx, feed).join(files.select("file_id", "seq"), "file_id")
     last_seq = files.agg(F.max("seq")).first()[0] or 0
     diffs = consecutive_diffs(parsed.select("seq", *cols), KEY, cols, last_seq)
     counts = diffs.groupBy("pair").agg(
@@ -102,7 +104,7 @@ def roster_history_scd2(spark: SparkSession, root: str, feed: str = ROSTER) -> D
     parsed = (
         wide_history(ctx, feed)
         .filter(F.col(KEY) != "")
-        .join(F.broadcast(files.select("file_id", "seq", "landed_at")), "file_id")
+        .join(files.select("file_id", "seq", "landed_at"), "file_id")
     )
     hist = version_history(parsed.select("seq", "landed_at", *cols), KEY, cols, ["seq", "landed_at"], "landed_at")
     return hist.select(
