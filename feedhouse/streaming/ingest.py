@@ -111,6 +111,8 @@ def ingest_files_once(
         .option("pathGlobFilter", path_glob)
     )
     if archive_dir is not None:
+        if archive_dir.rstrip("/").startswith(landing_dir.rstrip("/") + "/"):
+            raise ValueError("the archive folder must not lie inside the landing folder")
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     stream = reader.load(landing_dir).select("path")
 
