@@ -153,10 +153,10 @@ def compile_layout(layout_rows) -> list[tuple[str, int, int]]:
         if int(end) < int(start):
             raise ValueError(f"Field {name} ends before it starts")
     rows = sorted(((n, int(s), int(e)) for n, s, e in rows), key=lambda t: (t[1], t[2], t[0] or ""))
-    first: dict[str, int] = {}
+    first: dict[str | None, int] = {}
     out: list[list] = []
     for name, start, end in rows:
-        key = (name or "").lower()
+        key = None if name is None else name.lower()
         if key in first:
             out[first[key]][1], out[first[key]][2] = start, end
         else:

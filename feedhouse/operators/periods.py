@@ -68,19 +68,24 @@ def _months(incoming: DataFrame, date_col: str) -> DataFrame:
     return broadcast_if_small(months.withColumnRenamed("period", "__period"))
 
 
-def rows_in_periods(base: DataFrame, incoming: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
-    """Stored rows a restatement deletes: those in a month of the batch."""
-    months = batch_months(incoming, date_col)
+def rows_in_periods(
+    base: DataFrame, incoming: DataFrame, date_col: str = "TransactionDate", months: list[str] | None = None
+) -> DataFrame:
+    """Stored rows a restatement deletes: those in a month of the batch.
+    ``months`` may pass the batch's months when the caller already has them."""
+    months = batch_months(incoming, date_col) if months is None else months
     if months is not None:
         return base.filter(in_months(date_col, months))
     return base.join(_months(incoming, date_col), month_key(F.col(date_col)) == F.col("__period"), "left_semi")
 
 
-def rows_outside_periods(base: DataFrame, incoming: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
+def rows_outside_periods(
+    base: DataFrame, incoming: DataFrame, date_col: str = "TransactionDate", months: list[str] | None = None
+) -> DataFrame:
     """Stored rows that survive: NULL dates and months the batch does not hold.
     The stored table is filtered in place (no join, no shuffle), and its columns
     keep their order."""
-    months = batch_months(incoming, date_col)
+    months = batch_months(incoming, date_col) if months is None else months
     if months is not None:
         return base.filter(F.col(date_col).isNull() | ~in_months(date_col, months))
     return base.join(_months(incoming, date_col), month_key(F.col(date_col)) == F.col("__period"), "left_anti")
@@ -101,7 +106,9 @@ def align_by_position(incoming: DataFrame, like: DataFrame) -> DataFrame:
     return incoming.toDF(*like.columns)
 
 
-def restate_periods(base: DataFrame, incoming: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
+def restate_periods(
+    base: DataFrame, incoming: DataFrame, date_col: str = "TransactionDate", months: list[str] | None = None
+) -> DataFrame:
     """The table a restatement leaves: the survivors, then every incoming row
     matched by position.  Duplicates stay and nothing is sorted."""
-    return rows_outside_periods(base, incoming, date_col).union(align_by_position(incoming, base))
+    return rows_outside_periods(base, incoming, date_col, months).union(align_by_position(incoming, base))

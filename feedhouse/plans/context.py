@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators import delimited as dl
 from feedhouse.operators import landing as ld
-from feedhouse.operators.layout import layout_columns, validate_layouts
+from feedhouse.operators.layout import compile_layout, validate_layouts
 from feedhouse.sources.tables import LandingTables
 
 
+LAYOUT_COLUMNS_SCHEMA = "feed string, ordinal int, name string, start_pos int, end_pos int"
+
+
 @dataclass
 class FeedContext:
     spark: SparkSession
@@ -27,9 +30,10 @@ class FeedContext:
     @cached_property
     def mapping_rows(self) -> list:
         """The mapping table, read once: a few dozen rows that do not grow."""
-        return self.tables.column_mappings.select(
+        rows = self.tables.column_mappings.select(
             "feed", "position", "source_header", "target_column", "target_type"
-        ).distinct().collect()
+        ).collect()
+        return list(dict.fromkeys(rows))
 
     @cached_property
     def rules(self) -> ld.FeedRules:
@@ -59,8 +63,31 @@ class FeedContext:
 
     # -------------------------------------------------------------- fixed width
 
+    @cached_property
+    def compiled_layouts(self) -> dict[str, list[tuple[str, int, int]]]:
+        """Every valid layout compiled once: ``feed -> [(name, start, end), ...]``.
+        The layout table is a few dozen rows and does not grow with the data;
+        the parse needs its positions as literals anyway."""
+        by_feed: dict[str, list] = {}
+        for r in self.tables.layout_fields.select("feed", "Field_Name", "Start", "End").collect():
+            by_feed.setdefault(r["feed"], []).append(r)
+        out = {}
+        for feed, rows in by_feed.items():
+            try:
+                out[feed] = compile_layout(rows)
+            except ValueError:
+                continue
+        return out
+
     def layout_columns(self) -> DataFrame:
-        return layout_columns(self.tables.layout_fields)
+        """``feed, ordinal, name, start_pos, end_pos`` of every valid layout, from
+        the compiled layouts (a small local table)."""
+        rows = [
+            (feed, i, name, s, e)
+            for feed, cols in sorted(self.compiled_layouts.items())
+            for i, (name, s, e) in enumerate(cols, start=1)
+        ]
+        return self.spark.createDataFrame(rows, LAYOUT_COLUMNS_SCHEMA)
 
     def fixed_feeds(self) -> DataFrame:
         """Every fixed-width feed: feeds with a layout or landed files, except the
@@ -76,8 +103,9 @@ class FeedContext:
     def loadable_fixed(self) -> DataFrame:
         """Fixed-width files that can be parsed: loadable, archived or present, and
         of a feed whose layout is valid."""
-        valid = self.layout_columns().select("feed").distinct()
-        return self.loadable().filter(F.col("kind") == "fixed").join(valid, "feed", "left_semi")
+        valid = sorted(self.compiled_layouts)
+        fixed = self.loadable().filter(F.col("kind") == "fixed")
+        return fixed.filter(F.col("feed").isin(valid)) if valid else fixed.filter(F.lit(False))
 
     # -------------------------------------------------------------- delimited
 

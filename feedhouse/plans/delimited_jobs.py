@@ -225,12 +225,17 @@ def incoming_records(ctx: FeedContext, file_id: int) -> DataFrame:
     """One file's typed records, ``file_id, line_no`` and the target columns."""
     files = ctx.loadable_delimited().filter(F.col("file_id") == F.lit(file_id))
     lines_of_file = ctx.tables.delimited_lines.filter(F.col("file_id") == F.lit(file_id))
-    headers = dl.header_check(lines_of_file, files, ctx.mapping)
-    bad = headers.filter(~F.col("ok")).select("n_columns", "missing").first()
-    if bad is not None:
-        if bad["n_columns"] not in ctx.mapping.allowed_widths:
-            raise ValueError(f"Unexpected column count: {bad['n_columns']}")
-        raise ValueError(f"Missing column: {bad['missing'][0]}")
+    checked = dl.header_check(lines_of_file, files, ctx.mapping)
+    rows = checked.collect()
+    if not rows:
+        raise ValueError(f"file {file_id} is not a loadable delimited file")
+    head = rows[0]
+    if not head["ok"]:
+        if head["n_columns"] not in ctx.mapping.allowed_widths:
+            raise ValueError(f"Unexpected column count: {head['n_columns']}")
+        raise ValueError(f"Missing column: {head['missing'][0]}")
+    # The one header row is kept as it was read, so the file is checked once.
+    headers = ctx.spark.createDataFrame(rows, checked.schema)
     return dl.typed_records(lines_of_file, headers, ctx.mapping)
 
 

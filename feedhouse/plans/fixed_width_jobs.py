@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.operators import landing as ld
+from feedhouse.operators import layout as layout_ops
 from feedhouse.operators.fixed_width import parse_fixed_width, parse_long
 from feedhouse.operators.joins import broadcast_if_small
 from feedhouse.operators.layout import compile_layout
@@ -15,8 +16,9 @@ from feedhouse.sinks.warehouse import Warehouse
 
 
 def layout_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Each valid layout's ordered output columns."""
-    return FeedContext(spark, root).layout_columns()
+    """Each valid layout's ordered output columns, computed with DataFrame
+    operations over the layout table."""
+    return layout_ops.layout_columns(FeedContext(spark, root).tables.layout_fields)
 
 
 def layout_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +38,8 @@ def reparse_fixed_width_history(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_columns(ctx: FeedContext, feed: str) -> list[tuple[str, int, int]]:
     """A feed's compiled layout; raises for an empty or invalid one."""
+    if feed in ctx.compiled_layouts:
+        return ctx.compiled_layouts[feed]
     rows = ctx.tables.layout_fields.filter(F.col("feed") == feed).select("Field_Name", "Start", "End").collect()
     return compile_layout(rows)
 

@@ -85,3 +85,18 @@ def test_render_then_parse_round_trip(spark, records):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, value string")
     out = parse_fixed_width(df, [("a", 1, 6), ("b", 7, 12), ("c", 13, 18)], keep=("i",)).orderBy("i").collect()
     assert [(r.a, r.b, r.c) for r in out] == [tuple(v.strip(" ") for v in rec) for rec in records]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_compiled_layouts_equal_dataframe_layouts(spark, folder):
+    import os
+
+    from feedhouse.plans.context import FeedContext
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(root):
+        pytest.skip("folder not present")
+    ctx = FeedContext(spark, root)
+    compiled = sorted(tuple(r) for r in ctx.layout_columns().collect())
+    frame = sorted(tuple(r) for r in layout_columns(ctx.tables.layout_fields).collect())
+    assert compiled == frame
