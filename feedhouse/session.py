@@ -32,3 +32,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/feedhouse/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))

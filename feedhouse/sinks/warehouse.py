@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from feedhouse.functions.periods import month_key
 from feedhouse.operators.audit import AUDIT_SCHEMA
 from feedhouse.operators.periods import align_by_position
+from feedhouse.session import path_exists
 
 ARCHIVE_SCHEMA = "file_id bigint, feed string, path string, archived_at timestamp"
 PERIOD = "period"
@@ -73,10 +74,7 @@ class Warehouse:
 
     def exists(self, path: str) -> bool:
         """Whether a table folder exists, asked of the cluster's file system."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(conf).exists(p))
+        return path_exists(self.spark, path)
 
     def _read(self, path: str, schema: str | StructType) -> DataFrame:
         """A table, or an empty one with ``schema`` if it was never written."""
