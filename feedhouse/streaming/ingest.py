@@ -44,17 +44,19 @@ def ingest_notices(
     landed file at a time in arrival order.  ``load`` records success (archive
     and audit) itself; a load that raises leaves its file in landing, and the
     stream goes on with the next file."""
-    archived_before = {int(r[0]) for r in wh.archived().select("file_id").distinct().collect()}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch holds the notices of one notice file: a handful of rows.
-        for row in batch.orderBy(*ARRIVAL_ORDER).collect():
+        notices = batch.orderBy(*ARRIVAL_ORDER).collect()
+        ids = spark.createDataFrame([(int(r["file_id"]),) for r in notices], "file_id bigint")
+        done = {int(r[0]) for r in wh.archived().join(ids, "file_id", "left_semi").select("file_id").collect()}
+        for row in notices:
             fid = int(row["file_id"])
-            if fid in archived_before:
+            if fid in done:
                 continue
             try:
                 load(fid, row["feed"])
-                archived_before.add(fid)
+                done.add(fid)
             except Exception:  # the loader logged the failure; keep going
                 continue
 
@@ -83,10 +85,27 @@ def requeue_failed(spark: SparkSession, wh: Warehouse, files: DataFrame, notices
         .filter(F.col("archived_at").isNull())
         .select("file_id", "feed", "path", "size_bytes", "landed_at")
     )
-    n = retry.count()
-    if n:
-        retry.coalesce(1).write.mode("append").json(f"{notices_dir.rstrip('/')}/retry-{uuid.uuid4().hex[:12]}")
-    return n
+    rows = retry.orderBy(*ARRIVAL_ORDER).collect()
+    if rows:
+        # One new notice file directly in the notice folder, where the stream
+        # looks; the files it names are the failed ones still waiting.
+        tag = uuid.uuid4().hex[:12]
+        tmp = f"{notices_dir.rstrip('/')}/_retry-{tag}"
+        spark.createDataFrame(rows, retry.schema).coalesce(1).write.json(tmp)
+        _publish_single_file(spark, tmp, f"{notices_dir.rstrip('/')}/retry-{tag}.json")
+    return len(rows)
+
+
+def _publish_single_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the one data file Spark wrote into ``folder`` to ``target``, then drop
+    the folder (both were made by this call)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src_dir = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = src_dir.getFileSystem(conf)
+    parts = [st.getPath() for st in fs.listStatus(src_dir) if st.getPath().getName().startswith("part-")]
+    fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target))
+    fs.delete(src_dir, True)
 
 
 def ingest_files_once(

@@ -60,3 +60,41 @@ def test_arrivals_keep_late_and_repeated_rows(spark, workdir, sf0001):
     exp = listing.assign(day=listing.landed_at.dt.date)  # the session time zone is UTC
     want = exp.groupby(["feed", "day"]).agg(n=("file_id", "nunique"), b=("size_bytes", "sum")).reset_index()
     assert bag(got) == bag(want.itertuples(index=False))
+
+
+def test_failed_file_is_retried_on_the_next_run(spark, workdir):
+    from feedhouse.sinks.warehouse import Warehouse
+    from feedhouse.streaming.ingest import ingest_notices, requeue_failed
+
+    nd = f"{workdir}/notices"
+    os.makedirs(nd)
+    for i in range(3):
+        p = f"{nd}/n-{i}.json"
+        with open(p, "w") as fh:
+            fh.write(json.dumps({"file_id": i, "feed": "f", "path": f"landing/f/{i}.txt", "size_bytes": 1,
+                                 "landed_at": f"2024-01-0{i + 1}T00:00:00"}) + "\n")
+        os.utime(p, (1_600_000_000 + i, 1_600_000_000 + i))
+    wh = Warehouse(spark, f"{workdir}/wh")
+    calls = []
+
+    def load(fid, feed):
+        calls.append(fid)
+        path = f"landing/f/{fid}.txt"
+        if fid == 1 and calls.count(1) == 1:
+            wh.append_audit([(feed, path, "failed", "first attempt fails", None)])
+            raise ValueError("first attempt fails")
+        wh.record_archive([(fid, feed, path)])
+        wh.append_audit([(feed, path, "success", "ok", 1)])
+
+    ingest_notices(spark, nd, wh, "t", load)
+    assert calls == [0, 1, 2]
+    listing = spark.createDataFrame(
+        [(i, "f", f"landing/f/{i}.txt", 1, None, None) for i in range(3)], LISTING_SCHEMA
+    )
+    assert requeue_failed(spark, wh, listing, nd) == 1
+    ingest_notices(spark, nd, wh, "t", load)
+    assert calls == [0, 1, 2, 1]
+    assert requeue_failed(spark, wh, listing, nd) == 0
+    ingest_notices(spark, nd, wh, "t", load)
+    assert calls == [0, 1, 2, 1]
+    assert sorted(r.file_id for r in wh.archived().collect()) == [0, 1, 2]
