@@ -297,6 +297,8 @@ def lenient_fee_sql(f: str) -> str:
     )
 
 
+# The transaction feed's source headers and the stored columns they fill, in
+# stored-column order (the same pairs column_mappings holds), for the SQL below.
 _TARGETS = [
     ("CLUB NAME", "ClubName"), ("CLUB NO", "ClubNo"), ("CLUB REGION", "RegionNo"), ("GROUP", "GroupCode"),
     ("SUB GROUP", "SubGroupCode"), ("AGENT", "AgentType"), ("CAMPAIGN", "CampaignCode"),

@@ -9,6 +9,8 @@ import pytest
 from feedhouse.operators.delimited import Mapping, MappingColumn, header_check, typed_records
 from feedhouse.plans.file_loads import typed_delimited_file
 
+# The transaction feed's source headers and, below, the stored columns they fill,
+# both in stored-column order.
 HEADERS = [
     "CLUB NAME", "CLUB NO", "CLUB REGION", "GROUP", "SUB GROUP", "AGENT", "CAMPAIGN", "CAMPAIGN TYPE", "TRAN DATE",
     "ADMIN FEE", "PRIMARY", "ADULT", "DEPENDENT", "IND PLUS", "FAM PLUS", "IND-PREMIER", "FAM PREMIER", "RV/CYL", "A/R",
