@@ -122,3 +122,46 @@ SELECT m.table_name, m.file, m.logged_at, m.n_rows, m.file_id,
 FROM m LEFT JOIN fx ON fx.file_id = m.file_id LEFT JOIN dl ON dl.file_id = m.file_id
 WHERE m.rk = 1
 """
+
+
+def load_retry_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Files still in landing whose latest load attempt failed: the list a retry
+    run works from, with attempts so far and the reason line of the last one.
+
+    A file's attempts are the distinct audit rows naming its path, logged at or
+    after it landed.  Ties on time are broken towards 'failed', then the
+    smallest reason."""
+    ctx = FeedContext(spark, root)
+    present = ctx.files.filter(F.col("archived_at").isNull()).select("file_id", "feed", "path", "landed_at")
+    audit = ctx.tables.load_audit.select("file", "status", "message", "logged_at").distinct()
+    reason = au.first_line(F.col("message"))
+    hits = present.join(audit, (F.col("file") == F.col("path")) & (F.col("logged_at") >= F.col("landed_at")))
+    order = F.struct(
+        -F.unix_micros("logged_at"), F.when(F.col("status") == "failed", 0).otherwise(1), reason
+    )
+    per = hits.groupBy("file_id", "feed", "path", "landed_at").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.sum(F.when(F.col("status") == "failed", 1).otherwise(0)).cast("bigint").alias("n_failures"),
+        F.min("logged_at").alias("first_attempt_at"),
+        F.max("logged_at").alias("last_attempt_at"),
+        F.min_by(F.struct(F.col("status").alias("s"), reason.alias("r")), order).alias("last"),
+    )
+    return per.filter(F.col("last.s") == "failed").select(
+        "file_id", "feed", "path", "landed_at", "n_attempts", "n_failures", "first_attempt_at", "last_attempt_at",
+        F.col("last.r").alias("last_reason"),
+    )
+
+
+LOAD_RETRY_BACKLOG_SQL = """
+WITH p AS (SELECT file_id, feed, path, landed_at FROM feed_files WHERE archived_at IS NULL),
+a AS (SELECT DISTINCT file, status, message, logged_at FROM load_audit),
+h AS (SELECT p.*, a.status, regexp_extract(a.message, '^[^\\r\\n]*') AS reason, a.logged_at
+      FROM p JOIN a ON a.file = p.path AND a.logged_at >= p.landed_at),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY logged_at DESC,
+                                   CASE WHEN status = 'failed' THEN 0 ELSE 1 END, reason) AS rk FROM h),
+g AS (SELECT file_id, feed, path, landed_at, count(*) AS n_attempts,
+             sum(CASE WHEN status = 'failed' THEN 1 ELSE 0 END)::BIGINT AS n_failures,
+             min(logged_at) AS first_attempt_at, max(logged_at) AS last_attempt_at
+      FROM h GROUP BY 1, 2, 3, 4)
+SELECT g.*, r.reason AS last_reason FROM g JOIN r ON r.file_id = g.file_id AND r.rk = 1 WHERE r.status = 'failed'
+"""

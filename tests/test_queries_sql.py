@@ -31,6 +31,7 @@ CASES = {
     "audit_daily_status": (au.audit_daily_status, au.AUDIT_DAILY_STATUS_SQL),
     "stale_feeds": (au.stale_feeds, au.STALE_FEEDS_SQL),
     "load_reconciliation": (au.load_reconciliation, au.LOAD_RECONCILIATION_SQL),
+    "load_retry_backlog": (au.load_retry_backlog, au.LOAD_RETRY_BACKLOG_SQL),
     "layout_columns": (fw.layout_columns, fw.LAYOUT_COLUMNS_SQL),
     "layout_validation": (fw.layout_validation, fw.LAYOUT_VALIDATION_SQL),
     "reparse_fixed_width_history": (fw.reparse_fixed_width_history, fw.REPARSE_FIXED_WIDTH_HISTORY_SQL),
