@@ -30,9 +30,9 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float]
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their exact share.
     NULL is a key of its own.  The per-key counts are combined map-side; the
-    total is the sum of those counts (one number, read once)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).cache()
-    total = counts.agg(F.sum("n")).first()[0] or 0
+    total is a row count, which a Parquet scan answers without reading columns."""
+    total = df.count()
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     if total == 0:
         return counts.select(key, F.lit(0.0).alias("share_est")).filter(F.lit(False))
     shares = counts.select(key, (F.col("n") / F.lit(float(total))).alias("share_est"))
