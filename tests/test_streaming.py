@@ -22,7 +22,7 @@ def notices(files, d, start=0):
         p = os.path.join(d, f"n-{i:05d}.json")
         with open(p, "w") as fh:
             fh.write(json.dumps({"file_id": r.file_id, "feed": r.feed, "path": r.path, "size_bytes": r.size_bytes,
-                                 "landed_at": r.landed_at.isoformat()}) + "\n")
+                                 "landed_at": r.landed_at.astimezone(dt.timezone.utc).isoformat()}) + "\n")
         os.utime(p, (1_600_000_000 + i, 1_600_000_000 + i))
     return len(rows)
 
