@@ -34,14 +34,10 @@ def stale_feeds(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
     return au.stale(ctx.files, ctx.tables.load_audit, as_of, days)
 
 
-def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Each successful load's logged row count against the rows its file holds.
-
-    An audit row is matched to the file with its path that landed last at or
-    before the log time; a fixed-width file holds one row per line, a delimited
-    file one per line after its header.
-    """
-    ctx = FeedContext(spark, root)
+def matched_successes(ctx: FeedContext) -> DataFrame:
+    """Distinct successful audit rows with a file, each matched to the landed
+    file with that path that landed last at or before the log time (ties: the
+    largest file id); ``file_id`` and ``feed`` are NULL without a match."""
     audit = (
         ctx.tables.load_audit.filter((F.col("status") == "success") & F.col("file").isNotNull())
         .select("table_name", "file", "logged_at", "n_rows")
@@ -54,7 +50,18 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("table_name", "file", "logged_at", "n_rows").orderBy(
         F.col("landed_at").desc_nulls_last(), F.col("file_id").desc_nulls_last()
     )
-    picked = matched.withColumn("rn", F.row_number().over(w)).filter("rn = 1").drop("rn")
+    return matched.withColumn("rn", F.row_number().over(w)).filter("rn = 1").drop("rn")
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each successful load's logged row count against the rows its file holds.
+
+    An audit row is matched to the file with its path that landed last at or
+    before the log time; a fixed-width file holds one row per line, a delimited
+    file one per line after its header.
+    """
+    ctx = FeedContext(spark, root)
+    picked = matched_successes(ctx)
     fixed_counts = ctx.tables.fixed_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_fixed"))
     delim_counts = (
         ctx.tables.delimited_lines.filter(F.col("line_no") > 1)
