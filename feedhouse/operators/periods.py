@@ -93,7 +93,7 @@ def rows_outside_periods(
 
 def align_by_position(incoming: DataFrame, like: DataFrame) -> DataFrame:
     """Rename ``incoming``'s columns to ``like``'s by position, after checking that
-    arity and types agree (the contract of an insert by position)."""
+    arity and types agree (what an insert by position requires)."""
     a, b = incoming.schema.fields, like.schema.fields
     if len(a) != len(b):
         raise ValueError(f"Column count differs: {len(a)} incoming, {len(b)} stored")
