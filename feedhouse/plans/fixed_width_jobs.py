@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from feedhouse.plans.context import FeedContext
 from feedhouse.session import new_run_dir
 from feedhouse.sinks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def layout_columns(spark: SparkSession, root: str) -> DataFrame:
     """Each valid layout's ordered output columns, computed with DataFrame
@@ -67,14 +71,17 @@ def full_refresh(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int) -> Da
     """
     path = ctx.files.filter(F.col("file_id") == F.lit(file_id)).select("path").first()
     path = path[0] if path else None
+    log.info("full refresh of %s from %s", feed, path)
     try:
         parsed = parse_file(ctx, feed, file_id)
         n = wh.replace_table(parsed, feed)
     except Exception as exc:
+        log.warning("full refresh of %s from %s failed: %s", feed, path, exc)
         wh.append_audit([(feed, path, "failed", f"Job failed: {exc}", None)])
         raise
     wh.record_archive([(file_id, feed, path)])
     wh.append_audit([(feed, path, "success", "load completed", n)])
+    log.info("full refresh of %s loaded %d rows", feed, n)
     return wh.read_table(feed)
 
 
