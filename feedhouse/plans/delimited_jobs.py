@@ -221,8 +221,10 @@ def first_waiting_file(ctx: FeedContext) -> int:
     return int(row[0])
 
 
-def incoming_records(ctx: FeedContext, file_id: int) -> DataFrame:
-    """One file's typed records, ``file_id, line_no`` and the target columns."""
+def incoming_records(ctx: FeedContext, file_id: int, strict: bool = False) -> DataFrame:
+    """One file's typed records, ``file_id, line_no`` and the target columns.
+    With ``strict`` the first cell that does not parse raises when the records
+    are computed."""
     files = ctx.loadable_delimited().filter(F.col("file_id") == F.lit(file_id))
     lines_of_file = ctx.tables.delimited_lines.filter(F.col("file_id") == F.lit(file_id))
     checked = dl.header_check(lines_of_file, files, ctx.mapping)
@@ -236,7 +238,7 @@ def incoming_records(ctx: FeedContext, file_id: int) -> DataFrame:
         raise ValueError(f"Missing column: {head['missing'][0]}")
     # The one header row is kept as it was read, so the file is checked once.
     headers = ctx.spark.createDataFrame(rows, checked.schema)
-    return dl.typed_records(lines_of_file, headers, ctx.mapping)
+    return dl.typed_records(lines_of_file, headers, ctx.mapping, strict=strict)
 
 
 def stage_incoming(ctx: FeedContext, wh: Warehouse, target: str, file_id: int) -> tuple[DataFrame, int]:

@@ -129,3 +129,21 @@ def test_fixed_width_stream_restart(spark, workdir, sf0001):
     assert bag(got) == bag(sql_rows(sf0001, INGEST_FIXED_WIDTH_STREAM_SQL))
     audit = Warehouse(spark, wdir).audit()
     assert audit.filter(F.col("status") == "success").count() == Warehouse(spark, wdir).archived().count()
+
+
+def test_strict_restatement_fails_and_keeps_the_table(spark, workdir, sf0001):
+    from feedhouse.plans.delimited_jobs import strict_cast_violations
+
+    ctx = FeedContext(spark, sf0001)
+    fid = first_waiting_file(ctx)
+    bad = strict_cast_violations(spark, sf0001).filter(F.col("file_id") == fid).count()
+    wh = Warehouse(spark, workdir)
+    rj.ensure_base(ctx, wh)
+    before = wh.read_restated("base_transactions", ctx.tables.base_transactions.schema).count()
+    if bad == 0:
+        rj.restate_from_file(ctx, wh, fid, strict=True)
+        return
+    with pytest.raises(Exception, match="not a"):
+        rj.restate_from_file(ctx, wh, fid, strict=True)
+    assert wh.read_restated("base_transactions", ctx.tables.base_transactions.schema).count() == before
+    assert [r.status for r in wh.audit().collect()] == ["failed"]
