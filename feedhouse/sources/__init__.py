@@ -1,11 +1,19 @@
 """Readers: text, layout and delimited files, landed-file manifests and the
 landing-zone tables."""
 
-from feedhouse.sources.files import file_manifest, scan_delimited, scan_layout, scan_table, scan_text
+from feedhouse.sources.files import (
+    file_manifest,
+    listing_from_folder,
+    scan_delimited,
+    scan_layout,
+    scan_table,
+    scan_text,
+)
 from feedhouse.sources.tables import LandingTables, read_table
 
 __all__ = [
     "file_manifest",
+    "listing_from_folder",
     "scan_delimited",
     "scan_layout",
     "scan_table",

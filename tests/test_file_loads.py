@@ -132,3 +132,22 @@ def test_append_by_position(spark, workdir):
         wh.append_by_position(spark.createDataFrame([(3,)], "id int"), "t")
     with pytest.raises(ValueError, match="Type differs"):
         wh.append_by_position(spark.createDataFrame([("3", "z")], "id string, s string"), "t")
+
+
+def test_listing_from_folder_feeds_the_landing_rules(spark, workdir):
+    from feedhouse.operators import landing as ld
+    from feedhouse.sources.files import listing_from_folder
+
+    root = f"{workdir}/landing"
+    write(f"{root}/roster/one.txt", ["x"])
+    write(f"{root}/roster/old/two.TXT", ["x"])
+    write(f"{root}/tx/A.K5520D00", ["h", "r"])
+    write(f"{root}/tx/b.csv", ["h"])
+    listing = listing_from_folder(spark, root)
+    rules = ld.FeedRules(delimited_feeds=("tx",))
+    ready = {r.feed: (r.n_files, r.ready) for r in ld.readiness(listing, rules).collect()}
+    assert ready == {"roster": (2, False), "tx": (1, True)}
+    ignored = {r.path: r.reason for r in ld.ignored_files(listing, rules).collect()}
+    assert ignored == {"landing/tx/b.csv": "suffix"}
+    sizes = {r.path: r.size_bytes for r in listing.collect()}
+    assert sizes["landing/tx/A.K5520D00"] == 4
