@@ -136,12 +136,10 @@ def listing_at(files: DataFrame, at) -> DataFrame:
     ).select("file_id", "feed", "path", "size_bytes", "landed_at")
 
 
-def arrival_rank(partition_by: str | None = "feed") -> Column:
-    """Row number in arrival order (1 = first arrived)."""
-    w = Window.orderBy(*ARRIVAL_ORDER) if partition_by is None else Window.partitionBy(partition_by).orderBy(
-        *ARRIVAL_ORDER
-    )
-    return F.row_number().over(w)
+def arrival_rank(partition_by: str = "feed") -> Column:
+    """Row number in arrival order within each ``partition_by`` group (1 = first
+    arrived)."""
+    return F.row_number().over(Window.partitionBy(partition_by).orderBy(*ARRIVAL_ORDER))
 
 
 def reused_paths(files: DataFrame) -> DataFrame:
