@@ -96,3 +96,14 @@ def test_replay_equals_sequential(spark):
     for fid in (1, 2, 3):
         seq = restate_periods(seq, recs.filter(F.col("file_id") == fid).select("id", "d", "amt"), "d")
     assert ids(got) == ids(seq)
+
+
+def test_in_and_outside_split_the_base_exactly(spark, sf0001):
+    from feedhouse.plans import restatement_jobs as rj
+    from tests.support import bag
+
+    inside = rj.rows_in_periods(spark, sf0001).collect()
+    outside = rj.rows_outside_periods(spark, sf0001).collect()
+    base = spark.read.parquet(f"{sf0001}/base_transactions.parquet").collect()
+    assert bag(inside) + bag(outside) == bag(base)
+    assert not (bag(inside) & bag(outside)) or all(r.TransactionDate is not None for r in inside)
