@@ -48,12 +48,17 @@ def feed_columns(ctx: FeedContext, feed: str) -> list[tuple[str, int, int]]:
     return compile_layout(rows)
 
 
-def last_loadable_file(ctx: FeedContext, feed: str) -> int:
+def last_loadable(ctx: FeedContext, feed: str) -> tuple[int, str]:
+    """``(file_id, path)`` of a feed's last loadable file in arrival order."""
     files = ctx.loadable().filter((F.col("feed") == feed) & (F.col("kind") == "fixed"))
-    row = files.orderBy(*[F.col(c).desc() for c in ld.ARRIVAL_ORDER]).select("file_id").first()
+    row = files.orderBy(*[F.col(c).desc() for c in ld.ARRIVAL_ORDER]).select("file_id", "path").first()
     if row is None:
         raise ValueError(f"no loadable file for feed {feed}")
-    return int(row[0])
+    return int(row[0]), row[1]
+
+
+def last_loadable_file(ctx: FeedContext, feed: str) -> int:
+    return last_loadable(ctx, feed)[0]
 
 
 def parse_file(ctx: FeedContext, feed: str, file_id: int) -> DataFrame:
@@ -63,14 +68,15 @@ def parse_file(ctx: FeedContext, feed: str, file_id: int) -> DataFrame:
     return parse_fixed_width(lines, cols)
 
 
-def full_refresh(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int) -> DataFrame:
+def full_refresh(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int, path: str | None = None) -> DataFrame:
     """Load one file into its feed's table, replacing the table's rows and schema.
 
     The layout is checked first; the parse is staged before the table changes; an
     audit row is appended either way and the file is archived only on success.
     """
-    path = ctx.files.filter(F.col("file_id") == F.lit(file_id)).select("path").first()
-    path = path[0] if path else None
+    if path is None:
+        found = ctx.files.filter(F.col("file_id") == F.lit(file_id)).select("path").first()
+        path = found[0] if found else None
     log.info("full refresh of %s from %s", feed, path)
     try:
         parsed = parse_file(ctx, feed, file_id)
@@ -92,8 +98,10 @@ def fixed_width_full_refresh(
     arrival order); returns the table as stored."""
     ctx = FeedContext(spark, root)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "full-refresh"))
-    fid = file_id if file_id is not None else last_loadable_file(ctx, feed)
-    return full_refresh(ctx, wh, feed, fid)
+    if file_id is None:
+        fid, path = last_loadable(ctx, feed)
+        return full_refresh(ctx, wh, feed, fid, path)
+    return full_refresh(ctx, wh, feed, file_id)
 
 
 def parse_agent_roster(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -57,7 +57,7 @@ def run_all_feeds(ctx: FeedContext, wh: Warehouse) -> NightlyRun:
                 failed = True
                 continue
             try:
-                full_refresh(ctx, wh, feed, eligible[r["path"]])
+                full_refresh(ctx, wh, feed, eligible[r["path"]], r["path"])
             except Exception:
                 failed = True
     return NightlyRun(audit=wh.audit(), failed=failed)
