@@ -35,3 +35,12 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(params=["true", "false"])
+def ansi(spark, request):
+    """Runs a test with ANSI mode on and off, restoring the setting after."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", before)

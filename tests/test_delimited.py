@@ -66,7 +66,7 @@ def write(workdir, name, lines):
         (",".join(" " + h + " " for h in HEADERS), ROWS),
     ],
 )
-def test_file_mapping(spark, workdir, header, rows):
+def test_file_mapping(spark, workdir, header, rows, ansi):
     path = write(workdir, "feed.K5520D00", [header] + rows)
     out = typed_delimited_file(spark, path, mapping())
     assert out.columns == TARGETS + ["Extract_T"]

@@ -47,17 +47,13 @@ FEES = [
 ]
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
 def test_lenient_date(spark, ansi):
-    spark.conf.set("spark.sql.ansi.enabled", ansi)
     df = spark.createDataFrame([(r,) for r, _ in DATES], "raw string")
     got = dict(df.select("raw", lenient_date("raw").alias("d")).collect())
     assert got == dict(DATES)
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
 def test_lenient_decimal(spark, ansi):
-    spark.conf.set("spark.sql.ansi.enabled", ansi)
     df = spark.createDataFrame([(r,) for r, _ in FEES], "raw string")
     got = dict(df.select("raw", lenient_decimal("raw").alias("d")).collect())
     assert got == dict(FEES)
