@@ -17,4 +17,10 @@ Subpackages:
 * ``streaming`` - exactly-once ingestion of landed files and arrival monitoring.
 """
 
+import logging
+
 __version__ = "0.1.0"
+
+# Library convention: log through the "feedhouse" logger and leave handlers to
+# the application.
+logging.getLogger(__name__).addHandler(logging.NullHandler())
