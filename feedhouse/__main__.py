@@ -18,6 +18,7 @@ The Spark session comes from ``spark-submit`` or the environment; set
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--strict", action="store_true")
     r.add_argument("--reject-null-periods", action="store_true")
     args = p.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
     spark = _session()
     from feedhouse.sinks.warehouse import Warehouse
