@@ -57,6 +57,11 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return s
 
 
+def symbol_values(symbols: np.ndarray) -> np.ndarray:
+    """Values to hash: a random one for each byte; word hashes serve as they are."""
+    return BYTE_VALUES[symbols] if symbols.dtype == np.uint8 else symbols
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the spans ``[start, end)``; equal spans have equal hashes wherever
     they stand."""
@@ -64,8 +69,9 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and the offsets of its rows; NULL is empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """The bytes of a string (UTF-8) or binary column and the offsets of its rows; NULL is
+    empty."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     off = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     buf = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse.session import new_run_dir
 from feedhouse.sources.tables import read_table
 
-__all__ = ["keep", "read_table"]
+__all__ = ["broadcast_if_small", "keep", "read_table"]
+
+BROADCAST_BYTES = 16 << 20
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
@@ -17,3 +20,10 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(spark, name)}/{name}.parquet"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Marks a stored table for broadcasting if its files hold at most BROADCAST_BYTES;
+    a larger one is joined by a shuffle."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
