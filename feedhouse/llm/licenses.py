@@ -29,11 +29,9 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Every phrase and every rule needs one of these; texts without any are not looked at further
-HINTS = (
-    "licen[cs]e|spdx|apache|creative|clause|freebsd|cc0|gpl|unlicense|wtfpl|hereby|reserved|domain"
-    "|cc[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+by"
-)
+# Every phrase and every rule needs one of these or "cc by"; texts without any are not looked at further
+HINTS = ("licen", "spdx", "apache", "creative", "clause", "freebsd", "cc0", "gpl", "wtfpl", "hereby", "reserved", "domain")
+CC_BY = "cc[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+by"
 
 # Label, keyword, and the names of the licence as regular expressions over normalised text
 LICENSES = (
@@ -196,7 +194,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.array_remove(F.split(text, NOT_WORDS), "").alias("words"))
-    maybe = F.lower("text").rlike(HINTS)
+    low = F.lower("text")
+    maybe = reduce(Column.__or__, (F.contains(low, F.lit(h)) for h in HINTS)) | (F.contains(low, F.lit("cc")) & low.rlike(CC_BY))
     joined = F.translate(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")), UPPER, LOWER)
     docs = docs.select("id", F.size("words").cast("bigint").alias("n_words"), F.when(maybe, joined).alias("joined"))
     docs = docs.withColumn("words", F.split(F.trim("joined"), " ")).withColumn("found", detections(F.col("joined")))

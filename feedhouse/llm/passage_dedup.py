@@ -15,11 +15,11 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.hashing import prefix_sums, span_hashes, word_hashes, word_spans
-from feedhouse.llm.repeats import Windows, covered, numbered, repeated_windows, with_spans
+from feedhouse.llm.repeats import Windows, covered, cut_schema, numbered, repeated_windows, with_spans
 from feedhouse.llm.tables import read_table
 
 WIDTH = 20
@@ -86,9 +86,9 @@ def _cut(joined: bool):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, joined: bool = False, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, joined: bool = False, id_col: str = "doc_id", text_col: str = "text", row: Column | None = None
 ) -> DataFrame:
-    """One row per document: its id, ``kept`` (the text that remains), ``n_words`` and
+    """One row per document: its id (or ``row``, if given), ``kept`` (the text that remains), ``n_words`` and
     ``n_removed``.  A word goes if 20 consecutive words that cover it also start earlier: in a
     document with a smaller id, or further up in the same one.  ``joined`` writes the kept
     words with one space between them; otherwise the white space stays as it is.
@@ -97,13 +97,12 @@ def remove_repeated_passages(
     one another, and are cut at the places found in any of them.  A NULL id comes first.  A
     NULL text has no words and stays NULL, or is empty if ``joined``.
     """
-    docs = numbered(docs, id_col, text_col)
+    name = id_col if row is None else "row"
+    docs = numbered(docs, id_col, text_col, row)
     spans = repeated_windows(docs, _words, "u8", WIDTH, GRAM, stands_earlier, keep_first=True)
-    id_type = docs.schema["id"].dataType.simpleString()
-    cut = with_spans(docs, spans).select("id", "text", "spans").mapInArrow(
-        _cut(joined), f"row {id_type}, kept binary, n_words bigint, n_removed bigint"
-    )
-    return cut.select(F.col("row").alias(id_col), F.col("kept").cast("string").alias("kept"), "n_words", "n_removed")
+    cut = with_spans(docs, spans).select("row", "text", "spans")
+    cut = cut.mapInArrow(_cut(joined), cut_schema(docs, ("n_words", "n_removed")))
+    return cut.select(F.col("row").alias(name), F.col("kept").cast("string").alias("kept"), "n_words", "n_removed")
 
 
 def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from feedhouse.llm.hashing import mix, prefix_sums, row_numbers, row_slices, span_hashes, symbol_values, text_bytes
 from feedhouse.llm.tables import broadcast_if_small, keep
@@ -236,7 +237,17 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(spans), "doc", "left")
 
 
-def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, id, text)``, the text as bytes.  A NULL id comes first in the order."""
+def numbered(docs: DataFrame, id_col: str, text_col: str, row: Column | None = None) -> DataFrame:
+    """``(doc, row, text)``: a number that orders the documents, what to return for each (its
+    id unless given), and the text as bytes.  A NULL id comes first in the order."""
     number = F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID))
-    return docs.select(number.alias("doc"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    row = F.col(id_col) if row is None else row
+    return docs.select(number.alias("doc"), row.alias("row"), F.col(text_col).cast("binary").alias("text"))
+
+
+def cut_schema(docs: DataFrame, counts: tuple[str, ...]) -> StructType:
+    """``row`` as it is in numbered documents, ``kept`` and some counts."""
+    schema = StructType([docs.schema["row"]]).add("kept", BinaryType())
+    for name in counts:
+        schema = schema.add(name, LongType())
+    return schema

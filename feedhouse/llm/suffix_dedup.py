@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.hashing import BYTE_VALUES, prefix_sums, span_hashes
-from feedhouse.llm.repeats import Windows, covered, numbered, repeated_windows, with_spans
+from feedhouse.llm.repeats import Windows, covered, cut_schema, numbered, repeated_windows, with_spans
 from feedhouse.llm.tables import read_table
 
 WIDTH = 200
@@ -127,7 +127,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = zip(*rows) if rows else [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
-            ["id", "kept", "n_bytes", "n_removed", "n_spans"],
+            ["row", "kept", "n_bytes", "n_removed", "n_spans"],
         )
 
 
@@ -141,11 +141,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     docs = numbered(docs, id_col, text_col)
     spans = repeated_windows(docs, _bytes, "u1", WIDTH, GRAM, occurs_again, keep_first=False)
-    id_type = docs.schema["id"].dataType.simpleString()
-    cut = with_spans(docs, spans).select("id", "text", "spans").mapInArrow(
-        _cut, f"id {id_type}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
-    )
-    return cut.withColumnRenamed("id", id_col)
+    schema = cut_schema(docs, ("n_bytes", "n_removed", "n_spans"))
+    cut = with_spans(docs, spans).select("row", "text", "spans").mapInArrow(_cut, schema)
+    return cut.withColumnRenamed("row", id_col)
 
 
 def document_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
