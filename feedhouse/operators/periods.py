@@ -13,7 +13,7 @@ semi or anti join against the broadcast months.
 
 from __future__ import annotations
 
-from datetime import date
+from calendar import monthrange
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +55,10 @@ def in_months(date_col: str, months: list[str]) -> Column:
     c = F.col(date_col)
     cond = None
     for m in months:
-        y, mo = int(m[:4]), int(m[4:6])
-        start = date(y, mo, 1)
-        end = date(y + (mo == 12), mo % 12 + 1, 1)
-        term = (c >= F.lit(start)) & (c < F.lit(end))
+        year, month = m[:4], m[4:6]
+        days = (f"{year}-{month}-{day:02}" for day in (1, monthrange(int(year), int(month))[1]))
+        first, last = (F.lit(day).cast("date") for day in days)
+        term = (c >= first) & (c <= last)
         cond = term if cond is None else cond | term
     return cond
 

@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from feedhouse.functions.periods import month_key
 from feedhouse.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from feedhouse.plans.context import FeedContext
+from feedhouse.sinks.warehouse import Warehouse
 
 DATE = "TransactionDate"
 
 
-def _base(spark: SparkSession, root: str) -> DataFrame:
-    return FeedContext(spark, root).tables.base_transactions
+def _base(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The stored transactions: as restated in ``warehouse``, when it holds them."""
+    base = FeedContext(spark, root).tables.base_transactions
+    if warehouse and (wh := Warehouse(spark, warehouse)).has_table("base_transactions"):
+        return wh.read_restated("base_transactions", base.schema)
+    return base
 
 
 def _fee_total():
     return F.sum("AdminFee").cast("decimal(28,2)").alias("fee_total")
 
 
-def club_month_fees(spark: SparkSession, root: str) -> DataFrame:
+def club_month_fees(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per club and month: rows, fee total, distinct members, NEW and CANCEL rows."""
-    base = _base(spark, root).filter(F.col(DATE).isNotNull())
+    base = _base(spark, root, warehouse).filter(F.col(DATE).isNotNull())
     return base.groupBy("ClubNo", month_key(DATE).alias("period")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         _fee_total(),
@@ -32,17 +37,17 @@ def club_month_fees(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def base_month_counts(spark: SparkSession, root: str) -> DataFrame:
+def base_month_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per month (and one NULL-period row): rows, fee total and distinct members."""
-    return _base(spark, root).groupBy(month_key(DATE).alias("period")).agg(
+    return _base(spark, root, warehouse).groupBy(month_key(DATE).alias("period")).agg(
         F.count(F.lit(1)).alias("n_rows"), _fee_total(), F.count_distinct("MemberNo").alias("n_members")
     )
 
 
-def member_fee_totals(spark: SparkSession, root: str) -> DataFrame:
+def member_fee_totals(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per member over the whole history: rows, first and last date, fee total and
     distinct clubs."""
-    base = _base(spark, root).filter(F.col("MemberNo").isNotNull())
+    base = _base(spark, root, warehouse).filter(F.col("MemberNo").isNotNull())
     return base.groupBy("MemberNo").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(DATE).alias("first_date"),
@@ -52,10 +57,10 @@ def member_fee_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def base_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+def base_exact_duplicates(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rows stored more than once (all columns equal, NULL equal to NULL), with the
     number of copies."""
-    base = _base(spark, root)
+    base = _base(spark, root, warehouse)
     return (
         base.groupBy(*base.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -63,15 +68,15 @@ def base_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_members_by_month(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_members_by_month(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Estimated distinct members per month (within a few percent)."""
-    base = _base(spark, root).filter(F.col(DATE).isNotNull()).withColumn("period", month_key(DATE))
+    base = _base(spark, root, warehouse).filter(F.col(DATE).isNotNull()).withColumn("period", month_key(DATE))
     return approx_distinct(base, ["period"], "MemberNo").withColumnRenamed("estimate", "members_est")
 
 
-def approx_fee_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_fee_quantiles(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per month: fee count and the estimated median, 90th and 99th percentile."""
-    base = _base(spark, root).filter(F.col(DATE).isNotNull() & F.col("AdminFee").isNotNull())
+    base = _base(spark, root, warehouse).filter(F.col(DATE).isNotNull() & F.col("AdminFee").isNotNull())
     q = approx_quantiles(base.withColumn("period", month_key(DATE)), ["period"], "AdminFee", [0.5, 0.9, 0.99])
     return q.select(
         "period",
@@ -82,10 +87,10 @@ def approx_fee_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def club_heavy_hitters(spark: SparkSession, root: str, min_share: float = 0.05) -> DataFrame:
+def club_heavy_hitters(spark: SparkSession, root: str, min_share: float = 0.05, warehouse: str | None = None) -> DataFrame:
     """Clubs holding a large share of all stored rows (the keys that skew every
     per-club job)."""
-    return heavy_hitters(_base(spark, root), "ClubNo", min_share)
+    return heavy_hitters(_base(spark, root, warehouse), "ClubNo", min_share)
 
 
 # DuckDB statements of what the reports return, used to check them.
@@ -114,11 +119,11 @@ SELECT *, count(*) AS copies FROM base_transactions GROUP BY ALL HAVING count(*)
 """
 
 
-def member_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+def member_activity_by_month(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per member and month of the stored table: transactions, fee total, and
     NEW and CANCEL transactions, the input of churn dashboards.  Rows without a
     member or a date are left out."""
-    base = _base(spark, root).filter(F.col("MemberNo").isNotNull() & F.col(DATE).isNotNull())
+    base = _base(spark, root, warehouse).filter(F.col("MemberNo").isNotNull() & F.col(DATE).isNotNull())
     return base.groupBy("MemberNo", month_key(DATE).alias("period")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         _fee_total(),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedhouse.operators import delimited as dl
 from feedhouse.operators import landing as ld
 from feedhouse.operators.layout import compile_layout, validate_layouts
+from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.tables import LandingTables
 
 
@@ -20,8 +21,11 @@ LAYOUT_COLUMNS_SCHEMA = "feed string, ordinal int, name string, start_pos int, e
 
 @dataclass
 class FeedContext:
+    """``warehouse``, when given, also tells which files earlier runs have loaded."""
+
     spark: SparkSession
     root: str
+    warehouse: Warehouse | None = None
 
     @cached_property
     def tables(self) -> LandingTables:
@@ -53,7 +57,13 @@ class FeedContext:
 
     @property
     def files(self) -> DataFrame:
-        return self.tables.feed_files
+        """Every landed file; one in the warehouse's archive log counts as archived."""
+        files = self.tables.feed_files
+        if self.warehouse is None:
+            return files
+        log = self.warehouse.archived().groupBy("file_id").agg(F.min("archived_at").alias("__retired"))
+        retired = {"archived_at": F.coalesce("archived_at", "__retired")}
+        return files.join(log, "file_id", "left").withColumns(retired).select(*files.columns)
 
     def eligible(self) -> DataFrame:
         return ld.eligible_files(self.files, self.rules)

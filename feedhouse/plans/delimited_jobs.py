@@ -242,8 +242,9 @@ def incoming_records(ctx: FeedContext, file_id: int, strict: bool = False) -> Da
 
 
 def stage_incoming(ctx: FeedContext, wh: Warehouse, target: str, file_id: int) -> tuple[DataFrame, int]:
-    """Check and type one file, then replace the target's staging table with its
-    rows and read them back."""
+    """Drop the target's staging table, check and type one file, then stage its rows
+    and read them back.  A file that fails its check leaves no staging table."""
+    wh.set_aside(wh.staging(target))
     recs = incoming_records(ctx, file_id).drop("file_id", "line_no")
     return wh.stage(recs, target)
 

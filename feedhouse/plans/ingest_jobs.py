@@ -30,7 +30,7 @@ def ingest_landed_once(spark: SparkSession, root: str, notices_dir: str, warehou
         restate_from_file(ctx, wh, file_id, BASE_TABLE, load_id=str(file_id))
 
     ingest_notices(spark, notices_dir, wh, "delimited", load)
-    if not wh.exists(wh.table(BASE_TABLE)):
+    if not wh.has_table(BASE_TABLE):
         return ctx.tables.base_transactions
     return wh.read_restated(BASE_TABLE, ctx.tables.base_transactions.schema)
 

@@ -65,8 +65,8 @@ def run_all_feeds(ctx: FeedContext, wh: Warehouse) -> NightlyRun:
 
 def nightly_load_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Run every feed's load once and return the audit rows the run appended."""
-    ctx = FeedContext(spark, root)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "nightly"))
+    ctx = FeedContext(spark, root, wh)
     started = datetime.now(timezone.utc)
     run = run_all_feeds(ctx, wh)
     return run.audit.filter(F.col("logged_at") >= F.lit(started)).select(

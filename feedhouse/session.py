@@ -34,9 +34,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/feedhouse/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, creating the target's parent folder."""
+    p, fs = _hadoop_path(spark, source)
+    to, _ = _hadoop_path(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(p, to):
+        raise OSError(f"could not move {source} to {target}")

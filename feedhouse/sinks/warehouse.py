@@ -7,10 +7,14 @@ Layout under the root::
     quarantine/<name>/           records a load refused
     load_audit/                  one row per load attempt
     archive/                     one row per file retired from landing
+    replaced/<name>-<id>/        what a replaced table or dropped staging held
     checkpoints/<name>/          stream checkpoints
 
-Writes follow two rules.  A load evaluates its whole input into staging before
-the target changes, so bad input fails with the target untouched.  A month
+Writes follow three rules.  A load evaluates its whole input before the target
+changes, so bad input fails with the target untouched.  A whole table is written
+beside its target and moved into place once complete; an interrupted write leaves
+the old table, and a folder without Spark's commit marker is never taken for a
+table.  What was replaced is moved aside and never deleted here.  A month
 restatement is one dynamic partition overwrite, so the removed months and the
 inserted rows are a single write.  Neither gives snapshot isolation: run one
 writer per target.
@@ -29,7 +33,7 @@ from pyspark.sql.types import StructType
 from feedhouse.functions.periods import month_key
 from feedhouse.operators.audit import AUDIT_SCHEMA
 from feedhouse.operators.periods import align_by_position
-from feedhouse.session import path_exists
+from feedhouse.session import move_path, path_exists
 
 ARCHIVE_SCHEMA = "file_id bigint, feed string, path string, archived_at timestamp"
 PERIOD = "period"
@@ -76,6 +80,26 @@ class Warehouse:
         """Whether a table folder exists, asked of the cluster's file system."""
         return path_exists(self.spark, path)
 
+    def has_table(self, name: str) -> bool:
+        """Whether a complete table of that name is stored.  Finishes a replacement
+        that stopped between writing the new table and moving it into place."""
+        path = self.table(name)
+        if not self.exists(f"{path}/_SUCCESS") and self.exists(f"{self._incoming(name)}/_SUCCESS"):
+            self._put_in_place(name)
+        return self.exists(f"{path}/_SUCCESS")
+
+    def _incoming(self, name: str) -> str:
+        return f"{self.root}/incoming/{name}"
+
+    def set_aside(self, path: str) -> None:
+        """Move a table's folder out of the way, if there is one."""
+        if self.exists(path):
+            move_path(self.spark, path, f"{self.root}/replaced/{path.rsplit('/', 1)[-1]}-{uuid.uuid4().hex}")
+
+    def _put_in_place(self, name: str) -> None:
+        self.set_aside(self.table(name))
+        move_path(self.spark, self._incoming(name), self.table(name))
+
     def _read(self, path: str, schema: str | StructType) -> DataFrame:
         """A table, or an empty one with ``schema`` if it was never written."""
         if not self.exists(path):
@@ -83,6 +107,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(path)
 
     def read_table(self, name: str, schema: str | StructType | None = None) -> DataFrame:
+        self.has_table(name)
         if schema is None:
             return self.spark.read.parquet(self.table(name))
         return self._read(self.table(name), schema)
@@ -104,10 +129,12 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path), int(obs.get["n"])
 
     def replace_table(self, df: DataFrame, name: str) -> int:
-        """Replace a table's rows and schema with ``df``.  The rows are staged first,
-        so a failing input leaves the table as it was."""
+        """Replace a table's rows and schema with ``df``.  The rows are staged, then
+        written beside the table and moved into place, so neither a failing input
+        nor a failing write changes the table."""
         staged, n = self.stage(df, name)
-        staged.write.mode("overwrite").parquet(self.table(name))
+        staged.write.mode("overwrite").parquet(self._incoming(name))
+        self._put_in_place(name)
         return n
 
     def append_by_position(self, df: DataFrame, name: str) -> int:
@@ -143,7 +170,8 @@ class Warehouse:
         month is written by many tasks rather than one."""
         tag = NO_DATE + "initial"
         out = df.withColumn(PERIOD, F.coalesce(month_key(date_col), F.lit(tag)))
-        out.hint("rebalance", PERIOD).write.mode("overwrite").partitionBy(PERIOD).parquet(self.table(name))
+        out.hint("rebalance", PERIOD).write.mode("overwrite").partitionBy(PERIOD).parquet(self._incoming(name))
+        self._put_in_place(name)
 
     def read_restated(self, name: str, schema: StructType) -> DataFrame:
         """The restated table with its stored schema; the period column is hidden."""
