@@ -198,7 +198,9 @@ def repeated_windows(
     runs = docs.select("doc", "text").mapInArrow(
         _runs(symbols, width, gram), "anchor bigint, whole bigint, doc bigint, start int, windows int"
     )
-    often = runs.groupBy("anchor").count().where("count > 1")
+    runs = keep(runs, "runs")
+    # stored, so that the join reads both sides as they are and can split a frequent anchor
+    often = keep(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "shared_anchors")
     shared = keep(runs.join(often, "anchor"), "shared_runs")
 
     place = F.struct("doc", "start", "windows")
