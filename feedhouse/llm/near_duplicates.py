@@ -245,12 +245,13 @@ def near_duplicate_groups(
     links = families.sortWithinPartitions("family", "task", "member").mapInArrow(_link(percent), "a bigint, b bigint")
     found = components(keep(links, "links"))
 
-    of_class = classes.join(found, F.col("id") == F.col("node")).select("set_key", "component")
-    same = classes.select("set_key", F.col("id").alias("first_id"))
-    component = F.coalesce("component", "first_id", id_col)
+    of_class = classes.join(found, F.col("id") == F.col("node"), "left")
+    # stored, so that the join below reads both sides as they are and can split a large class
+    of_class = keep(of_class.select("set_key", F.coalesce("component", "id").alias("component")), "class_components")
+    component = F.coalesce("component", id_col)
     return (
         described.select(id_col, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
-        .join(same.join(of_class, "set_key", "left"), "set_key", "left")
+        .join(of_class, "set_key", "left")
         .select(
             id_col,
             "n_shingles",
