@@ -39,20 +39,36 @@ def ingest_fixed_width_stream(
     spark: SparkSession, root: str, notices_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Full-refresh each fixed-width feed from every newly noticed file, one file
-    per micro-batch in arrival order.  Returns, for every feed that loaded, the
-    rows of its current file in long form (``feed, file_id, line_no, ordinal,
-    field_name, value``)."""
+    per micro-batch in arrival order.  A file retried after a newer one of its feed has
+    loaded is retired without loading, so a feed's table never goes back.  Returns,
+    for every feed that loaded, the rows of its current file in long form (``feed,
+    file_id, line_no, ordinal, field_name, value``)."""
     ctx = FeedContext(spark, root)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "ingest"))
     requeue_failed(spark, wh, ctx.files.filter(~ctx.rules.is_delimited()), notices_dir)
 
     def load(file_id: int, feed: str) -> None:
-        full_refresh(ctx, wh, feed, file_id)
+        path = superseded_path(ctx, wh, feed, file_id)
+        if path is None:
+            full_refresh(ctx, wh, feed, file_id)
+        else:
+            wh.record_archive([(file_id, feed, path)])
+            wh.append_audit([(feed, path, "skipped", "a newer file is loaded", None)])
 
     ingest_notices(spark, notices_dir, wh, "fixed", load)
     return current_fixed_width_tables(ctx, wh)
 
 
+def superseded_path(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int) -> str | None:
+    """The file's path if a file of its feed that landed after it has been loaded."""
+    place = F.struct(*ld.ARRIVAL_ORDER)
+    files = ctx.files.filter(F.col("feed") == feed)
+    newest = files.join(wh.archived(), "file_id", "left_semi").agg(F.max(place).alias("newest"))
+    own = files.filter(F.col("file_id") == file_id).select("path", place.alias("own"))
+    found = own.crossJoin(newest).filter("newest > own").first()  # one row on each side
+    return found["path"] if found else None
+
+
 def current_fixed_width_tables(ctx: FeedContext, wh: Warehouse) -> DataFrame:
     """Each fixed-width feed's current content in long form: the last file loaded
     for it, in arrival order."""

@@ -7,6 +7,7 @@ Layout under the root::
     quarantine/<name>/           records a load refused
     load_audit/                  one row per load attempt
     archive/                     one row per file retired from landing
+    not_loaded/                  the notice of each file whose load failed, for retries
     replaced/<name>-<id>/        what a replaced table or dropped staging held
     checkpoints/<name>/          stream checkpoints
 
@@ -36,6 +37,7 @@ from feedhouse.operators.periods import align_by_position
 from feedhouse.session import move_path, path_exists
 
 ARCHIVE_SCHEMA = "file_id bigint, feed string, path string, archived_at timestamp"
+NOTICE_SCHEMA = "file_id bigint, feed string, path string, size_bytes bigint, landed_at timestamp"
 PERIOD = "period"
 # Partition value prefix for rows without a date; every load gets its own, so a
 # restatement never replaces no-date rows stored earlier.
@@ -74,6 +76,10 @@ class Warehouse:
     def archive_path(self) -> str:
         return f"{self.root}/archive"
 
+    @property
+    def not_loaded_path(self) -> str:
+        return f"{self.root}/not_loaded"
+
     # ------------------------------------------------------------ reads
 
     def exists(self, path: str) -> bool:
@@ -118,6 +124,9 @@ class Warehouse:
     def archived(self) -> DataFrame:
         return self._read(self.archive_path, ARCHIVE_SCHEMA)
 
+    def not_loaded(self) -> DataFrame:
+        return self._read(self.not_loaded_path, NOTICE_SCHEMA)
+
     # ------------------------------------------------------------ writes
 
     def stage(self, df: DataFrame, target: str) -> tuple[DataFrame, int]:
@@ -162,6 +171,10 @@ class Warehouse:
             self.archive_path
         )
 
+    def record_not_loaded(self, notices: DataFrame) -> None:
+        """Remember the notices of files whose load failed, so a later run retries them."""
+        notices.coalesce(1).write.mode("append").parquet(self.not_loaded_path)
+
     # ------------------------------------------------------------ restated table
 
     def init_restated(self, name: str, df: DataFrame, date_col: str = "TransactionDate") -> None:

@@ -14,12 +14,13 @@ Two sources of landed files are supported:
 In both, the stream checkpoint records which inputs were handled, so a restart
 applies nothing twice; the loader is also skipped for files already archived,
 so a micro-batch replayed after a crash is a no-op.  A failed file is not
-archived: :func:`requeue_failed` posts a new notice for it, so the next run
-retries it.
+archived: its notice is remembered in the warehouse, and :func:`requeue_failed`
+posts it again, so the next run retries it.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -27,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.operators.landing import ARRIVAL_ORDER
-from feedhouse.sinks.warehouse import Warehouse
+from feedhouse.sinks.warehouse import NOTICE_SCHEMA, Warehouse
+
+log = logging.getLogger(__name__)
 
-NOTICE_SCHEMA = "file_id bigint, feed string, path string, size_bytes bigint, landed_at timestamp"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -42,8 +44,9 @@ def ingest_notices(
 ) -> None:
     """Apply every new notice in ``notices_dir`` with ``load(file_id, feed)``, one
     landed file at a time in arrival order.  ``load`` records success (archive
-    and audit) itself; a load that raises leaves its file in landing, and the
-    stream goes on with the next file."""
+    and audit) itself; a load that raises, for whatever reason, leaves its file in
+    landing and its notice among those to retry, and the stream goes on with the
+    next file."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch holds the notices of one notice file: a handful of rows.
@@ -57,8 +60,9 @@ def ingest_notices(
             try:
                 load(fid, row["feed"])
                 done.add(fid)
-            except Exception:  # the loader logged the failure; keep going
-                continue
+            except Exception as exc:
+                log.warning("loading file %d of %s failed, to be retried: %s", fid, row["feed"], exc)
+                wh.record_not_loaded(spark.createDataFrame([row], NOTICE_SCHEMA))
 
     stream = spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", 1).json(notices_dir)
     query = (
@@ -71,19 +75,15 @@ def ingest_notices(
 
 
 def requeue_failed(spark: SparkSession, wh: Warehouse, files: DataFrame, notices_dir: str) -> int:
-    """Post a new notice for every file whose latest attempt failed and that is
-    not archived, so the next run retries it.  ``files`` is the listing."""
-    audit = wh.audit()
-    last = audit.filter(F.col("file").isNotNull()).groupBy("file").agg(
-        F.max_by("status", "logged_at").alias("status")
-    )
-    failed = last.filter(F.col("status") == "failed").select(F.col("file").alias("path"))
-    archived = wh.archived().select("file_id")
+    """Post a new notice for every noticed file whose load failed and that is still
+    in landing, so the next run retries it.  ``files`` is the listing.  Files are
+    told apart by ``file_id``: a path can land twice."""
+    present = files.filter(F.col("archived_at").isNull()).select("file_id")
     retry = (
-        files.join(failed, "path", "left_semi")
-        .join(archived, "file_id", "left_anti")
-        .filter(F.col("archived_at").isNull())
-        .select("file_id", "feed", "path", "size_bytes", "landed_at")
+        wh.not_loaded()
+        .dropDuplicates(["file_id"])
+        .join(wh.archived().select("file_id"), "file_id", "left_anti")
+        .join(present, "file_id", "left_semi")
     )
     rows = retry.orderBy(*ARRIVAL_ORDER).collect()
     if rows:

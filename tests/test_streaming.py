@@ -8,9 +8,11 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from feedhouse.plans.context import FeedContext
-from feedhouse.plans.ingest_jobs import ingest_landed_once
+from feedhouse.plans.fixed_width_jobs import parse_file
+from feedhouse.plans.ingest_jobs import ingest_fixed_width_stream, ingest_landed_once
 from feedhouse.plans.restatement_jobs import apply_waiting_files
 from feedhouse.operators.landing import ARRIVAL_ORDER
+from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.streaming.arrivals import LISTING_SCHEMA, landing_arrivals
 from tests.support import bag
 
@@ -62,8 +64,26 @@ def test_arrivals_keep_late_and_repeated_rows(spark, workdir, sf0001):
     assert bag(got) == bag(want.itertuples(index=False))
 
 
+def test_late_retry_does_not_replace_a_newer_refresh(spark, workdir, sf0001):
+    ctx = FeedContext(spark, sf0001)
+    files = ctx.loadable_fixed()
+    by_feed = {}
+    for r in files.orderBy(*ARRIVAL_ORDER).collect():
+        by_feed.setdefault(r.feed, []).append(r)
+    feed, rows = max(by_feed.items(), key=lambda item: len(item[1]))
+    assert len(rows) > 1
+    nd, wh = f"{workdir}/notices", Warehouse(spark, f"{workdir}/wh")
+    notices(spark.createDataFrame(rows[-1:], files.schema), nd)
+    ingest_fixed_width_stream(spark, sf0001, nd, wh.root)
+    want = bag(parse_file(ctx, feed, rows[-1].file_id).collect())
+    assert bag(wh.read_table(feed).collect()) == want
+    notices(spark.createDataFrame(rows[:1], files.schema), nd, start=1)
+    ingest_fixed_width_stream(spark, sf0001, nd, wh.root)
+    assert bag(wh.read_table(feed).collect()) == want
+    assert {r.file_id for r in wh.archived().collect()} == {rows[0].file_id, rows[-1].file_id}
+
+
 def test_failed_file_is_retried_on_the_next_run(spark, workdir):
-    from feedhouse.sinks.warehouse import Warehouse
     from feedhouse.streaming.ingest import ingest_notices, requeue_failed
 
     nd = f"{workdir}/notices"
@@ -81,8 +101,7 @@ def test_failed_file_is_retried_on_the_next_run(spark, workdir):
         calls.append(fid)
         path = f"landing/f/{fid}.txt"
         if fid == 1 and calls.count(1) == 1:
-            wh.append_audit([(feed, path, "failed", "first attempt fails", None)])
-            raise ValueError("first attempt fails")
+            raise ValueError("the first attempt fails before it logs anything")
         wh.record_archive([(fid, feed, path)])
         wh.append_audit([(feed, path, "success", "ok", 1)])
 
