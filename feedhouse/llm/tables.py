@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from feedhouse.session import new_run_dir
 from feedhouse.sources.tables import read_table
 
 __all__ = ["broadcast_if_small", "keep", "read_table"]
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 32 << 20
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
@@ -22,8 +23,24 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _memory(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    size = F.lit(16).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_memory(value[f.name], f.dataType) for f in kind), size)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, size, lambda n, x: n + _memory(x, kind.elementType)), size)
+    if isinstance(kind, (StringType, BinaryType)):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    return F.lit(8).cast("bigint")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Marks a stored table for broadcasting if its files hold at most BROADCAST_BYTES;
-    a larger one is joined by a shuffle."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+    """Marks a stored table for broadcasting if its rows take at most BROADCAST_BYTES in
+    memory, which can be many times the size of its files; a larger one is joined by a
+    shuffle."""
+    small = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+    if small:
+        row = _memory(F.struct("*"), df.schema)
+        small = (df.agg(F.sum(row)).first()[0] or 0) <= BROADCAST_BYTES
+    return F.broadcast(df) if small else df.hint("merge")

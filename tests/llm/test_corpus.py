@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.llm import chat, decontamination, language_model, licenses, near_duplicates, packing
-from feedhouse.llm import passage_dedup, quality, suffix_dedup, token_counts
+from feedhouse.llm import passage_dedup, quality, suffix_dedup, tables, token_counts
 
 WORD = re.compile("[^ \t-\r]+")
 
@@ -55,6 +55,15 @@ def test_repeated_strings(docs, texts):
     assert Counter((r[0], bytes(r[1]), r[2]) for r in got) == want
 
 
+def test_broadcasts_are_bounded_by_memory(spark):
+    # a million equal numbers: some KB in a file
+    rows = spark.range(10).select("id", F.array_repeat(F.lit(7), 1_000_000).alias("many"))
+    stored = tables.keep(rows, "compressible")
+    plans = [spark.range(99).join(tables.broadcast_if_small(df), "id") for df in (stored, stored.select("id"))]
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in plans]
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" in plans[1]
+
+
 def test_suffix_order():
     text = np.frombuffer(b"banana bandana banana band" + bytes(20), np.uint8)
     at = np.arange(26)
