@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from feedhouse.llm.hashing import mix, prefix_sums, row_numbers, row_slices, span_hashes, symbol_values, text_bytes
-from feedhouse.llm.tables import broadcast_if_small, keep
+from feedhouse.llm.tables import keep
 
 SLICE = 1 << 20
 GROUP_ROWS = 20_000
@@ -210,7 +210,7 @@ def repeated_windows(
     tasks = F.ceil(F.col("kinds") / GROUP_ROWS).cast("int")
     wanted = classes.join(mixed, "anchor").select("first.*", "anchor", tasks.alias("tasks"))
     wanted = keep(wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "tasks", "start", "windows")).alias("runs")), "wanted_runs")
-    contents = docs.select("doc", "text").join(broadcast_if_small(wanted), "doc").select("doc", "text", "runs").mapInArrow(
+    contents = docs.select("doc", "text").join(wanted.hint("merge"), "doc").select("doc", "text", "runs").mapInArrow(
         _contents(symbols, width), "anchor bigint, tasks int, doc bigint, start int, windows int, content binary"
     )
     dealt = contents.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
@@ -235,8 +235,9 @@ def covered(spans: list[dict] | None, size: int, width: int) -> np.ndarray:
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The documents with their ``spans``, NULL where nothing is repeated."""
-    return docs.join(broadcast_if_small(spans), "doc", "left")
+    """The documents with their ``spans``, NULL where nothing is repeated.  Spans grow with
+    the corpus, so they are never broadcast."""
+    return docs.join(spans.hint("merge"), "doc", "left")
 
 
 def numbered(docs: DataFrame, id_col: str, text_col: str, row: Column | None = None) -> DataFrame:
