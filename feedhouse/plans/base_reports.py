@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedhouse.functions.periods import month_key
+from feedhouse.functions.periods import month_index, month_key
 from feedhouse.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from feedhouse.plans.context import FeedContext
 from feedhouse.sinks.warehouse import Warehouse
@@ -139,3 +139,47 @@ SELECT "MemberNo", strftime("TransactionDate", '%Y%m') AS period, count(*) AS n_
        count(CASE WHEN "TransType" = 'CANCEL' THEN 1 END) AS n_cancel
 FROM base_transactions WHERE "MemberNo" IS NOT NULL AND "TransactionDate" IS NOT NULL GROUP BY 1, 2
 """
+
+
+def members_in_force_by_month(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Per calendar month, from the first to the last in the stored table: members in
+    force at its end, and how many were gained and lost since the month before.
+
+    A member is in force from its first transaction on, except while its latest date
+    holds a CANCEL.  Rows without a member or a date are left out."""
+    base = _base(spark, root, warehouse).filter(F.col("MemberNo").isNotNull() & F.col(DATE).isNotNull())
+    stays = ~F.coalesce(F.col("TransType") == "CANCEL", F.lit(False))
+    days = base.groupBy("MemberNo", DATE).agg(F.every(stays).alias("in_force"))
+    ends = days.groupBy("MemberNo", month_index(DATE).alias("month")).agg(F.max_by("in_force", DATE).alias("in_force"))
+
+    before = F.lag("in_force", 1, False).over(Window.partitionBy("MemberNo").orderBy("month"))
+    changes = ends.withColumn("before", before).groupBy("month").agg(
+        F.count_if(F.col("in_force") & ~F.col("before")).alias("gained"),
+        F.count_if(~F.col("in_force") & F.col("before")).alias("lost"),
+    )
+    # one row per calendar month from here on
+    calendar = changes.agg(F.sequence(F.min("month"), F.max("month")).alias("months"))
+    months = calendar.select(F.explode("months").alias("month")).join(changes, "month", "left").fillna(0)
+    return months.select(
+        F.format_string("%04d%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("period"),
+        F.sum(F.col("gained") - F.col("lost")).over(Window.orderBy("month")).alias("in_force"),
+        "gained",
+        "lost",
+    )
+
+
+MEMBERS_IN_FORCE_BY_MONTH_SQL = """
+WITH days AS (
+    SELECT "MemberNo" AS member, "TransactionDate" AS day, bool_or(coalesce("TransType" = 'CANCEL', false)) AS gone
+    FROM base_transactions WHERE "MemberNo" IS NOT NULL AND "TransactionDate" IS NOT NULL GROUP BY ALL),
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(day))::TIMESTAMP, max(day)::TIMESTAMP, INTERVAL 1 MONTH)) AS month
+    FROM days),
+standing AS (
+    SELECT month, member, NOT arg_max(gone, day) AS now,
+           coalesce(NOT arg_max(gone, day) FILTER (day < month), false) AS before
+    FROM months JOIN days ON day < month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT strftime(month, '%Y%m') AS period, count(*) FILTER (now) AS in_force,
+       count(*) FILTER (now AND NOT before) AS gained, count(*) FILTER (before AND NOT now) AS lost
+FROM standing GROUP BY 1
+"""

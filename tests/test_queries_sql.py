@@ -72,6 +72,7 @@ CASES = {
     "member_fee_totals": (br.member_fee_totals, br.MEMBER_FEE_TOTALS_SQL),
     "base_exact_duplicates": (br.base_exact_duplicates, br.BASE_EXACT_DUPLICATES_SQL),
     "member_activity_by_month": (br.member_activity_by_month, br.MEMBER_ACTIVITY_BY_MONTH_SQL),
+    "members_in_force_by_month": (br.members_in_force_by_month, br.MEMBERS_IN_FORCE_BY_MONTH_SQL),
     "feed_arrival_gaps": (lr.feed_arrival_gaps, lr.FEED_ARRIVAL_GAPS_SQL),
 }
 
