@@ -4,7 +4,8 @@
 ``fixed_lines`` and ``delimited_lines`` hold the files' lines, ``layout_fields``
 the fixed-width layouts, ``column_mappings`` the delimited header mapping,
 ``base_transactions`` the restated transaction table and ``load_audit`` the log of
-load attempts.
+load attempts.  ``base_commits`` lists the restatements committed to the stored table, which
+``base_opening`` holds as it was before the first.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ TABLE_NAMES = (
     "column_mappings",
     "base_transactions",
     "load_audit",
+    "base_opening",
+    "base_commits",
 )
 
 

@@ -18,6 +18,8 @@ TABLES = (
     "column_mappings",
     "base_transactions",
     "load_audit",
+    "base_opening",
+    "base_commits",
 )
 
 

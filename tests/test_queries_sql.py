@@ -65,6 +65,7 @@ CASES = {
     "restatement_impact_by_club": (rj.restatement_impact_by_club, rj.RESTATEMENT_IMPACT_BY_CLUB_SQL),
     "rebuild_base_from_archive": (rj.rebuild_base_from_archive, rj.REBUILD_BASE_FROM_ARCHIVE_SQL),
     "month_lineage": (rj.month_lineage, rj.MONTH_LINEAGE_SQL),
+    "restatement_audit_trail": (rj.restatement_audit_trail, rj.RESTATEMENT_AUDIT_TRAIL_SQL),
     "restatement_history": (rj.restatement_history, rj.RESTATEMENT_HISTORY_SQL),
     "positional_insert_check": (rj.positional_insert_check, rj.POSITIONAL_INSERT_CHECK_SQL),
     "club_month_fees": (br.club_month_fees, br.CLUB_MONTH_FEES_SQL),
