@@ -240,7 +240,7 @@ def near_duplicate_groups(
     placed = members.join(blocks, "family").select("family", "member", "sketch", F.explode(task).alias("task"))
 
     wanted = members.select(F.col("member").alias(id_col)).distinct()
-    texts = docs.join(wanted, id_col, "left_semi").mapInArrow(_set_rows(width), "member bigint, shingles binary")
+    texts = docs.join(wanted.hint("merge"), id_col, "left_semi").mapInArrow(_set_rows(width), "member bigint, shingles binary")
     families = placed.join(texts, "member").repartition("family", "task")
     links = families.sortWithinPartitions("family", "task", "member").mapInArrow(_link(percent), "a bigint, b bigint")
     found = components(keep(links, "links"))

@@ -89,16 +89,14 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.drop("lines", "windows", "placed", "at")
 
 
-def judge(docs: DataFrame, trusted: Column, text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, weights: list[float], text_col: str = "text") -> DataFrame:
     """One row per document: ``row`` (the document's own columns), MEASURES, ``base_failed``
     (fewer than 50 words, or over half of them repeated in three-word windows), ``score``
     (mean log-likelihood ratio of its n-grams) and ``kept``.
 
-    ``trusted`` is a condition on the documents' columns.  Without any trusted text every
-    score is 0 and only the limits decide.  A NULL text has no words and isn't kept.  Ids are
+    ``weights`` come from :func:`bucket_weights`.  Without any trusted text every score is 0 and only the limits decide.  A NULL text has no words and isn't kept.  Ids are
     not used: repeated rows are judged each by itself.
     """
-    weights = bucket_weights(docs, trusted, text_col)
     # one literal that is folded into an array when the query is planned
     weight = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     measured = measure(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
@@ -117,11 +115,12 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with ``trusted``: labelled as good and not as toxic."""
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
     good = good.select(F.col("doc_id").alias("good_id")).distinct()
-    return docs.join(good, docs["doc_id"] == good["good_id"], "left").withColumn("trusted", F.col("good_id").isNotNull())
+    return docs.join(good.hint("merge"), docs["doc_id"] == good["good_id"], "left").withColumn("trusted", F.col("good_id").isNotNull())
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality rules on all documents, with the documents labelled good as the trusted
     ones."""
-    docs = with_labels(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "labels"))
-    return judge(docs, F.col("trusted")).select("row.doc_id", *MEASURES, "base_failed", "score", "kept")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    weights = bucket_weights(with_labels(docs, read_table(spark, root, "labels")), F.col("trusted"), "text")
+    return judge(docs, weights).select("row.doc_id", *MEASURES, "base_failed", "score", "kept")

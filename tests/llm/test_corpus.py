@@ -149,7 +149,8 @@ def test_prefix_token_counts(docs, texts):
 
 
 def test_quality_measures(docs, texts):
-    got = quality.judge(docs, F.lit(True)).select("row.doc_id", "n_words", "n_repeat_words", "kept").collect()
+    weights = quality.bucket_weights(docs, F.lit(True), "text")
+    got = quality.judge(docs, weights).select("row.doc_id", "n_words", "n_repeat_words", "kept").collect()
     want = Counter()
     for doc, text in texts:
         words = WORD.findall(text or "")
