@@ -17,7 +17,7 @@ from feedhouse.llm.decontamination import find_items
 from feedhouse.llm.near_duplicates import near_duplicate_groups
 from feedhouse.llm.packing import pack, word_tokens
 from feedhouse.llm.passage_dedup import remove_repeated_passages
-from feedhouse.llm.quality import bucket_weights, judge, with_labels
+from feedhouse.llm.quality import bucket_weights, find_threshold, judge, with_labels
 from feedhouse.llm.tables import broadcast_if_small, keep, read_table
 
 
@@ -29,13 +29,15 @@ def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    labelled = with_labels(docs.select("doc_id", "text"), read_table(spark, root, "labels"))
-    weights = bucket_weights(labelled, F.col("trusted"), "text")
+    labels = read_table(spark, root, "labels")
+    weights = bucket_weights(with_labels(docs.select("doc_id", "text"), labels), F.col("trusted"), "text")
     docs = docs.select(F.struct("*").alias("document"), "text")
     # a plain filter would be moved below the measures and compute them again for itself
-    kept = F.explode_outer(F.when(F.col("kept"), F.array("row.document")))
-    kept = judge(docs, weights).select(kept.alias("document"))
-    return kept.where("document is not null").select("document.*")
+    within = F.explode_outer(F.when(F.col("kept"), F.array(F.struct("row.document", "score"))))
+    within = judge(docs, weights).select(within.alias("found")).where("found is not null").select("found.*")
+    within = keep(within, "within_limits")
+    threshold = find_threshold(within.select("document.doc_id", "score"), labels)
+    return within.where(F.col("score") >= threshold).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -3,24 +3,33 @@
 The words and word pairs of every text are hashed into buckets.  The corpus gives each bucket
 two frequencies, one over trusted documents and one over all; a document's score is the mean
 over its n-grams of the logarithm of their ratio.  Prose like the trusted documents scores
-about 0 or more and boilerplate well below, whatever its length, and a fixed threshold
-decides.  Everything is a column expression; only the bucket weights, a fixed number of
-them, pass through the driver.
+about 0 or more and boilerplate well below, whatever its length.  How far below depends on
+the corpus, so the threshold is found anew each time: it is the score that best separates
+documents labelled good, kept out of the frequencies, from documents labelled bad.
+
+Everything is a column expression; only the bucket weights and a histogram of scores, both
+bounded, pass through the driver.
 """
 
 from __future__ import annotations
 
-from math import log
+from math import inf
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.llm.tables import read_table
+from feedhouse.llm.tables import keep, read_table
+
+MAX_BUCKETS = 1 << 18
+BUCKET_GRAMS = 16
+"""N-grams for each bucket, at least.  In fuller buckets rare junk words hide among common
+ones; emptier ones say little about texts outside the trusted documents."""
 
-BUCKETS = 8192
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-THRESHOLD = -0.1
+HELD_OUT = 4  # one in so many trusted documents serves to find the threshold
+STEPS = 1000  # of the score's histogram, for each unit
 
 SPACES = "[ \\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -32,26 +41,28 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def n_gram_buckets(words: Column) -> Column:
+def n_gram_buckets(words: Column, buckets: int) -> Column:
     """A bucket for each word and each pair of neighbours."""
-    one = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
+    one = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
     rest = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    two = F.transform(rest, lambda w, i: F.pmod(F.xxhash64(F.get(words, i), w), F.lit(BUCKETS)).cast("int"))
+    two = F.transform(rest, lambda w, i: F.pmod(F.xxhash64(F.get(words, i), w), F.lit(buckets)).cast("int"))
     return F.concat(one, two)
 
 
 def bucket_weights(docs: DataFrame, trusted: Column, text_col: str = "text") -> list[float]:
     """For each bucket, the logarithm of its frequency among the ``trusted`` documents over
-    that among all.  Half a count is added to each bucket."""
+    that among all.  One n-gram of average frequency is added to each bucket.  The number of
+    buckets, a power of two, grows with the number of n-grams up to MAX_BUCKETS."""
     grams = docs.select(F.coalesce(trusted, F.lit(False)).cast("int").alias("trusted"), words_of(F.col(text_col)).alias("words"))
-    grams = grams.select("trusted", F.explode_outer(n_gram_buckets(F.col("words"))).alias("bucket"))
-    counts = grams.where("bucket is not null").groupBy("bucket").agg(F.sum("trusted"), F.count("*"))
-    counts = {bucket: found for bucket, *found in counts.collect()}  # at most BUCKETS rows
-    target, raw = (sum(found[k] for found in counts.values()) + BUCKETS / 2 for k in (0, 1))
-    if target == BUCKETS / 2:
-        return [0.0] * BUCKETS
-    found = (counts.get(bucket, (0, 0)) for bucket in range(BUCKETS))
-    return [log((t + 0.5) / target) - log((r + 0.5) / raw) for t, r in found]
+    grams = grams.select("trusted", F.explode(n_gram_buckets(F.col("words"), MAX_BUCKETS)).alias("bucket"))
+    found = grams.groupBy("bucket").agg(F.sum("trusted").alias("target"), F.count("*").alias("raw")).toArrow()
+    bucket, target, raw = (found.column(c).to_numpy() for c in ("bucket", "target", "raw"))
+    size = min(MAX_BUCKETS, 1 << (int(raw.sum()) // BUCKET_GRAMS | 1).bit_length() - 1)
+    if not target.sum():
+        return [0.0] * size
+    share = target.sum() / raw.sum()
+    target, raw = (np.bincount(bucket % size, n, size) for n in (target, raw))
+    return np.log((target / share + 1) / (raw + 1)).tolist()
 
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -89,18 +100,19 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.drop("lines", "windows", "placed", "at")
 
 
-def judge(docs: DataFrame, weights: list[float], text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, weights: list[float], text_col: str = "text", threshold: float = -inf) -> DataFrame:
     """One row per document: ``row`` (the document's own columns), MEASURES, ``base_failed``
     (fewer than 50 words, or over half of them repeated in three-word windows), ``score``
-    (mean log-likelihood ratio of its n-grams) and ``kept``.
+    (mean log-likelihood ratio of its n-grams) and ``kept`` (within the limits, and a score of
+    ``threshold`` or more).
 
-    ``weights`` come from :func:`bucket_weights`.  Without any trusted text every score is 0 and only the limits decide.  A NULL text has no words and isn't kept.  Ids are
-    not used: repeated rows are judged each by itself.
+    ``weights`` come from :func:`bucket_weights`.  A NULL text has no words and isn't kept.
+    Ids are not used: repeated rows are judged each by itself.
     """
     # one literal that is folded into an array when the query is planned
     weight = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     measured = measure(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
-    measured = measured.withColumn("buckets", n_gram_buckets(F.col("words")))
+    measured = measured.withColumn("buckets", n_gram_buckets(F.col("words"), len(weights)))
     total = F.aggregate("buckets", F.lit(0.0), lambda sum_, b: sum_ + F.get(weight, b))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measured.select(
@@ -108,19 +120,60 @@ def judge(docs: DataFrame, weights: list[float], text_col: str = "text") -> Data
         *MEASURES,
         failed.alias("base_failed"),
         (total / F.greatest(F.size("buckets"), F.lit(1))).alias("score"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))
+    ).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
-def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with ``trusted``: labelled as good and not as toxic."""
+def _good(labels: DataFrame, held_out: bool) -> DataFrame:
+    """Ids labelled as good and not as toxic: those that serve to find the threshold, or the
+    others."""
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-    good = good.select(F.col("doc_id").alias("good_id")).distinct()
-    return docs.join(good.hint("merge"), docs["doc_id"] == good["good_id"], "left").withColumn("trusted", F.col("good_id").isNotNull())
+    nth = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(HELD_OUT))
+    return good.where((nth == 0) == held_out).select(F.col("doc_id").alias("label_id")).distinct()
+
+
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with ``trusted``: labelled as good, and not held out for the threshold."""
+    good = _good(labels, held_out=False)
+    joined = docs.join(good.hint("merge"), docs["doc_id"] == good["label_id"], "left")
+    return joined.withColumn("trusted", F.col("label_id").isNotNull())
+
+
+def best_cut(steps: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score that separates ``good`` from ``bad`` documents, counted at ascending steps,
+    with the least sum of both error shares; in the middle of the gap where it falls.  Without
+    bad ones it is the lowest good score, and without good ones there is none."""
+    if not good.sum():
+        return -inf
+    lost = np.cumsum(good) - good
+    missed = bad.sum() - (np.cumsum(bad) - bad)
+    errors = lost / good.sum() + missed / max(bad.sum(), 1)
+    gap = np.diff(steps, prepend=steps[0] - 1) - 1  # empty steps before each
+    best = np.lexsort((-gap, errors.round(12)))[0]
+    return float(steps[best] - gap[best] / 2) / STEPS
+
+
+def find_threshold(scores: DataFrame, labels: DataFrame) -> float:
+    """The least score to keep, from the ``doc_id`` and ``score`` of the documents within the
+    limits."""
+    bad = labels.where("quality = 0 and doc_id is not null").select(F.col("doc_id").alias("label_id")).distinct()
+    known = _good(labels, held_out=True).withColumn("good", F.lit(1)).union(bad.withColumn("good", F.lit(0)))
+    step = F.floor(F.col("score") * STEPS).alias("step")
+    found = scores.join(known.hint("merge"), scores["doc_id"] == known["label_id"]).groupBy(step)
+    found = found.agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")).orderBy("step").toArrow()
+    return best_cut(*(found.column(c).to_numpy() for c in ("step", "good", "bad")))
+
+
+def judge_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`judge` with weights and threshold from the labels of the documents.  Returns
+    ``doc_id`` in place of ``row``."""
+    docs = docs.select("doc_id", "text")
+    weights = bucket_weights(with_labels(docs, labels), F.col("trusted"), "text")
+    judged = keep(judge(docs, weights).select("row.doc_id", *MEASURES, "base_failed", "score"), "quality_scores")
+    threshold = find_threshold(judged.where("not base_failed"), labels)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality rules on all documents, with the documents labelled good as the trusted
     ones."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    weights = bucket_weights(with_labels(docs, read_table(spark, root, "labels")), F.col("trusted"), "text")
-    return judge(docs, weights).select("row.doc_id", *MEASURES, "base_failed", "score", "kept")
+    return judge_by_labels(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

@@ -160,6 +160,26 @@ def test_quality_measures(docs, texts):
     assert Counter(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_of_documents_without_label(spark, size):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    docs, labels = (tables.read_table(spark, folder, name) for name in ("documents", "labels"))
+    hidden = F.col("doc_id") % 4 == 1
+    judged = quality.judge_by_labels(docs, labels.where(~hidden)).where("not base_failed")
+    judged = judged.join(labels.where(hidden & (F.coalesce("toxic", F.lit(0)) == 0)), "doc_id").join(docs, "doc_id")
+    wrong = F.sum((F.col("kept") != (F.col("quality") == 1)).cast("int"))
+    rows = judged.groupBy("lang", "quality").agg(wrong.alias("wrong"), F.count("*").alias("n")).collect()
+    # two, as the smaller corpus has a dozen labelled documents in some languages
+    assert rows and all(r.wrong <= max(2, 0.02 * r.n) for r in rows), rows
+
+
+def test_quality_threshold():
+    steps = np.array([-900, -700, -300, -299])
+    assert quality.best_cut(steps, np.array([0, 0, 5, 1]), np.array([2, 1, 0, 0])) == pytest.approx(-0.4995)
+    assert quality.best_cut(steps, np.array([1, 1, 5, 1]), np.zeros(4, int)) == -0.9
+    assert quality.best_cut(steps, np.zeros(4, int), np.ones(4, int)) == -math.inf
+
+
 def test_license_statements(spark):
     rows = [
         (1, "Licensed under the Apache License,\nVersion 2.0."),
