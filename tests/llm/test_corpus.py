@@ -196,6 +196,39 @@ def test_license_statements(spark):
     ]
 
 
+def spellings(expression: str) -> list[str]:
+    """All texts that an expression of groups, options and alternatives matches."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|(.)(\?)", expression)
+    if not group:
+        return expression.split("|")
+    inner, letters = group[1], group[3]
+    chosen = inner.split("|") if inner is not None else [letters[0], letters[-1]] if letters else [group[5]]
+    chosen += [""] if group[2] or group[4] or group[6] else []
+    return [t for c in chosen for t in spellings(expression[: group.start()] + c + expression[group.end() :])]
+
+
+def test_every_license_name_is_found(spark):
+    alone = {t for _, _, name in licenses.LICENSES for t in spellings(name)}
+    short = {t for _, _, name in licenses.short_names() for t in spellings(name)}
+    around = ("SPDX-License-Identifier: {}", "released\nunder {}", "covered by the {}", "License: {}")
+    texts = sorted(alone | {a.format(t.upper()) for t in short for a in around})
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
+    missed = licenses.scan_licenses(df).where("labels = ''").collect()
+    assert len(texts) > 1000 and [texts[r.doc_id] for r in missed] == []
+
+
+def test_short_license_names(spark):
+    want = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+        "SPDX-License-Identifier: BSL-1.0": "bsl-1.0", "licensed under the GPL": "gpl", "AGPL v3": "agpl-3.0",
+        "FreeBSD License": "bsd-2-clause", "released under the New BSD terms": "bsd-3-clause",
+        "Released under MIT": "mit", "Er kam mit dem Zug": "", "Ruby and Python": "",
+    }
+    df = spark.createDataFrame(list(enumerate(want)), "doc_id bigint, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(df).collect()}
+    assert {text: got[i] for i, text in enumerate(want)} == want
+
+
 def test_conversations_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\s>", " </s>\n[OUT] x", "a [/INST", "", None, "$1 \\$2"]
     roles = ["user", "assistant", "sys]%5D", None]
