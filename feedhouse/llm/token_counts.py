@@ -4,8 +4,13 @@ The tokenizer never joins characters across the start of a run of spaces, so a t
 into chunks (a run of spaces and what follows it, up to the next space) whose token counts
 add up.  The running sum over the chunks is a table of prefix counts.  It answers how many
 tokens a text has and how much of it fits a budget without encoding the text again; a
-prefix that ends inside a chunk adds that chunk's own table, which is built once.  Each
-different chunk is encoded once per worker and looked up after that.
+prefix that ends inside a chunk adds that chunk's own table, which is built once, when the
+budget ends there.  Each different chunk is encoded once per worker and looked up after that.
+
+A chunk's own table goes from prefix to prefix.  Merges inside two neighbouring tokens don't
+depend on the text around them, so a row of tokens is what the tokenizer gives if it gives
+each two neighbours for their joined text.  The last token of a prefix is thus the one that
+stands next to the last token of the prefix before it.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ MARK = "\u2581"  # stands for a space inside the vocabulary's pieces
 CHUNKS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 MAX_REMEMBERED = 400_000
 """Chunks a worker remembers before it starts afresh; this costs time, not exactness."""
+MAX_CHUNK = 64  # characters of a chunk to remember
+NO_FIRST_SPACE = b"\x1a\x02\x18\x00"  # added to a stored model: normalizer_spec { add_dummy_prefix: false }
 
 
 class PrefixCounts(dict):
@@ -39,14 +46,55 @@ class PrefixCounts(dict):
         pieces = (self.model.id_to_piece(i) for i in range(self.model.vocab_size()))
         if any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces):
             raise ValueError(f"{model_path} has pieces that reach across words")
+        plain = sentencepiece.SentencePieceProcessor()
+        plain.LoadFromSerializedProto(self.model.serialized_model_proto() + NO_FIRST_SPACE)
+        self.plain = plain
+        ids = range(plain.vocab_size())
+        self.has_bytes = any(map(plain.is_byte, ids))
+        self.pieces = {plain.id_to_piece(i) for i in ids if not (plain.is_byte(i) or plain.is_control(i) or plain.is_unknown(i))}
+        self.longest = max(map(len, self.pieces))
+        self.neighbours: dict[tuple[str, str], bool] = {}
 
     def __missing__(self, chunk: str) -> int:
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
         # the library puts a space before every text; a lone space is a piece of its own
-        n = self[chunk] = len(self.model.encode(chunk)) if chunk else 1
+        n = len(self.model.encode(chunk)) if chunk else 1
+        if len(chunk) <= MAX_CHUNK:
+            if len(self) >= MAX_REMEMBERED:
+                self.clear()
+            self[chunk] = n
         return n
 
+    def split(self, token: str) -> list[str]:
+        """A piece as it is, and a character without one as its bytes."""
+        return [token] if token in self.pieces else self.plain.encode(token, out_type=str)
+
+    def are_neighbours(self, a: str, b: str) -> bool:
+        """Whether the tokenizer gives these two tokens for their joined text."""
+        known = self.neighbours.get((a, b))
+        if known is None:
+            if len(self.neighbours) >= MAX_REMEMBERED:
+                self.neighbours.clear()
+            tokens = [*(self.split(a) if a else []), *self.split(b)]
+            known = self.neighbours[a, b] = self.plain.encode(a + b, out_type=str) == tokens
+        return known
+
+    def prefixes(self, chunk: str) -> list[int]:
+        """Token counts of all prefixes of a chunk, the empty one first."""
+        if not self.has_bytes:  # unknown characters in a row are one token, whatever their number
+            return [self[chunk[:end]] for end in range(len(chunk) + 1)]
+        text = MARK + chunk
+        last, counts = [""], [0]
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - self.longest), end):
+                token = text[start:end]
+                if (token in self.pieces or start == end - 1) and self.are_neighbours(last[start], token):
+                    break
+            else:
+                raise ValueError(f"no last token for a prefix of {end} characters")
+            last.append(token)
+            counts.append(counts[start] + len(self.split(token)))
+        return counts[1:]
+
     def chunks(self, text: str) -> list[str]:
         """The text's chunks, each without its first space."""
         if not text:
@@ -70,10 +118,13 @@ class PrefixCounts(dict):
         if k == len(counts):
             return len(text)
         start, before = (ends[k - 1], counts[k - 1]) if k else (-1, 0)
-        # here the last chunk is cut: its own prefixes decide, the longest first
-        for end in range(ends[k] - 1, start + 1, -1):
-            if before + self[text[start + 1 : end].replace(" ", MARK)] <= limit:
-                return end
+        # here the last chunk is cut: its own prefixes decide, as far as they can fit
+        room, begin = limit - before, start + 1
+        end = min(ends[k], begin + room * self.longest) if self.has_bytes else ends[k]
+        counts = self.prefixes(text[begin:end].replace(" ", MARK))
+        for size in range(len(counts) - 1, 0, -1):
+            if counts[size] <= room:
+                return begin + size
         return start + 1 if before < limit and start >= 0 else max(start, 0)
 
 

@@ -146,6 +146,16 @@ def test_prefix_token_counts(docs, texts):
         for limit in range(len(model.encode(text)) + 1):
             best = max(i for i in range(len(text) + 1) if len(model.encode(text[:i])) <= limit)
             assert counter.longest_prefix(text, limit, counter.table(text)) == best
+    rng = random.Random(4)
+    letters = ["abcdeinorst", "ABCxyz019+/=", "的一是不了人我在有他", "\n\tab", "éüß😀\x00▁", "aaab", "</s>_."]
+    for _ in range(150):
+        text = "".join(rng.choice(rng.choice(letters)) for _ in range(60)) + "international" * 3
+        want = [len(model.encode(text[:end])) if end else 1 for end in range(len(text) + 1)]
+        assert counter.prefixes(text) == want
+    text = "".join(rng.choice(rng.choice(letters[:4])) for _ in range(100_000))
+    end = counter.longest_prefix(text, 4096, counter.table(text))
+    assert [len(model.encode(text[:e])) <= 4096 for e in range(end, end + 30)] == [True] + [False] * 29
+    assert max(map(len, counter)) <= token_counts.MAX_CHUNK
 
 
 def test_quality_measures(docs, texts):
