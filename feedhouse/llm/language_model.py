@@ -23,6 +23,8 @@ from feedhouse.llm.hashing import mix, row_slices, text_bytes, word_hashes
 from feedhouse.llm.tables import keep, read_table
 from feedhouse.session import new_run_dir
 
+SHARD_BYTES = 64 << 20  # of text whose pairs one task adds up
+
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand before the first and after the last word
 PAIRS_PER_BLOCK = 4_000_000
 TOP = np.uint64(0xFFF0000000000000)  # a pair's hash starts like its second word's hash
@@ -274,10 +276,17 @@ def _mapped(fs: pafs.FileSystem, path: str) -> np.ndarray:
         return np.memmap(copy, np.uint8, "r")
 
 
+def shard_bits_for(texts: DataFrame, text_col: str = "text") -> int:
+    """The shards that :func:`train` needs so that each counts SHARD_BYTES of text or less, from
+    6 to 12 bits."""
+    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return min(12, max(6, (-(-size // SHARD_BYTES) - 1).bit_length())) if size else 6
+
+
 def train(texts: DataFrame, text_col: str = "text", shard_bits: int = 6) -> BigramModel:
     """Count a model from all rows of ``texts``.  A NULL text is an empty one: only its end
     is counted.  ``shard_bits`` (at most 12) sets the number of shards, each of which one
-    task adds up: take one more for every doubling beyond a few GB of text."""
+    task adds up; :func:`shard_bits_for` fits it to the texts."""
     spark = texts.sparkSession
     folder = new_run_dir(spark, "bigram-model")
     fs, path = pafs.FileSystem.from_uri(folder)
@@ -345,4 +354,5 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     chosen by a checksum of the id, is held out."""
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
-    return score_texts(docs, train(docs.where(~held_out)), held_out)
+    texts = docs.where(~held_out)
+    return score_texts(docs, train(texts, shard_bits=shard_bits_for(texts)), held_out)

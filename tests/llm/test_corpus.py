@@ -133,6 +133,16 @@ def test_bigram_scores(spark):
         assert got[i].score == pytest.approx(score) and got[i].base_score == pytest.approx(base)
 
 
+def test_shards_grow_with_the_texts(spark, monkeypatch):
+    df = spark.createDataFrame([("x" * 1000,)] * 8 + [(None,)], "text string")
+    found = []
+    for size in (1 << 20, 125, 62, 10, 1):
+        monkeypatch.setattr(language_model, "SHARD_BYTES", size)
+        found.append(language_model.shard_bits_for(df))
+    assert found == [6, 6, 8, 10, 12]
+    assert language_model.shard_bits_for(df.limit(0)) == 6
+
+
 def test_prefix_token_counts(docs, texts):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
