@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.quality import words_of
-from feedhouse.llm.tables import read_table
+from feedhouse.llm.tables import broadcast_if_small, keep, read_table
 
 MIN_WORDS = 100
 MIN_DISTINCT_PERCENT = 80
@@ -62,10 +62,10 @@ def failed_filters(docs: DataFrame, filters: dict[str, Column], copies: str, tex
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     docs = docs.select("*", sum(bits, F.lit(0)).alias("mask"), digest.alias("digest")).drop(text_col)
     ids = docs.groupBy("digest").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id"))
-    # most texts stand once and are left out of the join
-    ids = ids.where("first_id < last_id").select(F.col("digest").alias("copied"), "first_id")
+    # most texts stand once and are left out of the join, which Spark can split at a common text
+    ids = keep(ids.where("first_id < last_id").select(F.col("digest").alias("copied"), "first_id"), "copied_texts")
     again = F.when(F.col(id_col) > F.col("first_id"), F.lit(1 << len(filters))).otherwise(F.lit(0))
-    docs = docs.join(ids, docs["digest"] == ids["copied"], "left")
+    docs = docs.join(broadcast_if_small(ids), docs["digest"] == ids["copied"], "left")
     return docs.withColumn("mask", F.col("mask") + again).drop("digest", "copied", "first_id")
 
 
