@@ -26,6 +26,8 @@ from feedhouse.llm.tables import keep, read_table
 BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
 MOST_REPEATS = 3
+DRAWN_ROWS = 256
+TASK_SLOTS = 1 << 17
 
 SLOTS = "shard bigint, slot bigint, source_no int, block bigint"
 
@@ -111,8 +113,12 @@ def draw_slots(spark: SparkSession, blocks: np.ndarray, wanted: np.ndarray, shar
     over_from, under_to = np.cumsum(over) - over, np.cumsum(under)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard, source, n, first, in_shard in (r for batch in batches for r in batch.itertuples(index=False)):
-            nth, source = first + np.arange(n), np.full(n, source)
+        rows = (batch.iloc[i : i + DRAWN_ROWS] for batch in batches for i in range(0, len(batch), DRAWN_ROWS))
+        for drawn in rows:
+            n = drawn["n"].to_numpy()
+            shard, source, first, in_shard = (np.repeat(drawn[c].to_numpy(np.int64), n) for c in ("shard", "source_no", "first", "in_shard"))
+            place = np.arange(n.sum()) - np.repeat(n.cumsum() - n, n)
+            nth, slot = first + place, in_shard + place
             extra = np.flatnonzero(nth >= wanted[source])
             place = over_from[source[extra]] + nth[extra] - wanted[source[extra]]
             source[extra] = np.searchsorted(under_to, place, side="right")
@@ -120,13 +126,14 @@ def draw_slots(spark: SparkSession, blocks: np.ndarray, wanted: np.ndarray, shar
             size = blocks[source]
             key = scramble(((source << 40) + nth // size + seed).astype(np.uint64))
             block = permuted(nth % size, size, key)
-            yield pd.DataFrame({"shard": shard, "slot": in_shard + np.arange(n), "source_no": source, "block": block})
+            yield pd.DataFrame({"shard": shard, "slot": slot, "source_no": source, "block": block})
 
     def ahead(key: str, order: str):
         return F.coalesce(F.sum("n").over(Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     places = drawn.withColumns({"first": ahead("source_no", "shard"), "in_shard": ahead("shard", "source_no")})
-    return places.where("n > 0").mapInPandas(fill, SLOTS)
+    # a few rows make many slots, so the tasks are counted by these
+    return places.where("n > 0").repartition(ceil(total / TASK_SLOTS) or 1, "shard").mapInPandas(fill, SLOTS)
 
 
 def mix_sources(
@@ -173,7 +180,8 @@ def mix_sources(
     begin = F.greatest("start", F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     pieces = pieces.select("source_no", "block", "row", (begin - F.col("start")).alias("from_word"), (end - begin).alias("n_words"))
-    mixed = slots.join(pieces, ["source_no", "block"]).select("shard", "slot", "row", "from_word", "n_words")
+    # Spark takes the slots for as few as the draws that they come from, and would broadcast them
+    mixed = slots.hint("merge").join(pieces, ["source_no", "block"]).select("shard", "slot", "row", "from_word", "n_words")
     return docs.select("id", "source", "size", "source_size", "target", "row"), mixed
 
 
