@@ -4,6 +4,9 @@ Commands:
 
 * ``nightly --tables DIR --warehouse DIR`` - run every feed's load once over a
   folder of landing-zone tables; exits with status 1 if any feed failed.
+* ``landing --landing DIR --archive DIR --layouts DIR --mapping PATH --database DB
+  --files DIR`` - load the waiting file of every feed of a landing folder into the
+  catalog table of its name; exits with status 1 if any feed failed.
 * ``load-fixed --file PATH --layout CSV --warehouse DIR --table NAME`` - full
   refresh of one table from one fixed-width file.
 * ``restate --file PATH --mapping PATH --warehouse DIR --table NAME [--feed F]``
@@ -21,19 +24,26 @@ import argparse
 import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("feedhouse").getOrCreate()
 
 
+def _mapping_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("header", True).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="feedhouse")
     sub = p.add_subparsers(dest="cmd", required=True)
     n = sub.add_parser("nightly")
     n.add_argument("--tables", required=True)
     n.add_argument("--warehouse", required=True)
+    g = sub.add_parser("landing")
+    for a in ("--landing", "--archive", "--layouts", "--mapping", "--database", "--files"):
+        g.add_argument(a, required=True)
     f = sub.add_parser("load-fixed")
     for a in ("--file", "--layout", "--warehouse", "--table"):
         f.add_argument(a, required=True)
@@ -48,6 +58,17 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
     spark = _session()
+    if args.cmd == "landing":
+        from feedhouse.operators.delimited import Mapping
+        from feedhouse.plans.landing_runs import LandingFolder, run_landing_folder
+        from feedhouse.sinks.catalog import CatalogTables
+
+        rows = _mapping_table(spark, args.mapping)
+        mappings = {r[0]: Mapping.from_table(rows, r[0]) for r in rows.select("feed").distinct().collect()}
+        folder = LandingFolder.of(spark, args.landing, args.archive, args.layouts, mappings)
+        status = run_landing_folder(spark, folder, CatalogTables(spark, args.database, args.files))
+        return 1 if "failed" in status.values() else 0
+
     from feedhouse.sinks.warehouse import Warehouse
 
     wh = Warehouse(spark, args.warehouse)
@@ -66,8 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     from feedhouse.operators.delimited import Mapping
     from feedhouse.plans.file_loads import load_monthly_restatement
 
-    reader = spark.read.option("header", True).csv if args.mapping.endswith(".csv") else spark.read.parquet
-    mapping = Mapping.from_table(reader(args.mapping), args.feed)
+    mapping = Mapping.from_table(_mapping_table(spark, args.mapping), args.feed)
     load_monthly_restatement(
         spark, args.file, mapping, wh, args.table, strict=args.strict, reject_null_periods=args.reject_null_periods
     )

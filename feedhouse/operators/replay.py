@@ -11,33 +11,43 @@ join.  No file waits for another and nothing is replayed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.periods import month_key
 from feedhouse.operators.joins import broadcast_if_small
+from feedhouse.operators.landing import ARRIVAL_ORDER
 from feedhouse.operators.periods import MAX_LITERAL_MONTHS, in_months
 
 
-def month_winners(records: DataFrame, files: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
+def month_winners(
+    records: DataFrame, files: DataFrame, date_col: str = "TransactionDate", order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
     """``period, file_id``: for each month held by some file, the file that comes
-    last in arrival order.  ``records`` carries ``file_id``; ``files`` carries
-    ``file_id, landed_at, path``."""
+    last in ``order`` (arrival order).  ``records`` carries ``file_id``; ``files`` has
+    one row per file with ``file_id`` and the columns of ``order``."""
     held = records.select("file_id", month_key(date_col).alias("period")).filter(F.col("period").isNotNull()).distinct()
-    held = held.join(broadcast_if_small(files.select("file_id", "landed_at", "path")), "file_id")
-    return held.groupBy("period").agg(F.max_by("file_id", F.struct("landed_at", "path", "file_id")).alias("file_id"))
+    held = held.join(broadcast_if_small(files.select("file_id", *(c for c in order if c != "file_id"))), "file_id")
+    return held.groupBy("period").agg(F.max_by("file_id", F.struct(*order)).alias("file_id"))
 
 
 def replay_restatements(
-    base: DataFrame | None, records: DataFrame, files: DataFrame, columns: list[str], date_col: str = "TransactionDate"
+    base: DataFrame | None,
+    records: DataFrame,
+    files: DataFrame,
+    columns: list[str],
+    date_col: str = "TransactionDate",
+    order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
-    """The table after applying every file of ``records`` in arrival order to
-    ``base`` (None for an empty table).  Returns ``columns`` in order.
+    """The table after applying every file of ``records`` in ``order`` (arrival order)
+    to ``base`` (None for an empty table).  Returns ``columns`` in order.
 
     The records are read twice: once for the small table of winning files, once
     to keep the winners' rows and every no-date row (a broadcast left join and a
     filter).  The stored rows of months no file holds are a date-range filter."""
-    winners = broadcast_if_small(month_winners(records, files, date_col))
+    winners = broadcast_if_small(month_winners(records, files, date_col, order))
     period = month_key(date_col)
     recs = records.withColumn("__period", period)
     win = winners.select(F.col("period").alias("__period"), F.col("file_id").alias("__winner"))

@@ -45,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p.getParent())
+    fs.createNewFile(p)
+
+
 def move_path(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parent folder."""
     p, fs = _hadoop_path(spark, source)

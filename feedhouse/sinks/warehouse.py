@@ -14,8 +14,9 @@ Layout under the root::
 Writes follow three rules.  A load evaluates its whole input before the target
 changes, so bad input fails with the target untouched.  A whole table is written
 beside its target and moved into place once complete; an interrupted write leaves
-the old table, and a folder without Spark's commit marker is never taken for a
-table.  What was replaced is moved aside and never deleted here.  A month
+the old table, and a folder without a marker of completion is never taken for a
+table.  (Every table gets a marker of our own, as clusters often switch Spark's off.)
+What was replaced is moved aside and never deleted here.  A month
 restatement is one dynamic partition overwrite, so the removed months and the
 inserted rows are a single write.  Neither gives snapshot isolation: run one
 writer per target.
@@ -34,7 +35,7 @@ from pyspark.sql.types import StructType
 from feedhouse.functions.periods import month_key
 from feedhouse.operators.audit import AUDIT_SCHEMA
 from feedhouse.operators.periods import align_by_position
-from feedhouse.session import move_path, path_exists
+from feedhouse.session import move_path, path_exists, touch
 
 ARCHIVE_SCHEMA = "file_id bigint, feed string, path string, archived_at timestamp"
 NOTICE_SCHEMA = "file_id bigint, feed string, path string, size_bytes bigint, landed_at timestamp"
@@ -42,6 +43,7 @@ PERIOD = "period"
 # Partition value prefix for rows without a date; every load gets its own, so a
 # restatement never replaces no-date rows stored earlier.
 NO_DATE = "nodate-"
+COMPLETE = "_COMPLETE"
 
 
 @dataclass
@@ -89,10 +91,13 @@ class Warehouse:
     def has_table(self, name: str) -> bool:
         """Whether a complete table of that name is stored.  Finishes a replacement
         that stopped between writing the new table and moving it into place."""
-        path = self.table(name)
-        if not self.exists(f"{path}/_SUCCESS") and self.exists(f"{self._incoming(name)}/_SUCCESS"):
+        if not self._complete(self.table(name)) and self._complete(self._incoming(name)):
             self._put_in_place(name)
-        return self.exists(f"{path}/_SUCCESS")
+        return self._complete(self.table(name))
+
+    def _complete(self, path: str) -> bool:
+        """Whether a table was written to its end: marked by us, or by Spark."""
+        return any(self.exists(f"{path}/{marker}") for marker in (COMPLETE, "_SUCCESS"))
 
     def _incoming(self, name: str) -> str:
         return f"{self.root}/incoming/{name}"
@@ -143,6 +148,7 @@ class Warehouse:
         nor a failing write changes the table."""
         staged, n = self.stage(df, name)
         staged.write.mode("overwrite").parquet(self._incoming(name))
+        touch(self.spark, f"{self._incoming(name)}/{COMPLETE}")
         self._put_in_place(name)
         return n
 
@@ -155,6 +161,7 @@ class Warehouse:
             df = align_by_position(df, self.spark.read.parquet(path))
         obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+        touch(self.spark, f"{path}/{COMPLETE}")
         return int(obs.get["n"])
 
     def append_audit(self, rows: list[tuple]) -> None:
@@ -184,6 +191,7 @@ class Warehouse:
         tag = NO_DATE + "initial"
         out = df.withColumn(PERIOD, F.coalesce(month_key(date_col), F.lit(tag)))
         out.hint("rebalance", PERIOD).write.mode("overwrite").partitionBy(PERIOD).parquet(self._incoming(name))
+        touch(self.spark, f"{self._incoming(name)}/{COMPLETE}")
         self._put_in_place(name)
 
     def read_restated(self, name: str, schema: StructType) -> DataFrame:
@@ -204,3 +212,4 @@ class Warehouse:
             .partitionBy(PERIOD)
             .parquet(self.table(name))
         )
+        touch(self.spark, f"{self.table(name)}/{COMPLETE}")
