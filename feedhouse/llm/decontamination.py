@@ -1,14 +1,10 @@
 """Finding benchmark items in a corpus.
 
-Every document is seen as windows of an item's size, in five-word shingles, and a window is
-compared with the items of that size by SimHash fingerprints.  An index on blocks of the
-fingerprint finds every item within the radius: of more blocks than differing bits, at least
-one is equal.  The similarity of the shingles, weighted by how often each occurs, then
-decides.
-
-Only windows that can reach the threshold are fingerprinted: at least four fifths of such a
+Every document is seen as windows of an item's size, in five-word shingles.  An index of the
+items' shingles gives the windows that can be similar enough: at least four fifths of such a
 window's shingles stand in the item, and one that starts with a shingle that doesn't can be
-moved on without getting less similar.
+moved on without getting less similar.  The similarity of the shingles, weighted by how often
+each occurs, then decides.  No window above the threshold is lost, however the words differ.
 """
 
 from __future__ import annotations
@@ -21,9 +17,6 @@ from feedhouse.llm.tables import broadcast_if_small, keep, read_table
 
 WIDTH = 5
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS = 21, 3
-RADIUS = BLOCKS - 1
-"""A window at similarity 0.8 differs in 10 bits of 63 on average and rarely in over 20."""
 
 
 def shingles(text: Column) -> Column:
@@ -36,22 +29,6 @@ def shingles(text: Column) -> Column:
     )))
 
 
-def fingerprint(hashes: Column) -> Column:
-    """The SimHash: each bit is the one that most of the hashes have there."""
-
-    def bit(done: Column, b: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda n, h: n + F.call_function("shiftright", h, b).bitwiseAND(F.lit(1)))
-        return done.bitwiseOR(F.when(2 * ones > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0)))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(BLOCKS * BLOCK_BITS - 1)), F.lit(0).cast("bigint"), bit)
-
-
-def blocks(print_: Column) -> Column:
-    """The number and the bits of each block of a fingerprint, as one number."""
-    mask = (1 << BLOCK_BITS) - 1
-    return F.array(*(F.shiftright(print_, BLOCK_BITS * k).bitwiseAND(F.lit(mask)) + (k << BLOCK_BITS) for k in range(BLOCKS)))
-
-
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Shared shingles over all, each counted as often as it occurs."""
 
@@ -74,7 +51,7 @@ def find_items(
     """
     items = items.where(F.col(item_id).isNotNull())
     items = items.select(F.col(item_id).alias("item"), shingles(F.col(item_text)).alias("own")).where(F.size("own") > 0)
-    items = keep(items.select("*", F.size("own").alias("size"), fingerprint(F.col("own")).alias("item_print")), "items")
+    items = keep(items.withColumn("size", F.size("own")), "items")
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), shingles(F.col(text_col)).alias("hashes"))
 
     of_item = items.select("item", "size", F.explode(F.array_distinct("own")).alias("hash"))
@@ -86,20 +63,15 @@ def find_items(
     needed = F.ceil(F.lit(SIMILARITY) * F.least("size", "length")).cast("int")
     last_start = F.greatest(F.col("length") - F.col("size"), F.lit(0))
     full = F.filter("at", lambda p, k: F.coalesce(F.get("at", k + needed - 1) < p + F.col("size"), F.lit(False)) | (p > last_start))
-    found = F.array_distinct(F.transform(full, lambda p: F.struct("size", F.least(p, last_start).alias("start"))))
-    wanted = hits.where(F.size("at") >= needed).select("doc", F.explode(found).alias("window"))
-    wanted = keep(wanted.groupBy("doc").agg(F.collect_set("window").alias("windows")), "wanted_windows")
+    found = F.array_distinct(F.transform(full, lambda p: F.struct("item", "size", F.least(p, last_start).alias("start"))))
+    wanted = hits.where(F.size("at") >= needed).groupBy("doc").agg(F.flatten(F.collect_list(found)).alias("windows"))
+    wanted = keep(wanted, "wanted_windows")
 
     windows = docs.join(broadcast_if_small(wanted), "doc").select("doc", "hashes", F.explode("windows").alias("w"))
     part = F.slice("hashes", F.col("w")["start"] + 1, F.col("w")["size"])
-    windows = windows.select("doc", "w.*", part.alias("part"))
-    windows = keep(windows.withColumn("print", fingerprint(F.col("part"))), "windows")
-    indexed = keep(items.select("*", F.explode(blocks(F.col("item_print"))).alias("block")), "item_index")
-    near = windows.withColumn("block", F.explode(blocks(F.col("print")))).join(broadcast_if_small(indexed), ["size", "block"])
-    near = near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    # a pair that agrees on several blocks is compared once, at the first of them
-    same = F.array_min(F.array_intersect(blocks(F.col("print")), blocks(F.col("item_print"))))
-    near = near.where(F.col("block") == same).withColumn("similarity", weighted_similarity(F.col("part"), F.col("own")))
+    windows = windows.select("doc", "w.item", "w.start", part.alias("part"))
+    near = windows.join(broadcast_if_small(items.select("item", "own")), "item")
+    near = near.withColumn("similarity", weighted_similarity(F.col("part"), F.col("own")))
     found = near.where(F.col("similarity") >= SIMILARITY).groupBy("doc", "item")
     found = found.agg(F.max("similarity").alias("similarity"), F.min("start").alias("first_shingle"))
     return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_id), "similarity", "first_shingle")

@@ -93,9 +93,9 @@ def remove_repeated_passages(
     document with a smaller id, or further up in the same one.  ``joined`` writes the kept
     words with one space between them; otherwise the white space stays as it is.
 
-    Ids are integers and should be unique: rows that repeat an id don't count as earlier than
-    one another, and are cut at the places found in any of them.  A NULL id comes first.  A
-    NULL text has no words and stays NULL, or is empty if ``joined``.
+    Ids are integers.  They may be NULL or repeated: each row is a document of its own.  A NULL id
+    comes first, and rows with one id come in an order given by their texts.  A NULL text has no
+    words and stays NULL, or is empty if ``joined``.
     """
     name = id_col if row is None else "row"
     docs = numbered(docs, id_col, text_col, row)

@@ -23,15 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from feedhouse.llm.hashing import mix, prefix_sums, row_numbers, row_slices, span_hashes, symbol_values, text_bytes
-from feedhouse.llm.tables import keep
+from feedhouse.llm.tables import keep, with_own_numbers
 
 SLICE = 1 << 20
 GROUP_ROWS = 20_000
 """Different runs around one anchor that a task compares at once; a more frequent anchor's
 runs are dealt to several tasks, each of which compares some of the windows."""
 
-NO_ID = -(1 << 63)  # stands for a NULL id
-
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 """From a slice's bytes and row offsets to its symbols (bytes, or one hash for each word) and
 their row offsets."""
@@ -111,8 +109,7 @@ def _contents(symbols: Symbols, width: int):
                 values, _ = symbols(buf[off[i] : off[i + 1]], np.array([0, off[i + 1] - off[i]]))
                 for r in runs:
                     content = values[r["start"] : r["start"] + r["windows"] - 1 + width]
-                    if len(content) == r["windows"] - 1 + width:  # else a row that repeats an id
-                        out.append((r["anchor"], r["tasks"], docs[i], r["start"], r["windows"], content.tobytes()))
+                    out.append((r["anchor"], r["tasks"], docs[i], r["start"], r["windows"], content.tobytes()))
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             names = ["anchor", "tasks", "doc", "start", "windows", "content"]
             columns = zip(*out) if out else [[]] * 6
@@ -191,9 +188,8 @@ def repeated_windows(
     """``(doc, spans)`` for the documents with repeated windows, where ``spans`` lists the
     first repeated window and the number of windows of each stretch, in any order.
 
-    ``docs`` has the columns ``doc`` (an integer, never NULL) and ``text``.  ``dtype`` is
-    that of the symbols.  With
-    ``keep_first`` the first occurrence in the order of ``doc`` and place is not repeated.
+    ``docs`` has the columns ``doc`` (an integer of its own for each) and ``text``.  ``dtype``
+    is that of the symbols.  With ``keep_first`` the first occurrence in the order of ``doc`` and place is not repeated.
     """
     runs = docs.select("doc", "text").mapInArrow(
         _runs(symbols, width, gram), "anchor bigint, whole bigint, doc bigint, start int, windows int"
@@ -241,11 +237,11 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def numbered(docs: DataFrame, id_col: str, text_col: str, row: Column | None = None) -> DataFrame:
-    """``(doc, row, text)``: a number that orders the documents, what to return for each (its
-    id unless given), and the text as bytes.  A NULL id comes first in the order."""
-    number = F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID))
+    """``(doc, row, text)``: a number of its own that orders each document, what to return for
+    it (its id unless given), and the text as bytes."""
     row = F.col(id_col) if row is None else row
-    return docs.select(number.alias("doc"), row.alias("row"), F.col(text_col).cast("binary").alias("text"))
+    docs = docs.select(F.col(id_col).alias("id"), row.alias("row"), F.col(text_col).cast("binary").alias("text"))
+    return with_own_numbers(docs, "id", "text", "doc").select("doc", "row", "text")
 
 
 def cut_schema(docs: DataFrame, counts: tuple[str, ...]) -> StructType:

@@ -136,8 +136,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     ``n_removed`` and ``n_spans`` (removed stretches).  A byte goes if a string of 200 bytes
     that covers it also starts anywhere else in the corpus, in the same text or another one.
 
-    Ids are integers and should be unique: rows that repeat an id are cut at the places found
-    in any of them.  A NULL text is empty.
+    Ids are integers.  They may be NULL or repeated: each row is a text of its own.  A NULL text
+    is empty.
     """
     docs = numbered(docs, id_col, text_col)
     spans = repeated_windows(docs, _bytes, "u1", WIDTH, GRAM, occurs_again, keep_first=False)

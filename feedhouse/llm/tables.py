@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from feedhouse.session import new_run_dir
 from feedhouse.sources.tables import read_table
 
-__all__ = ["broadcast_if_small", "keep", "read_table"]
+__all__ = ["broadcast_if_small", "keep", "read_table", "with_own_numbers"]
 
 BROADCAST_BYTES = 32 << 20
 
@@ -23,6 +23,19 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_own_numbers(df: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+    """The rows with a number of their own that orders them by id, a NULL id first.
+
+    That is the id itself if no row lacks one and none repeats it.  Otherwise rows with one id
+    are ordered by a hash of their text, and all are stored once with their place in the order.
+    """
+    number = F.col(id_col).cast("bigint")
+    if not df.groupBy(number.alias("id")).count().where("count > 1 or id is null").head(1):
+        return df.withColumn(name, number)
+    ordered = df.orderBy(number, F.xxhash64(text_col)).withColumn(name, F.monotonically_increasing_id())
+    return keep(ordered, "numbered")
+
+
 def _memory(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes in memory."""
     size = F.lit(16).cast("bigint")

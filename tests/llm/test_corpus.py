@@ -88,6 +88,41 @@ def test_repeated_passages(docs, texts):
     assert Counter((r.doc_id, r.kept, r.n_removed) for r in got.collect()) == want
 
 
+@pytest.fixture(scope="module")
+def odd_ids(spark):
+    """Rows without an id, rows that repeat one, and empty texts among both."""
+    rng = random.Random(11)
+    shared = prose(rng, 60)
+    texts = [shared, prose(rng, 9) + " " + shared, "", None, prose(rng, 50), shared, prose(rng, 80), shared + " " + prose(rng, 50)]
+    rows = [(i, t) for i, t in zip([None, None, None, 7, 7, 7, 3, 7], texts)] + [(None, texts[4]), (7, ""), (3, "a few words")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    ordered = df.orderBy("doc_id", F.xxhash64(F.col("text").cast("binary"))).collect()
+    return df, [(r.doc_id, r.text) for r in ordered]
+
+
+def test_rows_without_own_id_are_cut_by_themselves(odd_ids):
+    docs, rows = odd_ids
+    raw = [(t or "").encode() for _, t in rows]
+    seen = Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
+    want = Counter()
+    for (doc, _), b in zip(rows, raw):
+        gone = {k for i in range(len(b) - 199) if seen[b[i : i + 200]] > 1 for k in range(i, i + 200)}
+        want[doc, bytes(c for k, c in enumerate(b) if k not in gone)] += 1
+    got = suffix_dedup.remove_repeated_strings(docs).collect()
+    assert Counter((r.doc_id, bytes(r.kept)) for r in got) == want
+
+    seen, want = set(), Counter()
+    for doc, text in rows:
+        words, gone = (text or "").split(), set()
+        for i in range(len(words) - 19):
+            window = tuple(words[i : i + 20])
+            gone |= {*range(i, i + 20)} if window in seen else set()
+            seen.add(window)
+        want[doc, " ".join(w for k, w in enumerate(words) if k not in gone)] += 1
+    got = passage_dedup.remove_repeated_passages(docs, joined=True).collect()
+    assert Counter((r.doc_id, r.kept) for r in got) == want
+
+
 def test_near_duplicate_groups(docs, texts):
     rows = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(docs, width=2).collect()}
     sets = {}
@@ -271,6 +306,36 @@ def test_benchmark_items(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 0), (2, 0), (5, 1)}
 
 
+def test_benchmark_items_at_the_threshold(spark):
+    """All pairs, with the words of each item changed until the similarity is just about 0.8."""
+    rng = random.Random(12)
+    items = [[f"w{rng.randrange(5000)}" for _ in range(rng.choice([30, 31, 44]))] for _ in range(150)]
+    rows = []
+    for words in items:
+        near, at = list(words), rng.sample(range(len(words)), 2)
+        for k in at[: rng.choice([1, 1, 2])]:
+            near[k] = "new"
+        rows.append(near[rng.randrange(3) :] + items[0][:6] * rng.choice([0, 1]))
+
+    def shingles(words):
+        return Counter(zip(*(words[k:] for k in range(5))))
+
+    want = {}
+    for d, text in enumerate(rows):
+        for i, words in enumerate(items):
+            size = min(len(words), len(text))
+            for start in range(len(text) - size + 1):
+                a, b = shingles(text[start : start + size]), shingles(words)
+                if (alike := (a & b).total() / (a | b).total()) >= 0.8:
+                    want[d, i] = max(alike, want.get((d, i), 0))
+    as_table = [(i, " ".join(words)) for i, words in enumerate(rows)], [(i, " ".join(words)) for i, words in enumerate(items)]
+    got = decontamination.find_items(
+        spark.createDataFrame(as_table[0], "doc_id bigint, text string"), spark.createDataFrame(as_table[1], "item_id bigint, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in got} == pytest.approx(want)
+    assert sum(alike < 0.83 for alike in want.values()) >= 5 and len(want) < len(rows)
+
+
 def test_batches(docs, spark):
     sizes = np.array([1, 2, 5, 6, 20])
     assert packing.best_boundaries(sizes, np.array([9, 9, 9, 9, 1]), 3).tolist() == [2, 6, 20]
