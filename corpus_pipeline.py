@@ -4,12 +4,13 @@ Each stage takes the session, the documents its predecessor kept and the folder
 corpus tables, and returns the documents it keeps, with all their columns.  The last returns
 the batch of each document.  Between stages the documents are written to shared storage.
 
-Rows without an id are never dropped as duplicates or contaminated; rows that repeat an id
-share its fate.
+Each row is judged by itself, also if it has no id or repeats one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +19,15 @@ from feedhouse.llm.near_duplicates import near_duplicate_groups
 from feedhouse.llm.packing import pack, word_tokens
 from feedhouse.llm.passage_dedup import remove_repeated_passages
 from feedhouse.llm.quality import bucket_weights, find_threshold, judge, with_labels
-from feedhouse.llm.tables import broadcast_if_small, keep, read_table
+from feedhouse.llm.tables import broadcast_if_small, keep, read_table, with_own_numbers
 
 
-def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """The documents whose id is not among ``ids``."""
-    gone = keep(ids.select(F.col("doc_id").alias("gone_id")).distinct(), name)
-    return docs.join(broadcast_if_small(gone), docs["doc_id"] == gone["gone_id"], "left_anti")
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The documents but for those that ``find`` returns the ids of."""
+    docs = with_own_numbers(docs, "doc_id", "text", "own_number")
+    gone = find(docs.select(F.col("own_number").alias("doc_id"), "text"))
+    gone = keep(gone.select(F.col("doc_id").alias("gone_number")).distinct(), name)
+    return docs.join(broadcast_if_small(gone), docs["own_number"] == gone["gone_number"], "left_anti").drop("own_number")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,7 +45,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return without(docs, near_duplicate_groups(docs).where("not kept"), "duplicates")
+    return without(docs, lambda texts: near_duplicate_groups(texts).where("not kept"), "duplicates")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -60,7 +63,8 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return without(docs, find_items(docs, read_table(spark, root, "benchmark")), "contaminated")
+    items = read_table(spark, root, "benchmark")
+    return without(docs, lambda texts: find_items(texts, items), "contaminated")
 
 
 def batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
