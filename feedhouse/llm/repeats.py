@@ -30,6 +30,9 @@ GROUP_ROWS = 20_000
 """Different runs around one anchor that a task compares at once; a more frequent anchor's
 runs are dealt to several tasks, each of which compares some of the windows."""
 
+HOT_CLASSES = 10_000
+"""A class of equal runs with more than this fraction of all copies is joined by itself."""
+
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 """From a slice's bytes and row offsets to its symbols (bytes, or one hash for each word) and
 their row offsets."""
@@ -213,7 +216,11 @@ def repeated_windows(
     dealt = dealt.repartition("anchor", "task").sortWithinPartitions("anchor", "task", "doc", "start")
     compared = dealt.mapInArrow(_compare(compare, dtype, width), "doc bigint, start int, windows int")
 
-    copied = shared.join(classes.where("copies > 1").select("anchor", "whole", "first"), ["anchor", "whole"])
+    # runs with very many copies would land in one task each; at most HOT_CLASSES are that common
+    often = classes.where("copies > 1").select("anchor", "whole", "first", "copies")
+    most = (classes.agg(F.sum("copies")).first()[0] or 0) / HOT_CLASSES
+    hot, key = F.broadcast(often.where(F.col("copies") > most)), ["anchor", "whole"]
+    copied = shared.join(hot, key).union(shared.join(hot, key, "left_anti").join(often.where(F.col("copies") <= most), key))
     if keep_first:
         copied = copied.where((F.col("doc") != F.col("first.doc")) | (F.col("start") != F.col("first.start")))
     spans = copied.select("doc", "start", "windows").union(compared)
