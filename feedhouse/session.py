@@ -59,3 +59,9 @@ def move_path(spark: SparkSession, source: str, target: str) -> None:
     fs.mkdirs(to.getParent())
     if not fs.rename(p, to):
         raise OSError(f"could not move {source} to {target}")
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Only for those that the same run has made."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
