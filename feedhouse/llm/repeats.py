@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from feedhouse.llm.hashing import mix, prefix_sums, row_numbers, row_slices, span_hashes, symbol_values, text_bytes
-from feedhouse.llm.tables import keep, with_own_numbers
+from feedhouse.llm.tables import discard, keep, with_own_numbers
 
 SLICE = 1 << 20
 GROUP_ROWS = 20_000
@@ -201,6 +201,7 @@ def repeated_windows(
     # stored, so that the join reads both sides as they are and can split a frequent anchor
     often = keep(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "shared_anchors")
     shared = keep(runs.join(often, "anchor"), "shared_runs")
+    discard(runs)
 
     place = F.struct("doc", "start", "windows")
     classes = shared.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
@@ -224,7 +225,9 @@ def repeated_windows(
     if keep_first:
         copied = copied.where((F.col("doc") != F.col("first.doc")) | (F.col("start") != F.col("first.start")))
     spans = copied.select("doc", "start", "windows").union(compared)
-    return keep(spans.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("spans")), "repeated_spans")
+    spans = keep(spans.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("spans")), "repeated_spans")
+    discard(shared)
+    return spans
 
 
 def covered(spans: list[dict] | None, size: int, width: int) -> np.ndarray:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from feedhouse.session import new_run_dir
+from feedhouse.session import delete_path, new_run_dir
 from feedhouse.sources.tables import read_table
 
-__all__ = ["broadcast_if_small", "keep", "read_table", "with_own_numbers"]
+__all__ = ["broadcast_if_small", "discard", "keep", "read_table", "with_own_numbers"]
 
 BROADCAST_BYTES = 32 << 20
 
+_kept: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # the folders of stored results
+
 
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the cluster's shared folder and read it back:
@@ -20,7 +24,14 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = f"{new_run_dir(spark, name)}/{name}.parquet"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _kept[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete a large result of :func:`keep` that nothing will read again."""
+    delete_path(stored.sparkSession, _kept.pop(stored))
 
 
 def with_own_numbers(df: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
