@@ -20,14 +20,16 @@ from feedhouse.streaming.ingest import ingest_notices, requeue_failed
 
 def ingest_landed_once(spark: SparkSession, root: str, notices_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restate the transaction table from each newly noticed delimited file, one
-    file per micro-batch in arrival order, and return the table as stored.
-    Failed files stay in landing and are re-noticed for the next run."""
+    after the other in arrival order, and return the table as stored.  Failed files
+    stay in landing and are re-noticed for the next run.  A file that is applied late,
+    after newer ones, leaves the months that they hold alone."""
     ctx = FeedContext(spark, root)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "ingest"))
     requeue_failed(spark, wh, ctx.files.filter(ctx.rules.is_delimited()), notices_dir)
 
     def load(file_id: int, feed: str) -> None:
-        restate_from_file(ctx, wh, file_id, BASE_TABLE, load_id=str(file_id))
+        newer = newer_applied(ctx, wh, feed, file_id)
+        restate_from_file(ctx, wh, file_id, BASE_TABLE, load_id=str(file_id), newer=newer)
 
     ingest_notices(spark, notices_dir, wh, "delimited", load)
     if not wh.has_table(BASE_TABLE):
@@ -48,10 +50,10 @@ def ingest_fixed_width_stream(
     requeue_failed(spark, wh, ctx.files.filter(~ctx.rules.is_delimited()), notices_dir)
 
     def load(file_id: int, feed: str) -> None:
-        path = superseded_path(ctx, wh, feed, file_id)
-        if path is None:
+        if newer_applied(ctx, wh, feed, file_id) is None:
             full_refresh(ctx, wh, feed, file_id)
         else:
+            path = ctx.files.filter(F.col("file_id") == file_id).select("path").first()[0]
             wh.record_archive([(file_id, feed, path)])
             wh.append_audit([(feed, path, "skipped", "a newer file is loaded", None)])
 
@@ -59,14 +61,15 @@ def ingest_fixed_width_stream(
     return current_fixed_width_tables(ctx, wh)
 
 
-def superseded_path(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int) -> str | None:
-    """The file's path if a file of its feed that landed after it has been loaded."""
+def newer_applied(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int) -> DataFrame | None:
+    """The files of a feed that this warehouse has loaded although they landed after
+    ``file_id``; None if there are none, as in any run that keeps the order."""
     place = F.struct(*ld.ARRIVAL_ORDER)
     files = ctx.files.filter(F.col("feed") == feed)
-    newest = files.join(wh.archived(), "file_id", "left_semi").agg(F.max(place).alias("newest"))
-    own = files.filter(F.col("file_id") == file_id).select("path", place.alias("own"))
-    found = own.crossJoin(newest).filter("newest > own").first()  # one row on each side
-    return found["path"] if found else None
+    own = F.broadcast(files.filter(F.col("file_id") == file_id).select(place.alias("own")))  # one row
+    loaded = files.join(wh.archived(), "file_id", "left_semi")
+    newer = loaded.join(own, place > F.col("own")).drop("own")
+    return None if newer.isEmpty() else newer
 
 
 def current_fixed_width_tables(ctx: FeedContext, wh: Warehouse) -> DataFrame:

@@ -21,7 +21,6 @@ posts it again, so the next run retries it.
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +31,19 @@ from feedhouse.sinks.warehouse import NOTICE_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
 
+NOTICE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def post_notices(files: DataFrame, notices_dir: str) -> None:
+    """Add one notice file that names every file of a listing to the notice folder,
+    on whatever storage holds it.  Times keep their microseconds, as they decide the
+    order in which files are applied."""
+    notices = files.select("file_id", "feed", "path", "size_bytes", "landed_at")
+    writer = notices.coalesce(1).write.mode("append").option("timestampFormat", NOTICE_TIME)
+    writer.json(notices_dir)
+
+
 def ingest_notices(
     spark: SparkSession,
     notices_dir: str,
@@ -49,7 +58,7 @@ def ingest_notices(
     next file."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch holds the notices of one notice file: a handful of rows.
+        # A micro-batch holds one notice file: a short row for each file to apply in turn.
         notices = batch.orderBy(*ARRIVAL_ORDER).collect()
         ids = spark.createDataFrame([(int(r["file_id"]),) for r in notices], "file_id bigint")
         done = {int(r[0]) for r in wh.archived().join(ids, "file_id", "left_semi").select("file_id").collect()}
@@ -85,27 +94,10 @@ def requeue_failed(spark: SparkSession, wh: Warehouse, files: DataFrame, notices
         .join(wh.archived().select("file_id"), "file_id", "left_anti")
         .join(present, "file_id", "left_semi")
     )
-    rows = retry.orderBy(*ARRIVAL_ORDER).collect()
-    if rows:
-        # One new notice file directly in the notice folder, where the stream
-        # looks; the files it names are the failed ones still waiting.
-        tag = uuid.uuid4().hex[:12]
-        tmp = f"{notices_dir.rstrip('/')}/_retry-{tag}"
-        spark.createDataFrame(rows, retry.schema).coalesce(1).write.json(tmp)
-        _publish_single_file(spark, tmp, f"{notices_dir.rstrip('/')}/retry-{tag}.json")
-    return len(rows)
-
-
-def _publish_single_file(spark: SparkSession, folder: str, target: str) -> None:
-    """Move the one data file Spark wrote into ``folder`` to ``target``, then drop
-    the folder (both were made by this call)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = src_dir.getFileSystem(conf)
-    parts = [st.getPath() for st in fs.listStatus(src_dir) if st.getPath().getName().startswith("part-")]
-    fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target))
-    fs.delete(src_dir, True)
+    n = retry.count()
+    if n:
+        post_notices(retry, notices_dir)
+    return n
 
 
 def ingest_files_once(

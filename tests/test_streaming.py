@@ -7,6 +7,8 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from feedhouse.functions.periods import month_key
+from feedhouse.operators.replay import replay_restatements
 from feedhouse.plans.context import FeedContext
 from feedhouse.plans.fixed_width_jobs import parse_file
 from feedhouse.plans.ingest_jobs import ingest_fixed_width_stream, ingest_landed_once
@@ -14,6 +16,7 @@ from feedhouse.plans.restatement_jobs import apply_waiting_files
 from feedhouse.operators.landing import ARRIVAL_ORDER
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.streaming.arrivals import LISTING_SCHEMA, landing_arrivals
+from feedhouse.streaming.ingest import post_notices
 from tests.support import bag
 
 
@@ -83,6 +86,26 @@ def test_late_retry_does_not_replace_a_newer_refresh(spark, workdir, sf0001):
     assert {r.file_id for r in wh.archived().collect()} == {rows[0].file_id, rows[-1].file_id}
 
 
+def test_late_retry_leaves_the_months_of_newer_files_alone(spark, workdir, sf0001):
+    ctx = FeedContext(spark, sf0001)
+    files = ctx.loadable_delimited().join(ctx.header_checks().filter("ok").select("file_id"), "file_id", "left_semi")
+    months = ctx.records(files).select("file_id", month_key("TransactionDate").alias("month")).dropna().distinct()
+    held = {}
+    for r in months.collect():
+        held.setdefault(r.file_id, set()).add(r.month)
+    rows = [r for r in files.orderBy(*ARRIVAL_ORDER).collect() if r.file_id in held]
+    old, new = next((a, b) for i, a in enumerate(rows) for b in rows[i + 1 :] if held[a.file_id] & held[b.file_id])
+    nd, wdir = f"{workdir}/notices", f"{workdir}/wh"
+    for late in (new, old):
+        post_notices(spark.createDataFrame([late], files.schema), nd)
+        got = ingest_landed_once(spark, sf0001, nd, wdir)
+    pair = files.filter(F.col("file_id").isin(old.file_id, new.file_id))
+    want = replay_restatements(
+        ctx.tables.base_transactions, ctx.records(pair), pair, ctx.mapping.target_names, "TransactionDate"
+    )
+    assert bag(got.collect()) == bag(want.collect())
+
+
 def test_failed_file_is_retried_on_the_next_run(spark, workdir):
     from feedhouse.streaming.ingest import ingest_notices, requeue_failed
 
