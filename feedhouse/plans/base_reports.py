@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.periods import month_index, month_key
@@ -141,17 +141,31 @@ FROM base_transactions WHERE "MemberNo" IS NOT NULL AND "TransactionDate" IS NOT
 """
 
 
+def _month_ends(base: DataFrame) -> DataFrame:
+    """Per member and month with transactions: whether the member is in force at the month's
+    end (not if its latest date holds a CANCEL), and whether it joined (a NEW) in the month."""
+    base = base.filter(F.col("MemberNo").isNotNull() & F.col(DATE).isNotNull())
+    kind = F.coalesce("TransType", F.lit(""))
+    days = base.groupBy("MemberNo", DATE).agg(
+        F.every(kind != "CANCEL").alias("in_force"), F.some(kind == "NEW").alias("joined")
+    )
+    return days.groupBy("MemberNo", month_index(DATE).alias("month")).agg(
+        F.max_by("in_force", DATE).alias("in_force"), F.some("joined").alias("joined")
+    )
+
+
+def _period_of(month: str) -> Column:
+    """The yyyyMM text of a month's index."""
+    return F.format_string("%04d%02d", F.floor(F.col(month) / 12), F.col(month) % 12 + 1)
+
+
 def members_in_force_by_month(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per calendar month, from the first to the last in the stored table: members in
     force at its end, and how many were gained and lost since the month before.
 
     A member is in force from its first transaction on, except while its latest date
     holds a CANCEL.  Rows without a member or a date are left out."""
-    base = _base(spark, root, warehouse).filter(F.col("MemberNo").isNotNull() & F.col(DATE).isNotNull())
-    stays = ~F.coalesce(F.col("TransType") == "CANCEL", F.lit(False))
-    days = base.groupBy("MemberNo", DATE).agg(F.every(stays).alias("in_force"))
-    ends = days.groupBy("MemberNo", month_index(DATE).alias("month")).agg(F.max_by("in_force", DATE).alias("in_force"))
-
+    ends = _month_ends(_base(spark, root, warehouse))
     before = F.lag("in_force", 1, False).over(Window.partitionBy("MemberNo").orderBy("month"))
     changes = ends.withColumn("before", before).groupBy("month").agg(
         F.count_if(F.col("in_force") & ~F.col("before")).alias("gained"),
@@ -161,7 +175,7 @@ def members_in_force_by_month(spark: SparkSession, root: str, warehouse: str | N
     calendar = changes.agg(F.sequence(F.min("month"), F.max("month")).alias("months"))
     months = calendar.select(F.explode("months").alias("month")).join(changes, "month", "left").fillna(0)
     return months.select(
-        F.format_string("%04d%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("period"),
+        _period_of("month").alias("period"),
         F.sum(F.col("gained") - F.col("lost")).over(Window.orderBy("month")).alias("in_force"),
         "gained",
         "lost",
@@ -183,3 +197,52 @@ SELECT strftime(month, '%Y%m') AS period, count(*) FILTER (now) AS in_force,
        count(*) FILTER (now AND NOT before) AS gained, count(*) FILTER (before AND NOT now) AS lost
 FROM standing GROUP BY 1
 """
+
+
+def cohort_retention(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Of the members who joined in each month, how many are in force at the end of that month
+    and of every later one, up to the last month in the stored table.
+
+    A member joins with its first NEW transaction; members without one are left out.  Who
+    cancels and comes back counts again from then on."""
+    member = Window.partitionBy("MemberNo")
+    ends = _month_ends(_base(spark, root, warehouse)).select(
+        "month",
+        F.min(F.when(F.col("joined"), F.col("month"))).over(member).alias("cohort"),
+        F.col("in_force").cast("int").alias("now"),
+        F.lag(F.col("in_force").cast("int")).over(member.orderBy("month")).alias("before"),
+    )
+    # what happened before a member joined decides how it stands in its first month
+    steps = ends.groupBy("cohort", F.greatest("month", "cohort").alias("month")).agg(
+        F.sum(F.col("now") - F.coalesce("before", F.lit(0))).alias("gained"),
+        F.count_if(F.col("before").isNull()).alias("members"),
+    )
+    # one row per cohort and month from here on
+    last = steps.agg(F.max("month").alias("last"))
+    cohorts = steps.filter("cohort is not null").groupBy("cohort").agg(F.sum("members").alias("n_members"))
+    ages = cohorts.crossJoin(F.broadcast(last)).select("cohort", "n_members", F.explode(F.sequence("cohort", "last")).alias("month"))
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    return ages.join(steps.drop("members"), ["cohort", "month"], "left").select(
+        _period_of("cohort").alias("cohort"),
+        (F.col("month") - F.col("cohort")).cast("int").alias("age"),
+        "n_members",
+        F.sum(F.coalesce("gained", F.lit(0))).over(so_far).alias("in_force"),
+    )
+
+
+COHORT_RETENTION_SQL = """
+WITH days AS (
+    SELECT "MemberNo" AS member, "TransactionDate" AS day, bool_or(coalesce("TransType" = 'CANCEL', false)) AS gone,
+           bool_or(coalesce("TransType" = 'NEW', false)) AS joined
+    FROM base_transactions WHERE "MemberNo" IS NOT NULL AND "TransactionDate" IS NOT NULL GROUP BY ALL),
+cohorts AS (SELECT member, date_trunc('month', min(day))::TIMESTAMP AS cohort FROM days WHERE joined GROUP BY member),
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(day))::TIMESTAMP, max(day)::TIMESTAMP, INTERVAL 1 MONTH)) AS month
+    FROM days),
+standing AS (
+    SELECT cohort, month, member, NOT arg_max(gone, day) AS now
+    FROM cohorts JOIN months ON month >= cohort JOIN days USING (member) WHERE day < month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT strftime(cohort, '%Y%m') AS cohort, date_diff('month', cohort, month)::INTEGER AS age, count(*) AS n_members,
+       count(*) FILTER (now) AS in_force
+FROM standing GROUP BY standing.cohort, month
+"""

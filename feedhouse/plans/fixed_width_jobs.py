@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.operators import landing as ld
@@ -191,24 +191,30 @@ def wide_history(ctx: FeedContext, feed: str, fields: list[str] | None = None) -
     return parse_fixed_width(lines, cols, keep=("file_id", "line_no"))
 
 
-def calls_by_club_day(spark: SparkSession, root: str, feed: str = "roadside_calls") -> DataFrame:
-    """Daily roadside call counts per dispatching club from every call file ever
-    landed.  A call needs a 12-digit call_id and a valid 14-digit call_ts
-    (yyyyMMddHHmmss); a call repeated within or across files counts once per
-    club and day."""
-    ctx = FeedContext(spark, root)
-    rows = wide_history(ctx, feed, ["call_id", "call_ts", "dispatch_club"])
+def compact_date(text: Column) -> Column:
+    """The date in the first eight digits (yyyyMMdd) of a text, NULL if there is no such day."""
+    return F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)).try_cast("date")
+
+
+def dated_calls(ctx: FeedContext, feed: str, fields: list[str]) -> DataFrame:
+    """``call_id, call_ts, day`` and the named columns of every call ever landed.  A call needs
+    a 12-digit call_id and a valid 14-digit call_ts (yyyyMMddHHmmss)."""
+    rows = wide_history(ctx, feed, ["call_id", "call_ts", *fields])
     ts = F.col("call_ts")
-    iso = F.concat_ws("-", F.substring(ts, 1, 4), F.substring(ts, 5, 2), F.substring(ts, 7, 2))
-    day = iso.try_cast("date")
     time_ok = (
         (F.substring(ts, 9, 2).cast("int") < 24)
         & (F.substring(ts, 11, 2).cast("int") < 60)
         & (F.substring(ts, 13, 2).cast("int") < 60)
     )
-    good = rows.filter(ts.rlike(r"^\d{14}$") & F.col("call_id").rlike(r"^\d{12}$")).withColumn("day", day)
-    good = good.filter(F.col("day").isNotNull() & time_ok)
-    return good.groupBy("dispatch_club", "day").agg(F.count_distinct("call_id").alias("n_calls"))
+    good = rows.filter(ts.rlike(r"^\d{14}$") & F.col("call_id").rlike(r"^\d{12}$")).withColumn("day", compact_date(ts))
+    return good.filter(F.col("day").isNotNull() & time_ok)
+
+
+def calls_by_club_day(spark: SparkSession, root: str, feed: str = "roadside_calls") -> DataFrame:
+    """Daily roadside call counts per dispatching club from every call file ever
+    landed.  A call repeated within or across files counts once per club and day."""
+    calls = dated_calls(FeedContext(spark, root), feed, ["dispatch_club"])
+    return calls.groupBy("dispatch_club", "day").agg(F.count_distinct("call_id").alias("n_calls"))
 
 
 # DuckDB statements of what the jobs return, used to check them.

@@ -1,5 +1,5 @@
-"""Upkeep of the stored transaction table as a catalog table: undoing a bad file, and deleting
-months past their retention time.
+"""Upkeep of the stored transaction table as a catalog table: undoing a bad file, deleting
+months past their retention time, and publishing row changes for copies to follow.
 
 The commit log says which file was applied when.  What a file left in the table can be undone
 from it: a month that the file wrote last returns to the last other commit that holds it, or to
@@ -8,6 +8,8 @@ the table's opening rows.  Only those months are written again.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,17 @@ from feedhouse.operators.joins import broadcast_if_small
 from feedhouse.operators.periods import batch_months, in_months
 from feedhouse.operators.replay import replay_restatements
 from feedhouse.plans.context import FeedContext
-from feedhouse.plans.delimited_jobs import BASE_COLUMNS_SQL, DATE_COLUMN, LOADABLE_DELIMITED_SQL, _typed_sql
+from feedhouse.plans.delimited_jobs import (
+    BASE_COLUMNS_SQL,
+    DATE_COLUMN,
+    DELIMITED_HEADER_CHECK_SQL,
+    LOADABLE_DELIMITED_SQL,
+    _typed_sql,
+)
 from feedhouse.sinks.catalog import NO_DATE, CatalogTables
 
 FIRST_KEPT = "202301"
+KEPT_CHANGES = timedelta(days=31)
 
 
 def committed_table(ctx: FeedContext, commits: DataFrame) -> DataFrame:
@@ -97,6 +106,94 @@ def expire_old_periods(spark: SparkSession, root: str, first_kept: str = FIRST_K
     return tables.read_table(table)
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row whose number of copies differs between two tables, and ``change``, the
+    copies in the new one minus those in the old one.  NULL equals NULL."""
+    sides = old.withColumn("change", F.lit(-1)).union(new.withColumn("change", F.lit(1)))
+    return sides.groupBy(*new.columns).agg(F.sum("change").alias("change")).filter("change != 0")
+
+
+def with_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of a table after :func:`row_changes` were applied to it."""
+    copies = table.withColumn("change", F.lit(1).cast("bigint")).union(changes.select(*table.columns, "change"))
+    copies = copies.groupBy(*table.columns).agg(F.sum("change").cast("int").alias("copies")).filter("copies > 0")
+    return copies.select(*table.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).drop("copy")
+
+
+def follow(tables: CatalogTables, table: str, changes: DataFrame) -> None:
+    """Bring a copy of the stored table up to date from row changes alone.  Months without a
+    change keep their files."""
+    months = batch_months(changes, DATE_COLUMN)
+    if months is None:
+        raise ValueError("The changes touch too many months; copy the whole table instead")
+    touched = F.col(DATE_COLUMN).isNull() | in_months(DATE_COLUMN, months)
+    rows, _ = tables.stage(with_changes(tables.read_table(table).where(touched), changes), table)
+    tables.restate(table, rows, DATE_COLUMN, also=[*months, NO_DATE])
+
+
+def changes_since(ctx: FeedContext, since: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored table just before the first commit at or after ``since`` (default: 31 days
+    before the last commit), and its row changes from then to the last commit.  Commits of
+    files whose header can't be mapped change nothing and don't count.
+
+    Only months that a commit since then holds are compared, and the rows without a date."""
+    mapped = broadcast_if_small(ctx.header_checks().filter("ok").select("file_id"))
+    commits = ctx.tables.base_commits.join(mapped, "file_id", "left_semi")
+    if since is None:
+        last = commits.agg(F.max("committed_at")).first()[0]
+        since = last and last - KEPT_CHANGES
+    recent = F.col("committed_at") >= F.lit(since).cast("timestamp")
+    files = ctx.loadable_delimited().join(commits.filter(recent).select("file_id"), "file_id", "left_semi")
+    months = batch_months(ctx.records(files), DATE_COLUMN)
+    old, new = committed_table(ctx, commits.filter(~recent)), committed_table(ctx, commits)
+    touched = F.lit(True) if months is None else F.col(DATE_COLUMN).isNull() | in_months(DATE_COLUMN, months)
+    return old, row_changes(old.filter(touched), new.filter(touched))
+
+
+def stored_table_changes(
+    spark: SparkSession, root: str, since: datetime | None = None, tables: CatalogTables | None = None
+) -> DataFrame:
+    """The net row changes of the stored table since a time, for downstream copies to follow
+    without a full reload: each distinct row with the copies gained or lost.
+
+    With ``tables`` the copy there, which must be as the table was at that time, is brought up to
+    date from the changes.  Without, such a copy is made first."""
+    ctx = FeedContext(spark, root)
+    table = ctx.delimited_feed
+    old, changes = changes_since(ctx, since)
+    if tables is None:
+        tables = CatalogTables.for_run(spark, "changes")
+        tables.restate(table, old, DATE_COLUMN)
+    tables.replace_table(changes, f"{table}_changes")
+    changes = tables.read_table(f"{table}_changes")
+    follow(tables, table, changes)
+    return changes
+
+
+def _committed_sql(commits: str) -> str:
+    """The table after the commits in a view: no two commits write one month in the end."""
+    return f"""
+SELECT {BASE_COLUMNS_SQL} FROM records JOIN {commits} USING (file_id)
+WHERE period IS NULL OR (committed_at, commit_id) = (
+    SELECT max((c.committed_at, c.commit_id)) FROM {commits} c JOIN held USING (file_id) WHERE held.period = records.period)
+UNION ALL
+SELECT {BASE_COLUMNS_SQL} FROM base_opening
+WHERE "TransactionDate" IS NULL
+   OR strftime("TransactionDate", '%Y%m') NOT IN (SELECT period FROM held JOIN {commits} USING (file_id))"""
+
+
+STORED_TABLE_CHANGES_SQL = f"""
+WITH {_typed_sql(LOADABLE_DELIMITED_SQL)},
+records AS (SELECT typed.*, strftime("TransactionDate", '%Y%m') AS period FROM typed),
+held AS (SELECT DISTINCT file_id, period FROM records WHERE period IS NOT NULL),
+counted AS (SELECT * FROM base_commits WHERE file_id IN (SELECT file_id FROM ({DELIMITED_HEADER_CHECK_SQL}) WHERE ok)),
+earlier AS (SELECT * FROM counted WHERE committed_at < (SELECT max(committed_at) - INTERVAL {31 * 24} HOUR FROM counted)),
+sides AS (SELECT *, 1 AS copies FROM ({_committed_sql("counted")})
+          UNION ALL
+          SELECT *, -1 FROM ({_committed_sql("earlier")}))
+SELECT {BASE_COLUMNS_SQL}, sum(copies)::BIGINT AS change FROM sides GROUP BY ALL HAVING sum(copies) <> 0
+"""
+
 BACK_OUT_RESTATEMENT_SQL = f"""
 WITH {_typed_sql(LOADABLE_DELIMITED_SQL)},
 records AS (SELECT typed.*, strftime("TransactionDate", '%Y%m') AS period FROM typed),

@@ -9,7 +9,14 @@ from collections import Counter
 import pytest
 
 from feedhouse.plans.context import FeedContext
-from feedhouse.plans.stored_table_jobs import back_out, back_out_restatement, committed_table, expire_old_periods
+from feedhouse.plans.stored_table_jobs import (
+    back_out,
+    back_out_restatement,
+    changes_since,
+    committed_table,
+    expire_old_periods,
+    stored_table_changes,
+)
 from feedhouse.sinks.catalog import CatalogTables
 from feedhouse.streaming.club_report import refresh
 from tests.test_delimited import HEADERS
@@ -86,6 +93,21 @@ def test_undone_files(spark, root):
     assert [r.status for r in tables.audit().collect()] == ["success"] * 2
 
 
+@pytest.mark.parametrize("since", [0, 3, 5, 9])
+def test_a_copy_follows_from_the_changes_alone(spark, root, since):
+    ctx = FeedContext(spark, root)
+    start = dt.datetime(2024, 6, 1) + dt.timedelta(days=since)
+    old, new = replay([f for i, f in enumerate(COMMITS) if min(i, 5) < since]), replay(COMMITS)
+    tables = CatalogTables.for_run(spark, "changes_test")
+    before, _ = changes_since(ctx, start)
+    assert members(before) == old
+    tables.restate(ctx.delimited_feed, before)
+    got = stored_table_changes(spark, root, start, tables)
+    changes = {(r.MemberNo, r.TransactionDate and str(r.TransactionDate), r.ClubNo): r.change for r in got.collect()}
+    assert changes == {row: new[row] - old[row] for row in {*old, *new} if new[row] != old[row]}
+    assert members(tables.read_table(ctx.delimited_feed)) == new
+
+
 def test_old_months_go(spark, root):
     kept = {first: members(expire_old_periods(spark, root, first)) for first in ("202401", "202402", "209901")}
     assert kept == {

@@ -11,6 +11,7 @@ from feedhouse.plans import (
     delimited_jobs as dj,
     fixed_width_jobs as fw,
     landing_reports as lr,
+    member_service as ms,
     restatement_jobs as rj,
     roster_jobs as ro,
 )
@@ -74,6 +75,9 @@ CASES = {
     "base_exact_duplicates": (br.base_exact_duplicates, br.BASE_EXACT_DUPLICATES_SQL),
     "member_activity_by_month": (br.member_activity_by_month, br.MEMBER_ACTIVITY_BY_MONTH_SQL),
     "members_in_force_by_month": (br.members_in_force_by_month, br.MEMBERS_IN_FORCE_BY_MONTH_SQL),
+    "cohort_retention": (br.cohort_retention, br.COHORT_RETENTION_SQL),
+    "member_service_history": (ms.member_service_history, ms.MEMBER_SERVICE_HISTORY_SQL),
+    "repeat_breakdowns": (ms.repeat_breakdowns, ms.REPEAT_BREAKDOWNS_SQL),
     "feed_arrival_gaps": (lr.feed_arrival_gaps, lr.FEED_ARRIVAL_GAPS_SQL),
 }
 
