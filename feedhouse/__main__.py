@@ -10,9 +10,9 @@ Commands:
 * ``load-fixed --file PATH --layout CSV --warehouse DIR --table NAME`` - full
   refresh of one table from one fixed-width file.
 * ``restate --file PATH --mapping PATH --warehouse DIR --table NAME [--feed F]``
-  - monthly restatement of one table from one delimited file; the mapping is a
-  Parquet or CSV table of ``feed, position, source_header, target_column,
-  target_type``.
+  - monthly restatement of one table from a delimited file, or a folder of its parts; the mapping is a
+  table of ``feed, position, source_header, target_column, target_type``: a CSV file, a
+  Parquet folder, or a catalog table by name.
 
 The Spark session comes from ``spark-submit`` or the environment; set
 ``spark.checkpoint.dir`` to shared storage on a cluster.
@@ -26,13 +26,15 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedhouse.sources.files import scan_table
+
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("feedhouse").getOrCreate()
 
 
 def _mapping_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
+    return spark.read.option("header", True).csv(path) if path.endswith(".csv") else scan_table(spark, path)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -3,6 +3,7 @@ landing-zone tables."""
 
 from feedhouse.sources.files import (
     file_manifest,
+    files_by_header,
     listing_from_folder,
     scan_delimited,
     scan_layout,
@@ -13,6 +14,7 @@ from feedhouse.sources.tables import LandingTables, read_table
 
 __all__ = [
     "file_manifest",
+    "files_by_header",
     "listing_from_folder",
     "scan_delimited",
     "scan_layout",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.plans.file_loads import load_fixed_width, load_monthly_restatement, run_feed
 from feedhouse.sinks.warehouse import Warehouse
-from feedhouse.sources.files import file_manifest
+from feedhouse.sources.files import file_manifest, files_by_header, scan_table
 from feedhouse.streaming.ingest import ingest_files_once
 from tests.test_delimited import HEADERS, ROWS, mapping
 
@@ -74,6 +74,30 @@ def test_monthly_restatement_from_files(spark, workdir):
     assert wh.read_restated("tx", schema).count() == 4
 
 
+def test_parts_of_a_delivery_may_order_their_columns_differently(spark, workdir):
+    cells = [dict(zip(HEADERS, row.split(","))) for row in ("," * (len(HEADERS) - 1),) * 3]
+    for n, row in enumerate(cells):
+        row.update({"MEMBER #": f"m{n}", "TRAN DATE": f"2024-0{n + 1}-05", "CLUB NO": f"c{n}"})
+    orders = [HEADERS, HEADERS[::-1], HEADERS]
+    for n, (names, row) in enumerate(zip(orders, cells)):
+        write(f"{workdir}/parts/{n}.K5520D00", [",".join(names), ",".join(row[h] for h in names)])
+    write(f"{workdir}/parts/3.K5520D00", [], newline_at_end=False)
+    assert sorted(map(len, files_by_header(spark, f"{workdir}/parts"))) == [1, 2]
+    wh = Warehouse(spark, f"{workdir}/wh")
+    assert load_monthly_restatement(spark, f"{workdir}/parts", mapping(), wh, "tx") == 3
+    got = sorted((r.MemberNo, str(r.TransactionDate), r.ClubNo) for r in scan_table(spark, wh.table("tx")).collect())
+    assert got == [(f"m{n}", f"2024-0{n + 1}-05", f"c{n}") for n in range(3)]
+    write(f"{workdir}/parts/4.K5520D00", [",".join(HEADERS[:27])])
+    with pytest.raises(ValueError, match="column count"):
+        load_monthly_restatement(spark, f"{workdir}/parts", mapping(), wh, "tx")
+
+
+def test_tables_by_name_or_path(spark, workdir):
+    spark.range(3).write.parquet(f"{workdir}/ids.parquet")
+    spark.read.parquet(f"{workdir}/ids.parquet").createOrReplaceTempView("some_ids")
+    assert scan_table(spark, "some_ids").count() == scan_table(spark, f"{workdir}/ids.parquet").count() == 3
+
+
 def test_manifest_and_single_file_rules(spark, workdir):
     root = f"{workdir}/landing"
     write(f"{root}/a/one.txt", ["x"])
