@@ -24,6 +24,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse.llm.tables import read_table
 
@@ -128,6 +129,19 @@ class PrefixCounts(dict):
         return start + 1 if before < limit and start >= 0 else max(start, 0)
 
 
+    def tokens_before(self, end: int, text: str, table: tuple[list[int], list[int]]) -> int:
+        """Tokens of the text's first ``end`` characters."""
+        ends, counts = table
+        k = bisect_right(ends, end)
+        before = counts[k - 1] if k else 0
+        if end <= 0 or not ends:
+            return 0
+        if k == len(ends) or k and ends[k - 1] == end:
+            return before
+        begin = ends[k - 1] + 1 if k else 0
+        return before + self.prefixes(text[begin:end].replace(" ", MARK))[-1]
+
+
 @lru_cache(maxsize=2)
 def _counter(model_path: str) -> PrefixCounts:
     return PrefixCounts(model_path)
@@ -170,6 +184,32 @@ def count_tokens(
     )
 
 
+def count_prefix_tokens(
+    docs: DataFrame, model_path: str, ends_col: str, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: its id, ``ends_col`` (an array of prefix lengths in characters) and
+    ``tokens``, the token count of each of these prefixes, from one encoding of the text.
+
+    A length past the text's end counts the whole text, one below 1 nothing.  A NULL length has
+    a NULL count, and a NULL array gives a NULL array.  A NULL text counts as empty.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _counter(model_path)
+        for batch in batches:
+            rows = []
+            for text, ends in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                text = text or ""
+                table = counter.table(text) if ends else ([], [])
+                rows.append(ends and [None if e is None else counter.tokens_before(e, text, table) for e in ends])
+            tokens = pa.array(rows, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), tokens], [id_col, ends_col, "tokens"])
+
+    rows = docs.select(id_col, text_col, F.col(ends_col).cast("array<bigint>").alias(ends_col))
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return rows.mapInArrow(count, f"`{id_col}` {id_type}, `{ends_col}` array<bigint>, tokens array<bigint>")
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents against a context of 4,096 tokens, with the
     32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""

@@ -203,6 +203,21 @@ def test_prefix_token_counts(docs, texts):
     assert max(map(len, counter)) <= token_counts.MAX_CHUNK
 
 
+def test_token_counts_of_chosen_prefixes(spark):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR names no folder with the vocabulary")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["", " ", "  a  b ", "\n\n a", "a▁b", "▁", "</s>[INST] ok", "été a   ", "An  unbelievable\tstory 的一是 2024-01-05. "]
+    rows = [(t, [*range(-1, len(t) + 3), None]) for t in texts] + [(None, [5]), ("no lengths", None), ("none asked", [])]
+    got = token_counts.count_prefix_tokens(spark.createDataFrame(rows, "text string, ends array<int>"), path, "ends", id_col="text")
+    want = [
+        (t, ends, ends and [None if e is None else len(model.encode((t or "")[: max(e, 0)])) for e in ends]) for t, ends in rows
+    ]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
 def test_quality_measures(docs, texts):
     weights = quality.bucket_weights(docs, F.lit(True), "text")
     got = quality.judge(docs, weights).select("row.doc_id", "n_words", "n_repeat_words", "kept").collect()
