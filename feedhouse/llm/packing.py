@@ -1,14 +1,17 @@
 """Packing documents into padded batches with little padding.
 
-A histogram of all lengths is small enough for the driver, whatever the corpus: lengths are
-rounded up to 7 significant bits.  Dynamic programming over it finds the bucket boundaries
-that minimise padding.  Within a bucket, batches hold as many documents as the token budget
+A document longer than the token budget is a batch of its own and needs no padding.  So the
+exact histogram of all other lengths has no more entries than the budget has tokens, whatever
+the corpus.  Dynamic programming over it finds the bucket boundaries that minimise padding.  Within a bucket, batches hold as many documents as the token budget
 allows; documents are numbered by slots of bounded size, so no bucket is sorted in one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections import deque
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,33 +23,42 @@ BATCH_TOKENS = 65_536
 SLOT_ROWS = 100_000
 
 
-def rounded(length: Column) -> Column:
-    """The length rounded up to 7 significant bits."""
-    step = F.pow(F.lit(2), F.greatest(F.length(F.bin(length)) - 7, F.lit(0))).cast("bigint")
-    return F.ceil(length / step) * step
-
-
-def best_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.ndarray:
+def best_boundaries(lengths: Sequence[int], counts: Sequence[int], n_buckets: int) -> list[int]:
     """Upper bounds of at most ``n_buckets`` buckets over ascending ``lengths`` that pad
-    ``counts`` documents least when each is padded to its bucket's bound."""
+    ``counts`` documents least when each is padded to its bucket's bound.
+
+    If the last bucket holds the lengths from i to j, all tokens up to j are the best for the
+    lengths before i, and the documents from i to j times the length of j.  For each i that is a
+    line over the length of j.  Lengths ascend, so of the lines only the lower hull is kept, and
+    a line once passed is never needed again."""
     n = len(lengths)
-    before = np.concatenate([[0], np.cumsum(counts)]).astype(float)
-    best = np.concatenate([[0.0], np.full(n, np.inf)])  # tokens of the first j lengths
+    before = [0, *accumulate(map(int, counts))]
+    tokens: list[int | None] = [0, *[None] * n]  # least tokens of the first j lengths
     came_from = []
     for _ in range(min(n_buckets, n)):
-        new, start = np.full(n + 1, np.inf), np.zeros(n + 1, int)
-        for j in range(1, n + 1):
-            cost = best[:j] + (before[j] - before[:j]) * lengths[j - 1]
-            start[j] = int(cost.argmin())
-            new[j] = cost[start[j]]
-        best = new
+        new, start, hull = [None] * (n + 1), [0] * (n + 1), deque()
+
+        def unneeded(a: int, b: int, c: int) -> bool:
+            """Whether line b lies nowhere below both a and c."""
+            return (tokens[c] - tokens[a]) * (before[b] - before[a]) <= (tokens[b] - tokens[a]) * (before[c] - before[a])
+
+        for j, length in enumerate(map(int, lengths), 1):
+            if tokens[j - 1] is not None:
+                while len(hull) > 1 and unneeded(hull[-2], hull[-1], j - 1):
+                    hull.pop()
+                hull.append(j - 1)
+            if hull:
+                while len(hull) > 1 and tokens[hull[1]] - tokens[hull[0]] <= (before[hull[1]] - before[hull[0]]) * length:
+                    hull.popleft()
+                start[j] = hull[0]
+                new[j] = tokens[hull[0]] + (before[j] - before[hull[0]]) * length
+        tokens = new
         came_from.append(start)
     bounds, j = [], n
     for start in reversed(came_from):
-        if j:
-            bounds.append(lengths[j - 1])
-            j = start[j]
-    return np.array(bounds[::-1])
+        bounds.append(int(lengths[j - 1]))
+        j = start[j]
+    return bounds[::-1]
 
 
 def pack(
@@ -56,18 +68,19 @@ def pack(
     bound) and ``batch``, the number of its batch within the bucket.
 
     A batch holds at most ``batch_tokens`` padded tokens, and all but the last of a bucket are
-    full; a document longer than that is a batch of its own.  A NULL length counts as 0, and
+    full; a document longer than that is a batch of its own, padded to nothing but itself.  A NULL length counts as 0, and
     empty documents form a bucket without padding if that saves any.  Ids may be NULL or
     repeated; each row is packed.
     """
     size = F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("bigint")
     sizes = keep(docs.select(F.col(id_col).alias("id"), size.alias("n_tokens")), "lengths")
-    bars = sizes.groupBy(rounded(F.col("n_tokens")).alias("bar")).agg(F.count("*").alias("n"), F.max("n_tokens").alias("top"))
-    bars = np.array(sorted((r["top"], r["n"]) for r in bars.collect()), dtype=np.int64).reshape(-1, 2)
-    bounds = best_boundaries(bars[:, 0], bars[:, 1], n_buckets).tolist() or [0]
-    slots = int(bars[:, 1].sum()) // SLOT_ROWS + 1
+    bars = sizes.groupBy(F.least("n_tokens", F.lit(batch_tokens + 1)).alias("length")).agg(F.count("*").alias("n"))
+    bars = sorted((r["length"], r["n"]) for r in bars.collect())
+    slots = sum(n for _, n in bars) // SLOT_ROWS + 1
+    lengths, counts = zip(*(b for b in bars if b[0] <= batch_tokens)) if bars and bars[0][0] <= batch_tokens else ((), ())
+    bounds = F.array(*map(F.lit, best_boundaries(lengths, counts, n_buckets))).cast("array<bigint>")
 
-    bound = F.get(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("n_tokens")), F.lit(0)).cast("bigint")
+    bound = F.coalesce(F.get(F.filter(bounds, lambda b: b >= F.col("n_tokens")), F.lit(0)), "n_tokens")
     slot = F.pmod(F.xxhash64("id", "n_tokens"), F.lit(slots))
     placed = sizes.select("*", bound.alias("padded_to"), slot.alias("slot"))
     ahead = Window.partitionBy("padded_to").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)

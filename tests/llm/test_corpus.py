@@ -5,6 +5,7 @@ rows, a NULL id, one very long text, and columns named like the operations' own.
 """
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -351,13 +352,34 @@ def test_benchmark_items_at_the_threshold(spark):
     assert sum(alike < 0.83 for alike in want.values()) >= 5 and len(want) < len(rows)
 
 
+def test_no_other_boundaries_pad_less():
+    rng = random.Random(8)
+
+    def padded(bounds, sizes):
+        return sum(n * min(b for b in bounds if b >= size) for size, n in sizes)
+
+    for _ in range(300):
+        lengths = sorted(rng.sample(range(40), rng.randint(1, 9)))
+        counts = [rng.choice([1, 1, 2, 50]) for _ in lengths]
+        buckets, sizes = rng.randint(1, 5), [*zip(lengths, counts)]
+        got = packing.best_boundaries(lengths, counts, buckets)
+        assert len(got) <= buckets
+        others = (
+            [*some, lengths[-1]] for k in range(buckets) for some in itertools.combinations(lengths[:-1], k)
+        )
+        assert padded(got, sizes) == min(padded(o, sizes) for o in others)
+    assert packing.best_boundaries([], [], 4) == []
+
+
 def test_batches(docs, spark):
-    sizes = np.array([1, 2, 5, 6, 20])
-    assert packing.best_boundaries(sizes, np.array([9, 9, 9, 9, 1]), 3).tolist() == [2, 6, 20]
+    assert packing.best_boundaries([1, 2, 5, 6, 20], [9, 9, 9, 9, 1], 3) == [2, 6, 20]
     rows = packing.pack(docs, packing.word_tokens(F.col("text")), batch_tokens=500).collect()
     assert len(rows) == docs.count()
     padded = Counter()
     for r in rows:
         padded[r.padded_to, r.batch] += r.padded_to
     assert all(total <= max(500, bound) for (bound, _), total in padded.items())
+    assert all(r.padded_to == r.n_tokens for r in rows if r.n_tokens > 500)
     assert packing.pack(docs.limit(0), F.lit(1)).count() == 0
+    long = packing.pack(spark.createDataFrame([(1, 9), (2, 9), (None, 8)], "doc_id int, n int"), F.col("n"), batch_tokens=5)
+    assert sorted((r.padded_to, r.batch) for r in long.collect()) == [(8, 0), (9, 0), (9, 1)]
