@@ -123,16 +123,25 @@ def map_columns(df: DataFrame, mapping: Mapping, strict: bool = False) -> DataFr
 # ---------------------------------------------------------------- many files as lines
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``file_id, all_names``: each file's line 1, split on commas outside double quotes,
+    names trimmed."""
+    return lines.filter(F.col("line_no") == 1).select("file_id", header_names("line").alias("all_names"))
+
+
 def header_check(lines: DataFrame, files: DataFrame, mapping: Mapping) -> DataFrame:
+    """:func:`check_headers` of files given as lines."""
+    return check_headers(file_headers(lines), files, mapping)
+
+
+def check_headers(headers: DataFrame, files: DataFrame, mapping: Mapping) -> DataFrame:
     """One row per file of ``files``: ``file_id, n_columns, dropped, missing, ok,
-    names``.
+    names``, from the headers that :func:`file_headers` read.
 
-    The header is line 1, split on commas outside double quotes, names trimmed.
     With one surplus column the last name is dropped; ``missing`` lists mapped
     source names absent from the rest, in mapping order.  ``names`` holds the
     kept names, from which records take their cells.
     """
-    headers = lines.filter(F.col("line_no") == 1).select("file_id", header_names("line").alias("all_names"))
     lo, hi = mapping.allowed_widths
     sources = F.array(*[F.lit(s) for s in mapping.sources]) if mapping.sources else F.array().cast("array<string>")
     joined = files.select("file_id").join(headers, "file_id", "left")

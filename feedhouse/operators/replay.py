@@ -28,7 +28,17 @@ def month_winners(
     """``period, file_id``: for each month held by some file, the file that comes
     last in ``order`` (arrival order).  ``records`` carries ``file_id``; ``files`` has
     one row per file with ``file_id`` and the columns of ``order``."""
-    held = records.select("file_id", month_key(date_col).alias("period")).filter(F.col("period").isNotNull()).distinct()
+    return last_writers(held_months(records, date_col), files, order)
+
+
+def held_months(records: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
+    """``file_id, period``: the months each file holds, NULL for rows without a date."""
+    return records.select("file_id", month_key(date_col).alias("period")).distinct()
+
+
+def last_writers(held: DataFrame, files: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """:func:`month_winners` from the months that each file holds."""
+    held = held.filter(F.col("period").isNotNull())
     held = held.join(broadcast_if_small(files.select("file_id", *(c for c in order if c != "file_id"))), "file_id")
     return held.groupBy("period").agg(F.max_by("file_id", F.struct(*order)).alias("file_id"))
 
@@ -40,14 +50,16 @@ def replay_restatements(
     columns: list[str],
     date_col: str = "TransactionDate",
     order: Sequence[str] = ARRIVAL_ORDER,
+    winners: DataFrame | None = None,
 ) -> DataFrame:
     """The table after applying every file of ``records`` in ``order`` (arrival order)
     to ``base`` (None for an empty table).  Returns ``columns`` in order.
 
     The records are read twice: once for the small table of winning files, once
     to keep the winners' rows and every no-date row (a broadcast left join and a
-    filter).  The stored rows of months no file holds are a date-range filter."""
-    winners = broadcast_if_small(month_winners(records, files, date_col, order))
+    filter).  ``winners`` saves the first read if :func:`month_winners` of the same files
+    is at hand.  The stored rows of months no file holds are a date-range filter."""
+    winners = broadcast_if_small(month_winners(records, files, date_col, order) if winners is None else winners)
     period = month_key(date_col)
     recs = records.withColumn("__period", period)
     win = winners.select(F.col("period").alias("__period"), F.col("file_id").alias("__winner"))

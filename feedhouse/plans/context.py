@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators import delimited as dl
 from feedhouse.operators import landing as ld
+from feedhouse.operators.joins import local_if_small
 from feedhouse.operators.layout import compile_layout, validate_layouts
+from feedhouse.operators.replay import held_months
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.tables import LandingTables
 
@@ -122,13 +124,27 @@ class FeedContext:
     def loadable_delimited(self) -> DataFrame:
         return self.loadable().filter(F.col("kind") == "delimited")
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Every delimited file's header, read from the lines once per job."""
+        return local_if_small(dl.file_headers(self.tables.delimited_lines))
+
+    @cached_property
+    def _loadable_checks(self) -> DataFrame:
+        return local_if_small(dl.check_headers(self.headers, self.loadable_delimited(), self.mapping))
+
     def header_checks(self, files: DataFrame | None = None) -> DataFrame:
-        files = self.loadable_delimited() if files is None else files
-        return dl.header_check(self.tables.delimited_lines, files, self.mapping)
+        """The header check of some files (default: every loadable delimited file)."""
+        return self._loadable_checks if files is None else dl.check_headers(self.headers, files, self.mapping)
 
     def records(self, files: DataFrame | None = None, strict: bool = False) -> DataFrame:
         """Typed records of the delimited files whose header is ok."""
         return dl.typed_records(self.tables.delimited_lines, self.header_checks(files), self.mapping, strict)
 
+    @cached_property
+    def held_months(self) -> DataFrame:
+        """The months that each loadable delimited file holds, found once per job."""
+        return local_if_small(held_months(self.records()))
+
     def raw_cells(self, files: DataFrame | None = None) -> DataFrame:
         return dl.raw_cells(self.tables.delimited_lines, self.header_checks(files), self.mapping)

@@ -13,7 +13,7 @@ from feedhouse.functions.periods import index_key, key_index, month_index, month
 from feedhouse.functions.text import utc_month_start
 from feedhouse.operators import delimited as dl
 from feedhouse.operators import landing as ld
-from feedhouse.operators.joins import broadcast_if_small
+from feedhouse.operators.joins import broadcast_if_small, local_if_small
 from feedhouse.plans.context import FeedContext
 from feedhouse.session import new_run_dir
 from feedhouse.sinks.warehouse import Warehouse
@@ -148,9 +148,9 @@ def late_corrections(spark: SparkSession, root: str, min_months: int = 2) -> Dat
 
 def waiting_good_files(ctx: FeedContext) -> DataFrame:
     """Eligible delimited files (present in landing) whose header is ok."""
-    eligible = ctx.eligible().filter(F.col("kind") == "delimited")
+    eligible = local_if_small(ctx.eligible().filter(F.col("kind") == "delimited"))
     ok = ctx.header_checks(eligible).filter("ok").select("file_id")
-    return eligible.join(ok, "file_id", "left_semi")
+    return local_if_small(eligible.join(ok, "file_id", "left_semi"))
 
 
 def month_conflicts(spark: SparkSession, root: str) -> DataFrame:
