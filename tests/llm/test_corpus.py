@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.llm import chat, decontamination, language_model, licenses, near_duplicates, packing
-from feedhouse.llm import passage_dedup, quality, suffix_dedup, tables, token_counts
+from feedhouse.llm import passage_dedup, quality, repeats, suffix_dedup, tables, token_counts
 
 WORD = re.compile("[^ \t-\r]+")
 
@@ -135,6 +135,14 @@ def test_near_duplicate_groups(docs, texts):
     assert rows[None].component_id is None and rows[None].kept
 
 
+def test_large_groups_are_dealt_to_several_tasks(docs, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 2)
+    test_repeated_strings(docs, texts)
+    test_repeated_passages(docs, texts)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)  # less than one of the copies has
+    test_near_duplicate_groups(docs, texts)
+
+
 def test_bigram_scores(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng, 30)) for i in range(40)] + [(40, None)]
