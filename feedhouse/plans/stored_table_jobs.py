@@ -9,21 +9,28 @@ the table's opening rows.  Only those months are written again.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.operators.joins import broadcast_if_small
-from feedhouse.operators.periods import batch_months, in_months
-from feedhouse.operators.replay import replay_restatements
+from feedhouse.operators.landing import ARRIVAL_ORDER
+from feedhouse.operators.periods import MAX_LITERAL_MONTHS, batch_months, in_months
+from feedhouse.operators.replay import last_writers, replay_restatements
 from feedhouse.plans.context import FeedContext
 from feedhouse.plans.delimited_jobs import (
     BASE_COLUMNS_SQL,
     DATE_COLUMN,
     DELIMITED_HEADER_CHECK_SQL,
+    FEE_COLUMN,
+    FIRST_WAITING_SQL,
     LOADABLE_DELIMITED_SQL,
     _typed_sql,
+    incoming_records,
+    waiting_good_files,
 )
+from feedhouse.plans.restatement_jobs import MONTHLY_RESTATEMENT_LOAD_SQL
 from feedhouse.sinks.catalog import NO_DATE, CatalogTables
 
 FIRST_KEPT = "202301"
@@ -37,15 +44,23 @@ def committed_table(ctx: FeedContext, commits: DataFrame) -> DataFrame:
     files = commits.groupBy("file_id").agg(last, F.count("*").alias("times")).select("file_id", "last.*", "times")
     records = ctx.records(ctx.loadable_delimited().join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi"))
     names = ctx.mapping.target_names
-    table = replay_restatements(ctx.tables.base_opening, records, files, names, DATE_COLUMN, ("committed_at", "commit_id"))
+    order = ("committed_at", "commit_id")
+    winners = last_writers(ctx.held_months, files, order)
+    table = replay_restatements(ctx.tables.base_opening, records, files, names, DATE_COLUMN, order, winners)
     again = records.where(F.col(DATE_COLUMN).isNull()).join(broadcast_if_small(files.where("times > 1")), "file_id")
     copies = F.explode(F.array_repeat(F.lit(0), (F.col("times") - 1).cast("int"))).alias("copy")
     return table.unionByName(again.select(*names, copies).drop("copy"))
 
 
+def _months_of(held: DataFrame) -> list[str] | None:
+    """The months of some files as a list, or None when there are too many to inline."""
+    rows = held.where("period IS NOT NULL").select("period").distinct().limit(MAX_LITERAL_MONTHS + 1).collect()
+    return None if len(rows) > MAX_LITERAL_MONTHS else sorted(r[0] for r in rows)
+
+
 def last_committed_file(ctx: FeedContext) -> int | None:
     """The file of the last commit that added a record."""
-    filled = ctx.records().select("file_id").distinct()
+    filled = ctx.held_months.select("file_id").distinct()
     last = F.max_by("file_id", F.struct("committed_at", "commit_id"))
     return ctx.tables.base_commits.join(filled, "file_id").agg(last).first()[0]
 
@@ -61,8 +76,7 @@ def back_out(ctx: FeedContext, tables: CatalogTables, table: str, file_id: int)
     try:
         n = None
         if commits.where(F.col("file_id") == file_id).head(1):
-            file = ctx.loadable_delimited().where(F.col("file_id") == file_id)
-            months = batch_months(ctx.records(file), DATE_COLUMN)
+            months = _months_of(ctx.held_months.where(F.col("file_id") == file_id))
             if months is None:
                 raise ValueError("The file holds too many months to undo it; rebuild the table from the commit log")
             rows = committed_table(ctx, commits.where(F.col("file_id") != file_id))
@@ -143,8 +157,7 @@ def changes_since(ctx: FeedContext, since: datetime | None = None) -> tuple[Data
         last = commits.agg(F.max("committed_at")).first()[0]
         since = last and last - KEPT_CHANGES
     recent = F.col("committed_at") >= F.lit(since).cast("timestamp")
-    files = ctx.loadable_delimited().join(commits.filter(recent).select("file_id"), "file_id", "left_semi")
-    months = batch_months(ctx.records(files), DATE_COLUMN)
+    months = _months_of(ctx.held_months.join(commits.filter(recent).select("file_id"), "file_id", "left_semi"))
     old, new = committed_table(ctx, commits.filter(~recent)), committed_table(ctx, commits)
     touched = F.lit(True) if months is None else F.col(DATE_COLUMN).isNull() | in_months(DATE_COLUMN, months)
     return old, row_changes(old.filter(touched), new.filter(touched))
@@ -170,6 +183,56 @@ def stored_table_changes(
     return changes
 
 
+def changed_columns(table: DataFrame) -> dict[str, DataFrame]:
+    """The stored table after each change of its columns that is under consideration."""
+    return {
+        "wider_fee": table.withColumn(FEE_COLUMN, F.col(FEE_COLUMN).cast("decimal(28,4)")),
+        "date_to_timestamp": table.withColumn(DATE_COLUMN, F.col(DATE_COLUMN).cast("timestamp")),
+        "text_to_date": table.withColumn("TransType", F.lit(None).cast("date")),
+        "added_column": table.withColumn("added", F.lit(None).cast("string")),
+    }
+
+
+def try_load(tables: CatalogTables, table: str, path: str | None, incoming: DataFrame | None) -> str:
+    """Restate a table from staged rows, and log and return how that ended.  A refused load
+    leaves the table as it was."""
+    try:
+        if incoming is None:
+            raise ValueError("No file is waiting")
+        tables.restate(table, incoming, DATE_COLUMN)
+        status, message, n = "success", "load completed", incoming.count()
+    except Exception as exc:
+        status, message, n = "failed", f"Load failed: {exc}", None
+    tables.append_audit([(table, path, status, message, n)])
+    return status
+
+
+def schema_change_drill(spark: SparkSession, root: str, file_id: int | None = None, tables: CatalogTables | None = None) -> DataFrame:
+    """Which changes of the stored table's columns the monthly load survives, to know before one
+    is made: each change is made to a stored copy of its own, and one file (default: the first
+    waiting one with a good header) is loaded into every copy with its usual columns.
+
+    One row per change: how the load ended, and the copy's rows and fees afterwards."""
+    ctx = FeedContext(spark, root)
+    feed = ctx.delimited_feed
+    tables = tables or CatalogTables.for_run(spark, "columns")
+    if file_id is None:
+        waiting = waiting_good_files(ctx).orderBy(*ARRIVAL_ORDER).first()
+        file_id = waiting and waiting["file_id"]
+    incoming = path = None
+    if file_id is not None:
+        incoming, _ = tables.stage(incoming_records(ctx, file_id).drop("file_id", "line_no"), feed)
+        path = ctx.files.where(F.col("file_id") == file_id).first()["path"]
+    outcomes = []
+    for change, copy in changed_columns(ctx.tables.base_transactions).items():
+        name = f"{feed}_{change}"
+        tables.restate(name, copy, DATE_COLUMN)
+        status = try_load(tables, name, path, incoming)
+        after = tables.read_table(name).agg(F.count("*").alias("n_rows"), F.sum(FEE_COLUMN).cast("decimal(28,2)").alias("fee_total"))
+        outcomes.append(after.select(F.lit(change).alias("change"), F.lit(status).alias("status"), "n_rows", "fee_total"))
+    return reduce(DataFrame.union, outcomes)
+
+
 def _committed_sql(commits: str) -> str:
     """The table after the commits in a view: no two commits write one month in the end."""
     return f"""
@@ -210,6 +273,15 @@ SELECT {BASE_COLUMNS_SQL} FROM base_opening
 WHERE "TransactionDate" IS NULL OR strftime("TransactionDate", '%Y%m') NOT IN (SELECT period FROM winners)
 """
 
+SCHEMA_CHANGE_DRILL_SQL = f"""
+WITH changes(change, accepted) AS (VALUES ('wider_fee', true), ('date_to_timestamp', true), ('text_to_date', false), ('added_column', false)),
+tried AS (SELECT change, accepted AND EXISTS (FROM ({FIRST_WAITING_SQL})) AS loaded FROM changes),
+tables AS (SELECT true AS loaded, count(*) AS n_rows, sum("AdminFee")::DECIMAL(28,2) AS fee_total FROM ({MONTHLY_RESTATEMENT_LOAD_SQL})
+           UNION ALL
+           SELECT false, count(*), sum("AdminFee")::DECIMAL(28,2) FROM base_transactions)
+SELECT change, CASE WHEN loaded THEN 'success' ELSE 'failed' END AS status, n_rows, fee_total FROM tried JOIN tables USING (loaded)
+"""
+
 EXPIRE_OLD_PERIODS_SQL = f"""
 SELECT {BASE_COLUMNS_SQL} FROM base_transactions
 WHERE "TransactionDate" IS NULL OR strftime("TransactionDate", '%Y%m') >= '{FIRST_KEPT}'

@@ -14,6 +14,7 @@ from feedhouse.plans import (
     member_service as ms,
     restatement_jobs as rj,
     roster_jobs as ro,
+    stored_table_jobs as stored,
 )
 from tests.support import diff, sql_rows
 
@@ -75,6 +76,7 @@ CASES = {
     "base_exact_duplicates": (br.base_exact_duplicates, br.BASE_EXACT_DUPLICATES_SQL),
     "member_activity_by_month": (br.member_activity_by_month, br.MEMBER_ACTIVITY_BY_MONTH_SQL),
     "members_in_force_by_month": (br.members_in_force_by_month, br.MEMBERS_IN_FORCE_BY_MONTH_SQL),
+    "schema_change_drill": (stored.schema_change_drill, stored.SCHEMA_CHANGE_DRILL_SQL),
     "cohort_retention": (br.cohort_retention, br.COHORT_RETENTION_SQL),
     "member_service_history": (ms.member_service_history, ms.MEMBER_SERVICE_HISTORY_SQL),
     "repeat_breakdowns": (ms.repeat_breakdowns, ms.REPEAT_BREAKDOWNS_SQL),
