@@ -14,7 +14,7 @@ from feedhouse.operators.joins import broadcast_if_small
 from feedhouse.operators.layout import compile_layout
 from feedhouse.plans.context import FeedContext
 from feedhouse.session import new_run_dir
-from feedhouse.sinks.warehouse import Warehouse
+from feedhouse.sinks.warehouse import STAGED_FILE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,7 @@ def feed_columns(ctx: FeedContext, feed: str) -> list[tuple[str, int, int]]:
     """A feed's compiled layout; raises for an empty or invalid one."""
     if feed in ctx.compiled_layouts:
         return ctx.compiled_layouts[feed]
-    rows = ctx.tables.layout_fields.filter(F.col("feed") == feed).select("Field_Name", "Start", "End").collect()
-    return compile_layout(rows)
+    return compile_layout(ctx.layout_rows.get(feed, []))
 
 
 def last_loadable(ctx: FeedContext, feed: str) -> tuple[int, str]:
@@ -68,19 +67,45 @@ def parse_file(ctx: FeedContext, feed: str, file_id: int) -> DataFrame:
     return parse_fixed_width(lines, cols)
 
 
+def stage_refreshes(ctx: FeedContext, wh: Warehouse, files: DataFrame) -> dict[int, int]:
+    """Parse many files with one pass over the lines for each feed, and stage each for a full
+    refresh of its feed's table.  Returns the number of rows of each staged file; those without a
+    valid layout or without lines are not among them."""
+    staged = {}
+    feeds = {r[0] for r in files.select("feed").distinct().collect()}
+    for feed in sorted(feeds & ctx.compiled_layouts.keys()):
+        ids = broadcast_if_small(files.filter(F.col("feed") == feed).select("file_id"))
+        lines = ctx.tables.fixed_lines.join(ids, "file_id", "left_semi").withColumnRenamed("file_id", STAGED_FILE)
+        parsed = parse_fixed_width(lines, feed_columns(ctx, feed), keep=(STAGED_FILE,))
+        staged |= {int(r[STAGED_FILE]): int(r["n"]) for r in wh.stage_files(parsed, feed)}
+    return staged
+
+
 def full_refresh(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int, path: str | None = None) -> DataFrame:
+    """:func:`refresh` a feed's table from one file and return the table as stored."""
+    refresh(ctx, wh, feed, file_id, path)
+    return wh.read_table(feed)
+
+
+def refresh(
+    ctx: FeedContext, wh: Warehouse, feed: str, file_id: int, path: str | None = None, staged: int | None = None
+) -> None:
     """Load one file into its feed's table, replacing the table's rows and schema.
 
     The layout is checked first; the parse is staged before the table changes; an
     audit row is appended either way and the file is archived only on success.
+    ``staged`` is the file's number of rows if :func:`stage_refreshes` has staged it.
     """
     if path is None:
         found = ctx.files.filter(F.col("file_id") == F.lit(file_id)).select("path").first()
         path = found[0] if found else None
     log.info("full refresh of %s from %s", feed, path)
     try:
-        parsed = parse_file(ctx, feed, file_id)
-        n = wh.replace_table(parsed, feed)
+        if staged is None:
+            n = wh.replace_table(parse_file(ctx, feed, file_id), feed)
+        else:
+            wh.replace_with_staged(feed, file_id)
+            n = staged
     except Exception as exc:
         log.warning("full refresh of %s from %s failed: %s", feed, path, exc)
         wh.append_audit([(feed, path, "failed", f"Job failed: {exc}", None)])
@@ -88,7 +113,6 @@ def full_refresh(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int, path:
     wh.record_archive([(file_id, feed, path)])
     wh.append_audit([(feed, path, "success", "load completed", n)])
     log.info("full refresh of %s loaded %d rows", feed, n)
-    return wh.read_table(feed)
 
 
 def fixed_width_full_refresh(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators import landing as ld
 from feedhouse.operators.fixed_width import parse_long
+from feedhouse.operators.joins import local_if_small
 from feedhouse.plans.context import FeedContext
-from feedhouse.plans.fixed_width_jobs import LAYOUT_COLUMNS_SQL, REPARSE_FIXED_WIDTH_HISTORY_SQL, full_refresh
+from feedhouse.plans.fixed_width_jobs import LAYOUT_COLUMNS_SQL, REPARSE_FIXED_WIDTH_HISTORY_SQL, refresh, stage_refreshes
 from feedhouse.plans.landing_reports import ELIGIBLE_FILES_SQL
 from feedhouse.plans.restatement_jobs import BASE_TABLE, restate_from_file
 from feedhouse.session import new_run_dir
@@ -40,8 +41,8 @@ def ingest_landed_once(spark: SparkSession, root: str, notices_dir: str, warehou
 def ingest_fixed_width_stream(
     spark: SparkSession, root: str, notices_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Full-refresh each fixed-width feed from every newly noticed file, one file
-    per micro-batch in arrival order.  A file retried after a newer one of its feed has
+    """Full-refresh each fixed-width feed from every newly noticed file, one after the
+    other in arrival order.  Files noticed together are parsed and staged together.  A file retried after a newer one of its feed has
     loaded is retired without loading, so a feed's table never goes back.  Returns,
     for every feed that loaded, the rows of its current file in long form (``feed,
     file_id, line_no, ordinal, field_name, value``)."""
@@ -49,18 +50,36 @@ def ingest_fixed_width_stream(
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "ingest"))
     requeue_failed(spark, wh, ctx.files.filter(~ctx.rules.is_delimited()), notices_dir)
 
+    noticed, staged = {}, {}
+
+    def prepare(notices: DataFrame) -> None:
+        staged.clear()
+        files = noticed_files(ctx, wh, notices)
+        noticed.update({r["file_id"]: (r["path"], r["late"]) for r in files.collect()})
+        staged.update(stage_refreshes(ctx, wh, files.filter(~F.col("late"))))
+
     def load(file_id: int, feed: str) -> None:
-        if newer_applied(ctx, wh, feed, file_id) is None:
-            full_refresh(ctx, wh, feed, file_id)
-        else:
-            path = ctx.files.filter(F.col("file_id") == file_id).select("path").first()[0]
+        path, late = noticed.get(file_id, (None, False))
+        if late:
             wh.record_archive([(file_id, feed, path)])
             wh.append_audit([(feed, path, "skipped", "a newer file is loaded", None)])
+        else:
+            refresh(ctx, wh, feed, file_id, path, staged.get(file_id))
 
-    ingest_notices(spark, notices_dir, wh, "fixed", load)
+    ingest_notices(spark, notices_dir, wh, "fixed", load, prepare)
     return current_fixed_width_tables(ctx, wh)
 
 
+def noticed_files(ctx: FeedContext, wh: Warehouse, notices: DataFrame) -> DataFrame:
+    """The noticed files as listed.  ``late`` tells those that landed before a file of their feed
+    that this warehouse has loaded; there are none in any run that keeps the order."""
+    place = F.struct(*ld.ARRIVAL_ORDER)
+    loaded = ctx.files.join(wh.archived(), "file_id", "left_semi").groupBy("feed").agg(F.max(place).alias("newest"))
+    files = ctx.files.join(notices, "file_id", "left_semi").join(loaded, "feed", "left")
+    late = F.coalesce(F.col("newest") > place, F.lit(False))
+    return local_if_small(files.select("file_id", "feed", "path", "landed_at", late.alias("late")))
+
+
 def newer_applied(ctx: FeedContext, wh: Warehouse, feed: str, file_id: int) -> DataFrame | None:
     """The files of a feed that this warehouse has loaded although they landed after
     ``file_id``; None if there are none, as in any run that keeps the order."""

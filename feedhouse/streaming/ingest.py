@@ -50,28 +50,41 @@ def ingest_notices(
     wh: Warehouse,
     name: str,
     load: Callable[[int, str], None],
+    prepare: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Apply every new notice in ``notices_dir`` with ``load(file_id, feed)``, one
     landed file at a time in arrival order.  ``load`` records success (archive
     and audit) itself; a load that raises, for whatever reason, leaves its file in
     landing and its notice among those to retry, and the stream goes on with the
-    next file."""
+    next file.
+
+    ``prepare(notices)`` is called before the first of the files that one notice file names,
+    to read them all in one pass.  If it raises, ``load`` is called all the same."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch holds one notice file: a short row for each file to apply in turn.
         notices = batch.orderBy(*ARRIVAL_ORDER).collect()
         ids = spark.createDataFrame([(int(r["file_id"]),) for r in notices], "file_id bigint")
         done = {int(r[0]) for r in wh.archived().join(ids, "file_id", "left_semi").select("file_id").collect()}
-        for row in notices:
-            fid = int(row["file_id"])
-            if fid in done:
-                continue
+        waiting, failed = [row for row in notices if int(row["file_id"]) not in done], []
+        if prepare is not None and waiting:
             try:
-                load(fid, row["feed"])
-                done.add(fid)
+                prepare(spark.createDataFrame(waiting, NOTICE_SCHEMA))
             except Exception as exc:
-                log.warning("loading file %d of %s failed, to be retried: %s", fid, row["feed"], exc)
-                wh.record_not_loaded(spark.createDataFrame([row], NOTICE_SCHEMA))
+                log.warning("preparing %d files failed, each is read on its own: %s", len(waiting), exc)
+        with wh.logging_together():
+            for row in waiting:
+                fid = int(row["file_id"])
+                if fid in done:
+                    continue
+                try:
+                    load(fid, row["feed"])
+                    done.add(fid)
+                except Exception as exc:
+                    log.warning("loading file %d of %s failed, to be retried: %s", fid, row["feed"], exc)
+                    failed.append(row)
+        if failed:
+            wh.record_not_loaded(spark.createDataFrame(failed, NOTICE_SCHEMA))
 
     stream = spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", 1).json(notices_dir)
     query = (

@@ -1,6 +1,7 @@
 """Notice-driven ingestion and arrival monitoring over the landing tables."""
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -67,6 +68,25 @@ def test_arrivals_keep_late_and_repeated_rows(spark, workdir, sf0001):
     assert bag(got) == bag(want.itertuples(index=False))
 
 
+def test_fixed_width_files_noticed_together_share_their_writes(spark, workdir, sf0001):
+    ctx = FeedContext(spark, sf0001)
+    files = ctx.loadable_fixed()
+    rows = files.orderBy(*ARRIVAL_ORDER).collect()
+    last = {r.feed: r.file_id for r in rows}
+    assert len(rows) > 2 * len(last)
+    nd, wh = f"{workdir}/notices", Warehouse(spark, f"{workdir}/wh")
+    post_notices(files, nd)
+    ingest_fixed_width_stream(spark, sf0001, nd, wh.root)
+    # Every file was loaded in turn and has its own log rows, but these were written at once.
+    lines = dict(ctx.tables.fixed_lines.groupBy("file_id").count().collect())
+    audit = wh.audit().orderBy("logged_at").collect()
+    assert [(a.file, a.status, a.n_rows) for a in audit] == [(r.path, "success", lines[r.file_id]) for r in rows]
+    assert [len(glob.glob(f"{p}/part-*")) for p in (wh.audit_path, wh.archive_path)] == [1, 1]
+    assert len(os.listdir(f"{wh.root}/replaced")) == len(rows) - len(last)
+    for feed, file_id in last.items():
+        assert bag(wh.read_table(feed).collect()) == bag(parse_file(ctx, feed, file_id).collect())
+
+
 def test_late_retry_does_not_replace_a_newer_refresh(spark, workdir, sf0001):
     ctx = FeedContext(spark, sf0001)
     files = ctx.loadable_fixed()
