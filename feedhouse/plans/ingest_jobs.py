@@ -13,7 +13,7 @@ from feedhouse.operators.joins import local_if_small
 from feedhouse.plans.context import FeedContext
 from feedhouse.plans.fixed_width_jobs import LAYOUT_COLUMNS_SQL, REPARSE_FIXED_WIDTH_HISTORY_SQL, refresh, stage_refreshes
 from feedhouse.plans.landing_reports import ELIGIBLE_FILES_SQL
-from feedhouse.plans.restatement_jobs import BASE_TABLE, restate_from_file
+from feedhouse.plans.restatement_jobs import BASE_TABLE, restate_from_file, restate_from_staged, stage_restatements
 from feedhouse.session import new_run_dir
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.streaming.ingest import ingest_notices, requeue_failed
@@ -21,18 +21,30 @@ from feedhouse.streaming.ingest import ingest_notices, requeue_failed
 
 def ingest_landed_once(spark: SparkSession, root: str, notices_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restate the transaction table from each newly noticed delimited file, one
-    after the other in arrival order, and return the table as stored.  Failed files
+    after the other in arrival order, and return the table as stored.  Files noticed
+    together are checked and staged together.  Failed files
     stay in landing and are re-noticed for the next run.  A file that is applied late,
     after newer ones, leaves the months that they hold alone."""
     ctx = FeedContext(spark, root)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "ingest"))
     requeue_failed(spark, wh, ctx.files.filter(ctx.rules.is_delimited()), notices_dir)
 
+    paths, staged = {}, {}
+
+    def prepare(notices: DataFrame) -> None:
+        staged.clear()
+        files = noticed_files(ctx, wh, notices)
+        paths.update({r["file_id"]: r["path"] for r in files.collect()})
+        staged.update(stage_restatements(ctx, wh, files))
+
     def load(file_id: int, feed: str) -> None:
-        newer = newer_applied(ctx, wh, feed, file_id)
-        restate_from_file(ctx, wh, file_id, BASE_TABLE, load_id=str(file_id), newer=newer)
+        if file_id in staged:
+            restate_from_staged(wh, file_id, feed, paths[file_id], staged[file_id])
+        else:
+            newer = newer_applied(ctx, wh, feed, file_id)
+            restate_from_file(ctx, wh, file_id, BASE_TABLE, load_id=str(file_id), newer=newer)
 
-    ingest_notices(spark, notices_dir, wh, "delimited", load)
+    ingest_notices(spark, notices_dir, wh, "delimited", load, prepare)
     if not wh.has_table(BASE_TABLE):
         return ctx.tables.base_transactions
     return wh.read_restated(BASE_TABLE, ctx.tables.base_transactions.schema)

@@ -87,6 +87,22 @@ def test_fixed_width_files_noticed_together_share_their_writes(spark, workdir, s
         assert bag(wh.read_table(feed).collect()) == bag(parse_file(ctx, feed, file_id).collect())
 
 
+def test_delimited_files_noticed_together_share_their_writes(spark, workdir, sf0001):
+    ctx = FeedContext(spark, sf0001)
+    files = ctx.eligible().filter(F.col("kind") == "delimited")
+    good = {r.file_id for r in ctx.header_checks(files).filter("ok").collect()}
+    n_rows = dict(ctx.records(files).groupBy("file_id").count().collect())
+    rows = files.orderBy(*ARRIVAL_ORDER).collect()
+    nd, wh = f"{workdir}/notices", Warehouse(spark, f"{workdir}/wh")
+    post_notices(files, nd)
+    got = ingest_landed_once(spark, sf0001, nd, wh.root)
+    assert bag(got.collect()) == bag(apply_waiting_files(ctx).collect())
+    want = [(r.path, "success", n_rows.get(r.file_id, 0)) if r.file_id in good else (r.path, "failed", None) for r in rows]
+    assert [(a.file, a.status, a.n_rows) for a in wh.audit().orderBy("logged_at").collect()] == want
+    assert {r.file_id for r in wh.archived().collect()} == good
+    assert [len(glob.glob(f"{p}/part-*")) for p in (wh.audit_path, wh.archive_path)] == [1, 1]
+
+
 def test_late_retry_does_not_replace_a_newer_refresh(spark, workdir, sf0001):
     ctx = FeedContext(spark, sf0001)
     files = ctx.loadable_fixed()
