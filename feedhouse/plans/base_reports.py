@@ -218,9 +218,9 @@ def cohort_retention(spark: SparkSession, root: str, warehouse: str | None = Non
         F.count_if(F.col("before").isNull()).alias("members"),
     )
     # one row per cohort and month from here on
-    last = steps.agg(F.max("month").alias("last"))
-    cohorts = steps.filter("cohort is not null").groupBy("cohort").agg(F.sum("members").alias("n_members"))
-    ages = cohorts.crossJoin(F.broadcast(last)).select("cohort", "n_members", F.explode(F.sequence("cohort", "last")).alias("month"))
+    cohorts = steps.groupBy("cohort").agg(F.sum("members").alias("n_members"), F.max("month").alias("last"))
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy(F.lit(1)))).filter("cohort is not null")
+    ages = cohorts.select("cohort", "n_members", F.explode(F.sequence("cohort", "last")).alias("month"))
     so_far = Window.partitionBy("cohort").orderBy("month")
     return ages.join(steps.drop("members"), ["cohort", "month"], "left").select(
         _period_of("cohort").alias("cohort"),
